@@ -144,24 +144,31 @@ def _merge(cache: DataFrame, results: DataFrame, merged: Callable[[], list[Colum
     anti-join keeps the untouched rows, a semi-join picks the touched ones.
     """
     keys = results.select(F.col("_nc"), F.col("_na")).distinct()
+    untouched = cache.join(keys, _on(cache, keys), "left_anti").select(*columns)
+    return untouched.unionByName(_changed(cache, results, merged))
 
-    def on(c: DataFrame, k: DataFrame):
-        return (c["chain"] == k["_nc"]) & (c["destination_address"] == k["_na"])
 
-    untouched = cache.join(keys, on(cache, keys), "left_anti").select(*columns)
-    touched = cache.join(keys, on(cache, keys), "left_semi")
-    joined = results.join(touched, on(touched, results), "left")
-    return untouched.unionByName(joined.select(*merged()))
+def _on(c: DataFrame, k: DataFrame) -> Column:
+    return (c["chain"] == k["_nc"]) & (c["destination_address"] == k["_na"])
 
 
-def sanctions_upsert(cache: DataFrame, results: DataFrame, as_of=None, keep_on_error: bool = False) -> DataFrame:
+def _changed(cache: DataFrame, results: DataFrame, merged: Callable[[], list[Column]]) -> DataFrame:
+    """The merged rows of the result keys only."""
+    keys = results.select(F.col("_nc"), F.col("_na")).distinct()
+    touched = cache.join(keys, _on(cache, keys), "left_semi")
+    return results.join(touched, _on(touched, results), "left").select(*merged())
+
+
+def sanctions_upsert(cache: DataFrame, results: DataFrame, as_of=None, keep_on_error: bool = False,
+                     changed_only: bool = False) -> DataFrame:
     """Merge screening results into the sanctions cache by exact (chain, destination_address).
 
     ``results`` has ``chain, address, is_sanctioned, status, error_code``,
     one row per key. A result replaces flag, status and error and sets the
     check time to ``as_of``; other rows are unchanged. With
     ``keep_on_error`` a failed check keeps the stored flag. Idempotent:
-    merging the same results again gives the same table.
+    merging the same results again gives the same table. ``changed_only``
+    returns just the rows of the result keys, as a change set.
     """
     new = results.select(F.col("chain").alias("_nc"), F.col("address").alias("_na"),
                          F.col("is_sanctioned").alias("_ns"), F.col("status").alias("_nst"),
@@ -175,17 +182,21 @@ def sanctions_upsert(cache: DataFrame, results: DataFrame, as_of=None, keep_on_e
                 F.col("_nst").alias("sanctions_status"), ts(as_of).alias("last_checked_at"),
                 F.col("_ne").alias("last_error")]
 
+    if changed_only:
+        return _changed(cache.select(*SANCTIONS_COLUMNS), new, merged)
     return _merge(cache.select(*SANCTIONS_COLUMNS), new, merged, SANCTIONS_COLUMNS)
 
 
-def address_age_upsert(cache: DataFrame, results: DataFrame, as_of=None, keep_on_error: bool = False) -> DataFrame:
+def address_age_upsert(cache: DataFrame, results: DataFrame, as_of=None, keep_on_error: bool = False,
+                       changed_only: bool = False) -> DataFrame:
     """Merge wallet-age results into the age cache; a stored first-seen time is kept.
 
     ``results`` has ``chain, address, age_hours, first_seen_at, status,
     error_code``, one row per key. Age, status and error come from the
     result, nulls included (unless ``keep_on_error`` and the check failed),
     the check time becomes ``as_of``, and ``first_seen_at`` keeps the stored
-    value when there is one.
+    value when there is one. ``changed_only`` returns just the rows of the
+    result keys, as a change set.
     """
     new = results.select(F.col("chain").alias("_nc"), F.col("address").alias("_na"),
                          F.col("age_hours").alias("_nh"), F.col("status").alias("_nst"),
@@ -200,6 +211,8 @@ def address_age_upsert(cache: DataFrame, results: DataFrame, as_of=None, keep_on
                 F.coalesce(F.col("first_seen_at"), F.col("_nf")).alias("first_seen_at"),
                 ts(as_of).alias("last_checked_at"), F.col("_ne").alias("last_error")]
 
+    if changed_only:
+        return _changed(cache.select(*AGE_COLUMNS), new, merged)
     return _merge(cache.select(*AGE_COLUMNS), new, merged, AGE_COLUMNS)
 
 

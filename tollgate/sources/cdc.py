@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.functions import json as J
-from tollgate.sources.tables import SCHEMAS
 
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
 IMAGE_KEY = ["topic_partition", "msg_offset", "pos"]
@@ -79,14 +78,6 @@ def event_time_watermark(images: DataFrame, delay: str = "10 seconds") -> DataFr
     return out
 
 
-def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the message table from files, oldest first, with its schema."""
-    reader = spark.readStream.schema(SCHEMAS["withdraw_messages"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                          **options: str) -> DataFrame:
     """Stream the topic from its earliest offset with the message table's columns.
