@@ -8,7 +8,7 @@ while staying inside Spark's expression engine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -71,36 +71,93 @@ def as_object_map(v: Column) -> Column:
     return F.when(is_object(v), F.try_variant_get(v, "$", "map<string,variant>"))
 
 
-def text_or_number(v: Column) -> Column:
+def text_or_number(v: Column, t: Column | None = None) -> Column:
     """A JSON string unchanged, or the JSON text of a number; else null."""
-    return (F.when(is_string(v), as_string(v))
-            .when(is_number(v), F.to_json(v)))
+    t = vtype(v) if t is None else t
+    return (F.when(t == "STRING", as_string(v))
+            .when(_numeric_type(t), F.to_json(v)))
 
 
-def integer(v: Column) -> Column:
+def integer(v: Column, t: Column | None = None) -> Column:
     """BIGINT from a JSON integer or a string of decimal digits with a sign; else null."""
-    t = vtype(v)
+    t = vtype(v) if t is None else t
     s = as_string(v)
     return (F.when(t.isin(*INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
             .when((t == "STRING") & s.rlike(INTEGER_TEXT), s.try_cast("bigint")))
 
 
-def truthy(v: Column) -> Column:
+def _numeric_type(t: Column) -> Column:
+    return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+
+
+def truthy(v: Column, t: Column | None = None) -> Column:
     """Python truthiness of a scalar: not null, not '', not numeric 0, not false."""
-    t = vtype(v)
+    t = vtype(v) if t is None else t
     return F.coalesce(
-        ~is_json_null(v)
+        v.isNotNull() & (t != "VOID")
         & ~((t == "STRING") & (as_string(v) == F.lit("")))
-        & ~(is_number(v) & (as_double(v) == F.lit(0.0)))
+        & ~(_numeric_type(t) & (as_double(v) == F.lit(0.0)))
         & ~((t == "BOOLEAN") & ~F.try_variant_get(v, "$", "boolean")),
         F.lit(False))
 
 
-def scalar_text(v: Column) -> Column:
+def scalar_text(v: Column, t: Column | None = None) -> Column:
     """Strings unchanged, anything else as its JSON text (integers in decimal)."""
-    return F.when(is_string(v), as_string(v)).otherwise(F.to_json(v))
+    t = vtype(v) if t is None else t
+    return F.when(t == "STRING", as_string(v)).otherwise(F.to_json(v))
 
 
 def first_truthy_text(obj: Column, names: list[str]) -> Column:
     """Text of the first truthy member among ``names``, like ``a or b or c``."""
     return F.coalesce(*[F.when(truthy(member(obj, n)), scalar_text(member(obj, n))) for n in names])
+
+
+class Fields:
+    """Members of a JSON object extracted once into columns, with their JSON types.
+
+    ``Fields.add(df, obj, names)`` adds a VARIANT column and a type-name
+    column per member, each computed once in its own projection; the
+    helpers then test types and values on plain column references, which
+    keeps expression trees (and analysis and code generation) small.
+    """
+
+    def __init__(self, prefix: str, names: list[str]):
+        self.prefix = prefix
+        self.names = names
+
+    @classmethod
+    def add(cls, df: DataFrame, obj: Column, names: list[str], prefix: str) -> tuple[DataFrame, "Fields"]:
+        f = cls(prefix, names)
+        df = df.select("*", *[member(obj, n).alias(f.v_name(n)) for n in names])
+        df = df.select("*", *[vtype(F.col(f.v_name(n))).alias(f.t_name(n)) for n in names])
+        return df, f
+
+    def v_name(self, name: str) -> str:
+        return f"{self.prefix}{name}"
+
+    def t_name(self, name: str) -> str:
+        return f"{self.prefix}{name}__type"
+
+    def v(self, name: str) -> Column:
+        return F.col(self.v_name(name))
+
+    def t(self, name: str) -> Column:
+        return F.col(self.t_name(name))
+
+    def columns(self) -> list[str]:
+        return [c for n in self.names for c in (self.v_name(n), self.t_name(n))]
+
+    def truthy(self, name: str) -> Column:
+        return truthy(self.v(name), self.t(name))
+
+    def text(self, name: str) -> Column:
+        return scalar_text(self.v(name), self.t(name))
+
+    def first_truthy_text(self, names: list[str]) -> Column:
+        return F.coalesce(*[F.when(self.truthy(n), self.text(n)) for n in names])
+
+    def integer(self, name: str) -> Column:
+        return integer(self.v(name), self.t(name))
+
+    def text_or_number(self, name: str) -> Column:
+        return text_or_number(self.v(name), self.t(name))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.functions import json as J
+from tollgate.session import work_dir
 from tollgate.sources import triggers as T
 
 SKIPPED_INVALID_VALUE = "SKIPPED_INVALID_VALUE"
@@ -37,13 +38,28 @@ CHAIN_NAMES = {"BTC": "bitcoin", "ETH": "ethereum", "TRX": "tron", "LTC": "litec
 
 
 class TriggerInput:
-    """The decoding stages of trigger payloads, built once and shared."""
+    """The decoding stages of handler payloads, computed once and shared.
+
+    Decoded records and parsed direct requests are checkpointed: several
+    outputs (requests, rejects, counts) read them, and filters on decoded
+    columns then apply to stored values instead of being pushed down into,
+    and re-evaluating, the whole decoding expression.
+    """
 
     def __init__(self, invocations: DataFrame):
+        work_dir(invocations.sparkSession)
         self.invocations = invocations
-        self.records = T.trigger_batch_unnest(invocations)
-        self.decoded = T.cdc_payload_decode(self.records)
+        self.records = T.trigger_batch_unnest(invocations).checkpoint()
+        self.decoded = T.cdc_payload_decode(self.records).checkpoint()
         self.rows = T.cdc_rows_explode(self.decoded)
+        self._http: DataFrame | None = None
+
+    @property
+    def http(self) -> DataFrame:
+        """Parsed direct requests."""
+        if self._http is None:
+            self._http = T.request_log_normalize(self.invocations).checkpoint()
+        return self._http
 
     def kept_rows(self, handler: str) -> DataFrame:
         """Row images of one handler whose message passes the insert-only filter."""
@@ -64,27 +80,29 @@ class TriggerInput:
 
 def trigger_request_keys(rows: DataFrame) -> DataFrame:
     """Request keys of decision trigger row images."""
-    row = F.col("row")
-    return rows.select("invocation_id", "rec_pos", "row_pos", F.lit("TRIGGER").alias("source"),
-                       J.first_truthy_text(row, TRIGGER_USER_FIELDS).alias("user_code"),
-                       J.first_truthy_text(row, TRIGGER_TXN_FIELDS).alias("txn_id"))
+    staged, f = J.Fields.add(rows.select("invocation_id", "rec_pos", "row_pos", "row"), F.col("row"),
+                             TRIGGER_USER_FIELDS + TRIGGER_TXN_FIELDS, "_k_")
+    return staged.select("invocation_id", "rec_pos", "row_pos", F.lit("TRIGGER").alias("source"),
+                         f.first_truthy_text(TRIGGER_USER_FIELDS).alias("user_code"),
+                         f.first_truthy_text(TRIGGER_TXN_FIELDS).alias("txn_id"))
 
 
 def http_request_keys(requests: DataFrame) -> DataFrame:
     """Request keys of parsed direct requests."""
-    f = J.parse("fields_json")
-    return (requests.where(~F.col("parse_error"))
-            .select("invocation_id", F.lit(0).alias("rec_pos"), F.lit(0).alias("row_pos"),
-                    F.lit("HTTP").alias("source"),
-                    J.first_truthy_text(f, HTTP_USER_FIELDS).alias("user_code"),
-                    J.first_truthy_text(f, HTTP_TXN_FIELDS).alias("txn_id")))
+    parsed = (requests.where(~F.col("parse_error"))
+              .select("invocation_id", J.parse("fields_json").alias("_fields")))
+    staged, f = J.Fields.add(parsed, F.col("_fields"), HTTP_USER_FIELDS + HTTP_TXN_FIELDS, "_k_")
+    return staged.select("invocation_id", F.lit(0).alias("rec_pos"), F.lit(0).alias("row_pos"),
+                         F.lit("HTTP").alias("source"),
+                         f.first_truthy_text(HTTP_USER_FIELDS).alias("user_code"),
+                         f.first_truthy_text(HTTP_TXN_FIELDS).alias("txn_id"))
 
 
 def request_keys(invocations: DataFrame, trig: TriggerInput | None = None) -> DataFrame:
     """``(user_code, txn_id)`` of every trigger row image and direct request."""
     trig = trig or TriggerInput(invocations)
     from_trigger = trigger_request_keys(trig.kept_rows("decision_trigger"))
-    from_http = http_request_keys(T.request_log_normalize(invocations))
+    from_http = http_request_keys(trig.http)
     return from_trigger.unionByName(from_http)
 
 
@@ -97,7 +115,7 @@ def reject_routing(invocations: DataFrame, trig: TriggerInput | None = None) ->
     trig_rows = (trigger_request_keys(trig.kept_rows("decision_trigger"))
                  .select(*REQUEST_KEY, F.lit("decision_trigger").alias("handler"),
                          F.when(F.col("user_code").isNull(), F.lit(SKIPPED_NO_USER_CODE)).alias("reason")))
-    http = T.request_log_normalize(invocations)
+    http = trig.http
     http_errors = (http.where(F.col("parse_error"))
                    .select("invocation_id", F.lit(None).cast("int").alias("rec_pos"),
                            F.lit(None).cast("int").alias("row_pos"), F.lit(T.HTTP_HANDLER).alias("handler"),
@@ -121,11 +139,13 @@ def enrichment_rejects(invocations: DataFrame, trig: TriggerInput | None = None)
 
 def address_key_normalize(rows: DataFrame) -> DataFrame:
     """``(chain, address)`` of each enrichment row image, or ``SKIP_NO_ADDRESS``."""
-    row = F.col("row")
-    address = J.first_truthy_text(row, ADDRESS_FIELDS)
-    chain = F.upper(F.coalesce(J.first_truthy_text(row, CHAIN_FIELDS), F.lit("UNKNOWN")))
-    return rows.select("invocation_id", "rec_pos", "row_pos", chain.alias("chain"), address.alias("address"),
-                       F.when(address.isNull(), F.lit("SKIP_NO_ADDRESS")).otherwise(F.lit("OK")).alias("status"))
+    staged, f = J.Fields.add(rows.select("invocation_id", "rec_pos", "row_pos", "row"), F.col("row"),
+                             ADDRESS_FIELDS + CHAIN_FIELDS, "_a_")
+    keyed = staged.select("invocation_id", "rec_pos", "row_pos",
+                          F.upper(F.coalesce(f.first_truthy_text(CHAIN_FIELDS), F.lit("UNKNOWN"))).alias("chain"),
+                          f.first_truthy_text(ADDRESS_FIELDS).alias("address"))
+    return keyed.select("*", F.when(F.col("address").isNull(), F.lit("SKIP_NO_ADDRESS"))
+                        .otherwise(F.lit("OK")).alias("status"))
 
 
 def enrichment_keys(invocations: DataFrame, trig: TriggerInput | None = None) -> DataFrame:

@@ -48,11 +48,11 @@ def cdc_typed_rows(messages: DataFrame) -> DataFrame:
                         J.as_string(J.member(F.col("_msg"), "type")).alias("op"),
                         F.posexplode(J.as_array(J.member(F.col("_msg"), "data"))).alias("pos", "_row"))
                 .where(J.is_object(F.col("_row"))))
-    row = F.col("_row")
-    return exploded.select(
+    staged, f = J.Fields.add(exploded, F.col("_row"), INTEGER_FIELDS + TEXT_FIELDS, "_f_")
+    return staged.select(
         *MESSAGE_KEY, F.col("pos").cast("int").alias("pos"), "broker_ts", "op",
-        *[J.integer(J.member(row, f)).alias(f) for f in INTEGER_FIELDS],
-        *[J.text_or_number(J.member(row, f)).alias(f) for f in TEXT_FIELDS],
+        *[f.integer(n).alias(n) for n in INTEGER_FIELDS],
+        *[f.text_or_number(n).alias(n) for n in TEXT_FIELDS],
     )
 
 

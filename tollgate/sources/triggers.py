@@ -65,11 +65,17 @@ def cdc_payload_decode(records: DataFrame) -> DataFrame:
     Keeps ``msg`` (VARIANT) for the steps after it, plus ``object_rows``,
     the number of JSON objects in its ``data`` list.
     """
-    msg, source = decode_message(F.col("value"))
-    decoded = (records.where(F.col("reject_reason").isNull())
-               .select("invocation_id", "handler", "rec_pos", msg.alias("msg"), source.alias("decoded_from")))
-    data = J.member(F.col("msg"), "data")
-    rows = J.as_array(data)
+    text64 = F.try_validate_utf8(F.try_to_binary(F.col("value"), F.lit("base64")).cast("string"))
+    parsed = (records.where(F.col("reject_reason").isNull())
+              .select("invocation_id", "handler", "rec_pos", J.parse(text64).alias("_b64"), J.parse("value").alias("_plain"))
+              .select("*", J.is_object(F.col("_b64")).alias("_b64_ok"), J.is_object(F.col("_plain")).alias("_plain_ok")))
+    decoded = parsed.select(
+        "invocation_id", "handler", "rec_pos",
+        F.when(F.col("_b64_ok"), F.col("_b64")).when(F.col("_plain_ok"), F.col("_plain")).alias("msg"),
+        F.when(F.col("_b64_ok"), F.lit("BASE64")).when(F.col("_plain_ok"), F.lit("JSON")).alias("decoded_from"))
+    decoded = decoded.select("*", J.member(F.col("msg"), "data").alias("_data"))
+    decoded = decoded.select("*", J.as_array(F.col("_data")).alias("_rows"))
+    rows = F.col("_rows")
     return decoded.select(
         "invocation_id", "handler", "rec_pos", "decoded_from",
         F.col("decoded_from").isNull().alias("invalid"),
