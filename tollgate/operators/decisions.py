@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tollgate.operators import review as RV
 from tollgate.operators import rules as RU
 from tollgate.operators.requests import REQUEST_KEY
+from tollgate.session import work_dir
 from tollgate.sources.tables import FEATURE_COLUMNS, FEATURE_SCHEMA
 
 NO_DATA_REASON = "Risk Data Not Found"
@@ -137,14 +138,16 @@ def decide_rows(spark: SparkSession, rows: DataFrame, rules: list[RU.Rule], resp
     ``hit``, ``verdict``, ``stage1``, ``stage2`` and ``final`` structs and a
     ``features_snapshot`` text.
     """
-    originals = F.struct(*[F.col(c) for c in FEATURE_COLUMNS]).alias("_orig")
-    zero = [F.coalesce(F.col(f.name), RU.zero_value(f.dataType)).alias(f.name) for f in FEATURE_SCHEMA.fields]
     others = [c for c in rows.columns if c not in FEATURE_COLUMNS]
-    staged = rows.select(*others, originals, *zero)
+    originals = "struct(" + ", ".join(f"`{c}`" for c in FEATURE_COLUMNS) + ") AS _orig"
+    staged = rows.selectExpr(*[f"`{c}`" for c in others], originals, *RU.zero_filled_sql(FEATURE_SCHEMA.fields))
     staged = RU.with_first_hit(spark, staged, rules)
     matched = F.col("match_kind") != "NONE"
     staged = staged.select(*others, "_orig", F.when(matched, F.col("hit")).alias("hit"))
-    staged = staged.select(*others, "hit", *[F.col(f"_orig.{c}").alias(c) for c in FEATURE_COLUMNS])
+    staged = staged.selectExpr(*[f"`{c}`" for c in others], "hit", *[f"_orig.`{c}` AS `{c}`" for c in FEATURE_COLUMNS])
+    # Materialised once: the review lookup and the final assembly both read it.
+    work_dir(spark)
+    staged = staged.checkpoint()
 
     holds = staged.where(F.col("hit.action") == "HOLD").select("user_code", "txn_id").distinct()
     calls = RV.review_call(holds, responses)

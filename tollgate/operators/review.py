@@ -65,12 +65,13 @@ def _strip(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def _numeric_or_absent(v: Column, integral: bool) -> Column:
+def _numeric_or_absent(f: J.Fields, name: str, integral: bool) -> Column:
     """The member is absent, null, falsy or a number the verdict parser accepts."""
-    t = J.vtype(v)
-    s = J.as_string(v)
+    t = f.t(name)
+    s = J.as_string(f.v(name))
     text_ok = (s == "") | (s.rlike(r"^\s*[+-]?[0-9]+\s*$") if integral else s.try_cast("double").isNotNull())
-    return (J.is_json_null(v) | J.is_number(v) | (t == "BOOLEAN") | ((t == "STRING") & F.coalesce(text_ok, F.lit(False))))
+    return (f.v(name).isNull() | (t == "VOID") | J._numeric_type(t) | (t == "BOOLEAN")
+            | ((t == "STRING") & F.coalesce(text_ok, F.lit(False))))
 
 
 def classify_attempts(responses: DataFrame) -> DataFrame:
@@ -81,22 +82,28 @@ def classify_attempts(responses: DataFrame) -> DataFrame:
     are removed, or a non-numeric score or confidence. STOP: an empty or
     missing ``candidates`` list, which ends the attempts without an answer.
     """
-    b = J.parse("body")
-    cands = J.member(b, "candidates")
-    text = F.try_variant_get(b, "$.candidates[0].content.parts[0].text", "string")
-    text_is_str = J.is_string(F.try_variant_get(b, "$.candidates[0].content.parts[0].text", "variant"))
+    failed = F.col("error").isNotNull() | ~F.coalesce(F.col("http_status") == 200, F.lit(False))
+    base = responses.select("response_id", "txn_id", "attempt", "requested_at", failed.alias("_failed"),
+                            J.parse("body").alias("_b"))
+    base = base.select("*", J.vtype(F.col("_b")).alias("_bt"),
+                       J.member(F.col("_b"), "candidates").alias("_c"),
+                       F.try_variant_get(F.col("_b"), "$.candidates[0].content.parts[0].text", "variant").alias("_tv"))
+    base = base.select("*", J.vtype(F.col("_c")).alias("_ct"), J.vtype(F.col("_tv")).alias("_tt"))
+    text = F.when(F.col("_tt") == "STRING", J.as_string(F.col("_tv")))
     clean = _strip(F.replace(F.replace(_strip(text), F.lit("```json"), F.lit("")), F.lit("```"), F.lit("")))
-    staged = responses.select("response_id", "txn_id", "attempt", "requested_at",
-                              (F.col("error").isNotNull() | ~F.coalesce(F.col("http_status") == 200, F.lit(False)))
-                              .alias("_failed"),
-                              b.alias("_b"), cands.alias("_c"), text_is_str.alias("_ts"), clean.alias("_clean"))
-    v = J.parse("_clean")
-    c = F.col("_c")
-    status = (F.when(F.col("_failed") | ~J.is_object(F.col("_b")), F.lit("RETRY"))
-              .when(J.is_json_null(c) | (J.is_array(c) & (F.size(J.as_array(c)) == 0)), F.lit("STOP"))
-              .when(~F.col("_ts") | ~J.is_object(v), F.lit("RETRY"))
-              .when(~_numeric_or_absent(J.member(v, "risk_score"), True)
-                    | ~_numeric_or_absent(J.member(v, "confidence"), False), F.lit("RETRY"))
+    base = base.select("*", clean.alias("_clean"))
+    base = base.select("*", J.parse("_clean").alias("_v"))
+    base = base.select("*", J.vtype(F.col("_v")).alias("_vt"))
+    staged, f = J.Fields.add(base, F.col("_v"), ["risk_score", "confidence"], "_n_")
+    c_type = F.col("_ct")
+    empty = (F.col("_c").isNull() | (c_type == "VOID")
+             | (c_type.startswith("ARRAY") & (F.size(J.as_array(F.col("_c"))) == 0)))
+    status = (F.when(F.col("_failed") | ~F.coalesce(F.col("_bt").startswith("OBJECT"), F.lit(False)), F.lit("RETRY"))
+              .when(empty, F.lit("STOP"))
+              .when(F.col("_clean").isNull() | ~F.coalesce(F.col("_vt").startswith("OBJECT"), F.lit(False)),
+                    F.lit("RETRY"))
+              .when(~_numeric_or_absent(f, "risk_score", True) | ~_numeric_or_absent(f, "confidence", False),
+                    F.lit("RETRY"))
               .otherwise(F.lit("ANSWER")))
     return staged.select("response_id", "txn_id", "attempt", "requested_at", status.alias("status"),
                          F.when(status == "ANSWER", F.col("_clean")).alias("verdict_text"))
@@ -128,38 +135,44 @@ def review_call(cases: DataFrame, responses: DataFrame) -> DataFrame:
                     F.when(answered, F.col("d.verdict_text")).alias("verdict_text")))
 
 
-def _number(v: Column) -> Column:
-    t = J.vtype(v)
-    return (F.when(J.is_number(v), J.as_double(v))
+def _number(f: J.Fields, name: str) -> Column:
+    t, v = f.t(name), f.v(name)
+    return (F.when(J._numeric_type(t), J.as_double(v))
             .when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("double"))
             .when(t == "STRING", F.when(J.as_string(v) == "", F.lit(0.0)).otherwise(J.as_string(v).try_cast("double"))))
 
 
-def _text_or_default(v: Column, default: str) -> Column:
-    return F.when(v.isNull(), F.lit(default)).when(J.is_json_null(v), F.lit(None).cast("string")).otherwise(J.scalar_text(v))
+def _text_or_default(f: J.Fields, name: str, default: str) -> Column:
+    return (F.when(f.v(name).isNull(), F.lit(default)).when(f.t(name) == "VOID", F.lit(None).cast("string"))
+            .otherwise(f.text(name)))
 
 
-def verdict_columns(verdict_text: Column) -> list[Column]:
-    """Normalised verdict fields of an answer text, with the reviewer defaults."""
-    v = J.parse(verdict_text)
-    decision = J.member(v, "final_decision")
-    score = _number(J.member(v, "risk_score"))
-    conf = _number(J.member(v, "confidence"))
-    return [
-        F.when(J.is_string(decision) & J.as_string(decision).isin(*DECISIONS), J.as_string(decision))
+VERDICT_FIELDS = ["final_decision", "primary_threat", "risk_score", "confidence", "narrative", "rule_alignment"]
+
+
+def with_verdict(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the normalised verdict fields of the answer text in ``text_col``."""
+    parsed = df.select(*keep, J.parse(text_col).alias("_verdict"))
+    staged, f = J.Fields.add(parsed, F.col("_verdict"), VERDICT_FIELDS, "_r_")
+    decision = f.v("final_decision")
+    staged = staged.select(*keep, *f.columns(), _number(f, "risk_score").alias("_score"),
+                           _number(f, "confidence").alias("_conf"))
+    score, conf = F.col("_score"), F.col("_conf")
+    return staged.select(
+        *keep,
+        F.when((f.t("final_decision") == "STRING") & J.as_string(decision).isin(*DECISIONS), J.as_string(decision))
         .otherwise(F.lit("HOLD")).alias("final_decision"),
-        _text_or_default(J.member(v, "primary_threat"), "NONE").alias("primary_threat"),
+        _text_or_default(f, "primary_threat", "NONE").alias("primary_threat"),
         F.when(score.isNull() | (score == 0), F.lit(0)).otherwise(score.try_cast("int")).cast("int").alias("risk_score"),
         F.when(conf.isNull() | (conf == 0), F.lit(0.7)).otherwise(conf).alias("confidence"),
-        _text_or_default(J.member(v, "narrative"), DEFAULT_REVIEW_NARRATIVE).alias("narrative"),
-        _text_or_default(J.member(v, "rule_alignment"), AGREES_WITH_RULE).alias("rule_alignment"),
-    ]
+        _text_or_default(f, "narrative", DEFAULT_REVIEW_NARRATIVE).alias("narrative"),
+        _text_or_default(f, "rule_alignment", AGREES_WITH_RULE).alias("rule_alignment"),
+    )
 
 
 def review_normalize(calls: DataFrame) -> DataFrame:
     """Verdicts of answered cases; unknown or lower-case decisions become HOLD."""
-    return (calls.where(F.col("outcome") == "ANSWER")
-            .select("user_code", "txn_id", *verdict_columns(F.col("verdict_text"))))
+    return with_verdict(calls.where(F.col("outcome") == "ANSWER"), "verdict_text", ["user_code", "txn_id"])
 
 
 def fallback_columns(configured: bool = True) -> list[Column]:
@@ -178,10 +191,13 @@ def review_fallback(calls: DataFrame, reviewer_configured: bool = True) -> DataF
 
 
 def verdicts(calls: DataFrame, reviewer_configured: bool = True) -> DataFrame:
-    """One verdict per case: normalised answer, else the fallback."""
+    """One verdict per case in one pass: the normalised answer, else the fallback."""
     if not reviewer_configured:
         return review_fallback(calls, False)
-    return review_normalize(calls).unionByName(review_fallback(calls, True))
+    answered = with_verdict(calls, "verdict_text", ["user_code", "txn_id", "outcome"])
+    ok = F.col("outcome") == "ANSWER"
+    return answered.select("user_code", "txn_id", *[F.when(ok, F.col(n)).otherwise(fb).alias(n)
+                                                    for n, fb in zip(VERDICT_COLUMNS, fallback_columns(True))])
 
 
 # A live reviewer: a callable from prompt text to the response body text.

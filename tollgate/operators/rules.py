@@ -108,6 +108,25 @@ def invalid_rules(spark: SparkSession, rules: DataFrame) -> DataFrame:
     return active_rules_scan(rules).where(F.col("rule_id").isin(ids)).select("rule_id", "rule_name")
 
 
+def zero_sql(data_type) -> str:
+    """SQL text of the typed zero a rule sees instead of null."""
+    name = data_type.simpleString()
+    if name in ("int", "bigint", "smallint", "tinyint"):
+        return f"CAST(0 AS {name})"
+    if name in ("double", "float"):
+        return f"CAST(0.0 AS {name})"
+    if name == "boolean":
+        return "false"
+    if name == "timestamp":
+        return "timestamp_seconds(0)"
+    return "''"
+
+
+def zero_filled_sql(fields) -> list[str]:
+    """``coalesce(col, zero) AS col`` for each field, as SQL text (one expression each)."""
+    return [f"coalesce(`{f.name}`, {zero_sql(f.dataType)}) AS `{f.name}`" for f in fields]
+
+
 def zero_value(data_type) -> Column:
     """The typed zero a rule sees instead of null."""
     name = data_type.simpleString()
@@ -124,9 +143,9 @@ def zero_value(data_type) -> Column:
 
 def rule_inputs(features: DataFrame) -> DataFrame:
     """Feature rows with every null replaced by its type's zero, for rule evaluation."""
-    return features.select(*[F.coalesce(F.col(f.name), zero_value(f.dataType)).alias(f.name)
-                             if f.name in FEATURE_SCHEMA.fieldNames() else F.col(f.name)
-                             for f in features.schema.fields])
+    names = set(FEATURE_SCHEMA.fieldNames())
+    return features.selectExpr(*[zero_filled_sql([f])[0] if f.name in names else f"`{f.name}`"
+                                 for f in features.schema.fields])
 
 
 def hit_struct(rules: list[Rule]) -> Column:

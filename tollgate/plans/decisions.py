@@ -51,11 +51,11 @@ def latest_features_per_user_job(spark: SparkSession, tables_dir: str) -> DataFr
     return DC.latest_features_per_user(_tables(spark, tables_dir).feature_store)
 
 
-def _requests(t: Tables) -> DataFrame:
+def _requests(t: Tables, trig: RQ.TriggerInput | None = None) -> DataFrame:
     """Accepted decision requests, checkpointed: the decoding runs once and the
     decision steps that reuse the requests read the checkpoint."""
     work_dir(t.spark)
-    return RQ.accepted_requests(t.handler_invocations).checkpoint()
+    return RQ.accepted_requests(t.handler_invocations, trig).checkpoint()
 
 
 def request_feature_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,10 +114,11 @@ def ai_review_live_job(spark: SparkSession, tables_dir: str, reviewer: RV.Review
     return spark.read.parquet(path)
 
 
-def decided_requests(spark: SparkSession, t: Tables, reviewer_configured: bool = True) -> DataFrame:
+def decided_requests(spark: SparkSession, t: Tables, reviewer_configured: bool = True,
+                     trig: RQ.TriggerInput | None = None) -> DataFrame:
     """Every accepted decision request, decided (stages, hit, verdict, snapshot)."""
     valid, _ = RU.split_rules(spark, RU.load_active_rules(t.risk_rules))
-    rows = DC.requests_with_features(_requests(t), t.feature_store)
+    rows = DC.requests_with_features(_requests(t, trig), t.feature_store)
     return DC.decide_rows(spark, rows, valid, t.service_responses, reviewer_configured)
 
 
@@ -170,13 +171,14 @@ def decide_job(spark: SparkSession, tables_dir: str, reviewer_configured: bool =
     """
     t = _tables(spark, tables_dir)
     base = run_dir(spark, "decide")
-    decided = decided_requests(spark, t, reviewer_configured)
+    trig = RQ.TriggerInput(t.handler_invocations)
+    decided = decided_requests(spark, t, reviewer_configured, trig)
     decided.write.mode("overwrite").parquet(f"{base}/decided")
     decided = spark.read.parquet(f"{base}/decided")
     DC.decision_log(decided).write.mode("overwrite").parquet(f"{base}/decision_log")
     results = DC.decision_output(decided)
     DC.alert_outbox(results).write.mode("overwrite").parquet(f"{base}/alert_outbox")
-    (RQ.reject_routing(t.handler_invocations).where(F.col("reason").isNotNull())
+    (RQ.reject_routing(t.handler_invocations, trig).where(F.col("reason").isNotNull())
      .write.mode("overwrite").parquet(f"{base}/dead_letter"))
     return results
 
