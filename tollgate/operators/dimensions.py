@@ -95,6 +95,23 @@ def ip_newness_24h(activity: DataFrame, profiles: DataFrame, as_of=None,
                  .alias("cluster_newness_ratio")))
 
 
+def ip_activity_summary(activity: DataFrame, profiles: DataFrame, as_of=None,
+                        new_days: int = NEW_ACCOUNT_DAYS) -> DataFrame:
+    """IP user counts and newness in one aggregation over the distinct (ip, user) pairs.
+
+    Equal to ``ip_stats_24h`` joined with ``ip_newness_24h`` on ``ip``.
+    """
+    pairs = (within(activity, as_of, DAY).where(F.col("ip").isNotNull())
+             .select("ip", "user_code").distinct())
+    cutoff = epoch_ms(as_of) - new_days * MS_PER_DAY
+    born = profiles.select("user_code", (F.col("create_at") > F.lit(cutoff)).alias("is_new"))
+    return (pairs.join(born, "user_code", "left")
+            .groupBy("ip")
+            .agg(F.count(F.lit(1)).cast("int").alias("distinct_users_24h"),
+                 (F.sum(F.coalesce(F.col("is_new"), F.lit(False)).cast("int")) / F.count(F.lit(1)))
+                 .alias("cluster_newness_ratio")))
+
+
 def structuring_24h(activity: DataFrame, as_of=None, band_low: float = STRUCTURING_BAND[0],
                     band_high: float = STRUCTURING_BAND[1]) -> DataFrame:
     """Withdrawals per user in 24 h with ``band_low <= amount < band_high``."""

@@ -116,13 +116,22 @@ def address_age(responses: DataFrame, as_of=None) -> DataFrame:
                          "error_code")
 
 
-def latest_responses(responses: DataFrame, service: str, key: list[str], as_of=None) -> DataFrame:
-    """The latest response per key with ``requested_at <= as_of`` (ties: higher response_id)."""
+def latest_responses(responses: DataFrame, service: str, key: list[str], as_of=None,
+                     wanted: DataFrame | None = None) -> DataFrame:
+    """The latest response per key with ``requested_at <= as_of`` (ties: higher response_id).
+
+    With ``wanted`` (a frame of ``key`` columns) only those keys are read.
+    The winner is found on ids and times alone (a hash aggregate), then its
+    row, body included, is fetched by ``response_id``, so response bodies are
+    never shuffled through the aggregation.
+    """
     rows = responses.where((F.col("service") == service) & (F.col("requested_at") <= ts(as_of)))
-    cols = [c for c in responses.columns]
-    return (rows.groupBy(*key)
-            .agg(F.max_by(F.struct(*cols), F.struct("requested_at", "response_id")).alias("_r"))
-            .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
+    if wanted is not None:
+        rows = rows.join(wanted.select(*key).distinct(), key, "left_semi")
+    winners = (rows.groupBy(*key)
+               .agg(F.max_by("response_id", F.struct("requested_at", "response_id")).alias("response_id"))
+               .select("response_id"))
+    return rows.join(winners, "response_id", "left_semi")
 
 
 def sanctions_results(responses: DataFrame, as_of=None) -> DataFrame:
@@ -130,9 +139,9 @@ def sanctions_results(responses: DataFrame, as_of=None) -> DataFrame:
     return sanctions_screen(latest_responses(responses, SANCTIONS, ["chain", "address"], as_of))
 
 
-def age_results(responses: DataFrame, as_of=None) -> DataFrame:
+def age_results(responses: DataFrame, as_of=None, wanted: DataFrame | None = None) -> DataFrame:
     """Read latest ADDRESS_AGE response per (chain, address)."""
-    return address_age(latest_responses(responses, ADDRESS_AGE, ["chain", "address"], as_of), as_of)
+    return address_age(latest_responses(responses, ADDRESS_AGE, ["chain", "address"], as_of, wanted), as_of)
 
 
 def _merge(cache: DataFrame, results: DataFrame, merged: Callable[[], list[Column]],
@@ -225,7 +234,7 @@ def due_sanctions_results(keys: DataFrame, sanctions_cache: DataFrame, responses
     result and stay as they are.
     """
     due = stale_sanctions_keys(keys, sanctions_cache, as_of)
-    latest = latest_responses(responses, SANCTIONS, ["address"], as_of)
+    latest = latest_responses(responses, SANCTIONS, ["address"], as_of, due)
     screened = sanctions_screen(latest).select(F.col("address").alias("_ra"), "is_sanctioned", "status",
                                                "error_code")
     return due.join(screened, due["address"] == screened["_ra"], "inner").drop("_ra")
@@ -239,7 +248,7 @@ def due_age_results(keys: DataFrame, age_cache: DataFrame, responses: DataFrame,
         "chain", "address", F.lit(None).cast("double").alias("age_hours"),
         F.lit(None).cast("timestamp").alias("first_seen_at"), F.lit(ERROR).alias("status"),
         F.concat(F.lit("UNMAPPED_CHAIN_"), F.col("chain")).alias("error_code"))
-    read = age_results(responses, as_of).select(
+    read = age_results(responses, as_of, due).select(
         F.col("chain").alias("_rc"), F.col("address").alias("_ra"), "age_hours", "first_seen_at", "status",
         "error_code")
     callable_keys = due.where(mapped)
@@ -264,9 +273,9 @@ def caches_as_rows(sanctions_cache: DataFrame, age_cache: DataFrame) -> DataFram
     return s.unionByName(a, allowMissingColumns=True).select(*CACHE_COLUMNS)
 
 
-# A provider client: takes (chain, address) and returns (http_status, body);
-# it raises on a transport failure.
-Client = Callable[[str | None, str | None], tuple[int, str]]
+# A provider client: takes (chain, address, timeout_seconds) and returns
+# (http_status, body); it raises on a transport failure or a timeout.
+Client = Callable[[str | None, str | None, float], tuple[int, str]]
 
 
 def provider_fetch(keys: DataFrame, sanctions_client: Client | None, age_client: Client | None,
@@ -296,7 +305,8 @@ def provider_fetch(keys: DataFrame, sanctions_client: Client | None, age_client:
                     else:
                         t0 = time.monotonic()
                         try:
-                            status, body = client(name if service == ADDRESS_AGE else chain, address)
+                            status, body = client(name if service == ADDRESS_AGE else chain, address,
+                                                  timeout_seconds)
                             if time.monotonic() - t0 > timeout_seconds:
                                 status, body, error = None, None, "EXC_timed out"
                             elif status != 200:

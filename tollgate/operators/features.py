@@ -82,10 +82,9 @@ def address_frame(src: FeatureSources) -> DataFrame:
 
 def ip_frame(src: FeatureSources) -> DataFrame:
     """Everything keyed by IP text: user count, newness and IP lists."""
-    stats = D.ip_stats_24h(src.activity, src.as_of)
-    newness = D.ip_newness_24h(src.activity, src.profiles, src.as_of, src.new_days)
+    stats = D.ip_activity_summary(src.activity, src.profiles, src.as_of, src.new_days)
     flags = lists.ip_flags(src.watchlist, src.as_of)
-    return _fold([stats, newness, flags], ["ip"]).withColumnRenamed("ip", "_ip")
+    return _fold([stats, flags], ["ip"]).withColumnRenamed("ip", "_ip")
 
 
 def device_frame(src: FeatureSources) -> DataFrame:

@@ -43,13 +43,14 @@ class TriggerInput:
     Decoded records and parsed direct requests are checkpointed: several
     outputs (requests, rejects, counts) read them, and filters on decoded
     columns then apply to stored values instead of being pushed down into,
-    and re-evaluating, the whole decoding expression.
+    and re-evaluating, the whole decoding expression. (Records need no
+    checkpoint: filters on exploded columns stop at the explode.)
     """
 
     def __init__(self, invocations: DataFrame):
         work_dir(invocations.sparkSession)
         self.invocations = invocations
-        self.records = T.trigger_batch_unnest(invocations).checkpoint()
+        self.records = T.trigger_batch_unnest(invocations)
         self.decoded = T.cdc_payload_decode(self.records).checkpoint()
         self.rows = T.cdc_rows_explode(self.decoded)
         self._http: DataFrame | None = None
