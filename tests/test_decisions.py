@@ -101,3 +101,18 @@ def test_latest_per_user_null_time_wins(spark):
                              {"user_code": "2", "txn_id": "c", "update_time": AS_OF}])
     got = {r.user_code: r.txn_id for r in DC.latest_features_per_user(store).collect()}
     assert got == {"1": "b", "2": "c"}
+
+
+def test_alert_delivery_records_failures(spark, decided):
+    from tollgate.operators import alerts as AL
+    outbox = DC.alert_outbox(DC.decision_output(decided))
+    sent = []
+
+    def flaky(card):
+        # A webhook stand-in made up for the test: it rejects HOLD cards.
+        if "HOLD" in card:
+            raise RuntimeError("webhook down")
+        sent.append(card)
+
+    got = {r.invocation_id: (r.delivered, r.error) for r in AL.alert_delivery(outbox, flaky).collect()}
+    assert got[2] == (True, None) and got[7][0] is False and "webhook down" in got[7][1]

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tollgate.operators.requests import REQUEST_KEY
 
@@ -15,21 +15,14 @@ from tollgate.operators.requests import REQUEST_KEY
 Sender = Callable[[str], None]
 
 
-class FolderSender:
-    """Delivers each card as a file in a folder; the file name is the card's key.
+def drop_to_folder(outbox: DataFrame, folder: str) -> DataFrame:
+    """Deliver cards as JSON files in a folder; report every card as delivered.
 
-    Writing the same card twice rewrites the same file, so a retried task
-    does not duplicate deliveries. The folder must be shared by the
-    executors.
+    The folder is rewritten as a whole, so a retried delivery does not
+    duplicate cards.
     """
-
-    def __init__(self, folder: str):
-        self.folder = folder.replace("file:", "", 1) if folder.startswith("file:") else folder
-
-    def __call__(self, card_json: str, key: str = "card") -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        with open(os.path.join(self.folder, f"{key}.json"), "w", encoding="utf-8") as fh:
-            fh.write(card_json)
+    outbox.select(*REQUEST_KEY, "card_json").write.mode("overwrite").json(folder)
+    return outbox.select(*REQUEST_KEY, F.lit(True).alias("delivered"), F.lit(None).cast("string").alias("error"))
 
 
 def alert_delivery(outbox: DataFrame, sender: Sender) -> DataFrame:
@@ -43,10 +36,7 @@ def alert_delivery(outbox: DataFrame, sender: Sender) -> DataFrame:
             delivered, errors = [], []
             for inv, rec, row, card in zip(pdf["invocation_id"], pdf["rec_pos"], pdf["row_pos"], pdf["card_json"]):
                 try:
-                    if isinstance(sender, FolderSender):
-                        sender(card, f"{inv}-{rec}-{row}")
-                    else:
-                        sender(card)
+                    sender(card)
                     delivered.append(True)
                     errors.append(None)
                 except Exception as exc:

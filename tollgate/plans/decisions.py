@@ -186,13 +186,15 @@ def decide_job(spark: SparkSession, tables_dir: str, reviewer_configured: bool =
 def alert_delivery_job(spark: SparkSession, tables_dir: str, sender: AL.Sender | None = None) -> DataFrame:
     """Write the outbox, then deliver each card through the sender, at least once.
 
-    Without a sender the cards are delivered to files in a folder of this
-    run under the work folder.
+    Without a sender the cards are dropped as JSON files into a folder of
+    this run under the shared work folder (Spark's writer, so the folder
+    may be on any cluster file system).
     """
     base = run_dir(spark, "alert_delivery")
     DC.alert_outbox(decision_output_job(spark, tables_dir)).write.mode("overwrite").parquet(f"{base}/outbox")
     outbox = spark.read.parquet(f"{base}/outbox")
-    sender = sender or AL.FolderSender(f"{base}/delivered")
+    if sender is None:
+        return AL.drop_to_folder(outbox, f"{base}/delivered")
     return AL.alert_delivery(outbox, sender)
 
 
