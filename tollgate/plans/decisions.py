@@ -10,7 +10,7 @@ from tollgate.operators import decisions as DC
 from tollgate.operators import requests as RQ
 from tollgate.operators import review as RV
 from tollgate.operators import rules as RU
-from tollgate.session import run_dir, use_utc, work_dir
+from tollgate.session import run_all, run_dir, use_utc, work_dir
 from tollgate.sources.tables import FEATURE_COLUMNS, Tables
 
 
@@ -175,11 +175,13 @@ def decide_job(spark: SparkSession, tables_dir: str, reviewer_configured: bool =
     decided = decided_requests(spark, t, reviewer_configured, trig)
     decided.write.mode("overwrite").parquet(f"{base}/decided")
     decided = spark.read.parquet(f"{base}/decided")
-    DC.decision_log(decided).write.mode("overwrite").parquet(f"{base}/decision_log")
     results = DC.decision_output(decided)
-    DC.alert_outbox(results).write.mode("overwrite").parquet(f"{base}/alert_outbox")
-    (RQ.reject_routing(t.handler_invocations, trig).where(F.col("reason").isNotNull())
-     .write.mode("overwrite").parquet(f"{base}/dead_letter"))
+    dead = RQ.reject_routing(t.handler_invocations, trig).where(F.col("reason").isNotNull())
+    run_all([
+        lambda: DC.decision_log(decided).write.mode("overwrite").parquet(f"{base}/decision_log"),
+        lambda: DC.alert_outbox(results).write.mode("overwrite").parquet(f"{base}/alert_outbox"),
+        lambda: dead.write.mode("overwrite").parquet(f"{base}/dead_letter"),
+    ])
     return results
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollgate.operators import enrichment as EN
 from tollgate.operators import requests as RQ
-from tollgate.session import run_dir, use_utc, work_dir
+from tollgate.session import run_all, run_dir, use_utc, work_dir
 from tollgate.sources.tables import Tables
 
 
@@ -57,8 +57,8 @@ def address_age_upsert_job(spark: SparkSession, tables_dir: str, as_of=None,
 
 def write_caches(spark: SparkSession, sanctions: DataFrame, age: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write both caches as new table versions in ``folder`` and read them back."""
-    sanctions.write.mode("overwrite").parquet(f"{folder}/sanctions_cache")
-    age.write.mode("overwrite").parquet(f"{folder}/age_cache")
+    run_all([lambda: sanctions.write.mode("overwrite").parquet(f"{folder}/sanctions_cache"),
+             lambda: age.write.mode("overwrite").parquet(f"{folder}/age_cache")])
     return spark.read.parquet(f"{folder}/sanctions_cache"), spark.read.parquet(f"{folder}/age_cache")
 
 

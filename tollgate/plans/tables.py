@@ -12,7 +12,7 @@ from tollgate.operators import dimensions as D
 from tollgate.operators import tables as TB
 from tollgate.operators import upserts as UP
 from tollgate.plans.features import feature_sources
-from tollgate.session import run_dir, use_utc
+from tollgate.session import run_all, run_dir, use_utc
 from tollgate.sources import cdc
 from tollgate.sources.tables import Tables
 
@@ -66,12 +66,15 @@ def dimension_refresh_job(spark: SparkSession, tables_dir: str, as_of=None) -> D
     t = Tables(spark, tables_dir)
     stamp = as_datetime(as_of).strftime("%Y-%m-%dT%H-%M-%SZ")
     base = run_dir(spark, "lookup_tables")
-    counts = []
-    for name, (table, key) in lookup_tables(t.account_activity, t.user_profiles, as_of).items():
-        path = f"{base}/{name}/as_of={stamp}"
-        table.withColumn("as_of", ts(as_of)).write.mode("overwrite").parquet(path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count"))
+    built = lookup_tables(t.account_activity, t.user_profiles, as_of)
+    paths = {name: f"{base}/{name}/as_of={stamp}" for name in built}
+
+    def publish(name: str, table: DataFrame):
+        return lambda: table.withColumn("as_of", ts(as_of)).write.mode("overwrite").parquet(paths[name])
+
+    run_all([publish(name, table) for name, (table, _) in built.items()])
+    counts = [spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count") for name in built]
     return reduce(DataFrame.unionByName, counts)
 
 

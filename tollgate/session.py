@@ -64,3 +64,21 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the work folder for one run of a job."""
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def run_all(actions, max_workers: int = 4) -> None:
+    """Run independent Spark actions (callables) as concurrent jobs and wait for all.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    writes of independent outputs overlap instead of queueing; the first
+    failure is raised.
+    """
+    actions = list(actions)
+    if len(actions) <= 1:
+        for act in actions:
+            act()
+        return
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        for future in [pool.submit(a) for a in actions]:
+            future.result()

@@ -12,7 +12,7 @@ from tollgate.operators import rules as RU
 from tollgate.operators import tables as TB
 from tollgate.operators import upserts as UP
 from tollgate.plans.features import feature_sources
-from tollgate.session import run_dir, use_utc
+from tollgate.session import run_all, run_dir, use_utc
 from tollgate.sources import cdc
 from tollgate.sources.tables import FEATURE_COLUMNS, SCHEMAS, Tables, read_stream
 from tollgate.streaming.rulebook import RuleBook
@@ -125,8 +125,8 @@ def stream_enrichment(spark: SparkSession, tables_dir: str, as_of=None, state_di
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         trig = RQ.TriggerInput(batch)
-        dead.write(batch_id, RQ.enrichment_rejects(batch, trig))
-        counts.write(batch_id, RQ.enrichment_row_count(batch, trig))
+        run_all([lambda: dead.write(batch_id, RQ.enrichment_rejects(batch, trig)),
+                 lambda: counts.write(batch_id, RQ.enrichment_row_count(batch, trig))])
         keys = RQ.enrichment_keys(batch, trig).checkpoint()
         caches.refresh(keys, Tables(spark, tables_dir).service_responses, as_of, batch_id)
 
@@ -159,10 +159,11 @@ def stream_decisions(spark: SparkSession, tables_dir: str, reviewer_configured:
         decided = DC.decide_rows(spark, rows, book.rules(spark), t.service_responses, reviewer_configured)
         decided = decided.checkpoint()
         results = DC.decision_output(decided)
-        out["results"].write(batch_id, results)
-        out["decision_log"].write(batch_id, DC.decision_log(decided))
-        out["alert_outbox"].write(batch_id, DC.alert_outbox(results))
-        out["dead_letter"].write(batch_id, RQ.reject_routing(batch, trig).where(F.col("reason").isNotNull()))
+        run_all([lambda: out["results"].write(batch_id, results),
+                 lambda: out["decision_log"].write(batch_id, DC.decision_log(decided)),
+                 lambda: out["alert_outbox"].write(batch_id, DC.alert_outbox(results)),
+                 lambda: out["dead_letter"].write(batch_id,
+                                                  RQ.reject_routing(batch, trig).where(F.col("reason").isNotNull()))])
 
     run(invocation_stream(spark, tables_dir, ("decision_trigger", "decision_http")), decide, f"{state}/checkpoint")
     results = out["results"].read()
@@ -225,9 +226,9 @@ def withdrawal_risk_stream(spark: SparkSession, tables_dir: str, as_of=None, rev
         rows = DC.requests_with_features(inserts, features)
         decided = DC.decide_rows(spark, rows, book.rules(spark), t.service_responses, reviewer_configured).checkpoint()
         results = DC.decision_output(decided)
-        out["results"].write(batch_id, results)
-        out["decision_log"].write(batch_id, DC.decision_log(decided))
-        out["alert_outbox"].write(batch_id, DC.alert_outbox(results))
+        run_all([lambda: out["results"].write(batch_id, results),
+                 lambda: out["decision_log"].write(batch_id, DC.decision_log(decided)),
+                 lambda: out["alert_outbox"].write(batch_id, DC.alert_outbox(results))])
 
     run(message_stream(spark, tables_dir), step, f"{state}/checkpoint")
     results = out["results"].read()
