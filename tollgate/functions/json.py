@@ -42,11 +42,6 @@ def is_string(v: Column) -> Column:
     return F.coalesce(vtype(v) == "STRING", F.lit(False))
 
 
-def is_number(v: Column) -> Column:
-    t = vtype(v)
-    return F.coalesce(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-                      | t.startswith("DECIMAL"), F.lit(False))
-
 
 def is_json_null(v: Column) -> Column:
     """True when the member is absent or JSON null."""

@@ -20,13 +20,6 @@ def active(as_of) -> Column:
     return (F.col("status") == "ACTIVE") & (F.col("expires_at").isNull() | (F.col("expires_at") > ts(as_of)))
 
 
-def entries(watchlist: DataFrame, as_of, list_name: str, entity_type: str | None = None) -> DataFrame:
-    """Distinct values with an active row on one list (optionally one entity type)."""
-    rows = watchlist.where((F.col("list_name") == list_name) & active(as_of))
-    if entity_type is not None:
-        rows = rows.where(F.col("entity_type") == entity_type)
-    return rows.select("entity_value").distinct()
-
 
 def user_value_as_code(value: Column) -> Column:
     """The BIGINT user code whose decimal text is exactly ``value``; else null.

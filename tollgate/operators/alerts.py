@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -48,11 +47,3 @@ def alert_delivery(outbox: DataFrame, sender: Sender) -> DataFrame:
             yield out
     schema = "invocation_id bigint, rec_pos int, row_pos int, delivered boolean, error string"
     return outbox.select(*REQUEST_KEY, "card_json").mapInPandas(deliver, schema)
-
-
-def card_text(card_json: str) -> str:
-    """Plain-text rendering of a card, for senders that post text."""
-    card = json.loads(card_json)
-    lines = [card.get("title", "")]
-    lines += [f"{f['label']}: {f['value']}" for f in card.get("fields", [])]
-    return "\n".join(lines)

@@ -127,19 +127,6 @@ def zero_filled_sql(fields) -> list[str]:
     return [f"coalesce(`{f.name}`, {zero_sql(f.dataType)}) AS `{f.name}`" for f in fields]
 
 
-def zero_value(data_type) -> Column:
-    """The typed zero a rule sees instead of null."""
-    name = data_type.simpleString()
-    if name in ("int", "bigint", "smallint", "tinyint"):
-        return F.lit(0).cast(name)
-    if name in ("double", "float"):
-        return F.lit(0.0).cast(name)
-    if name == "boolean":
-        return F.lit(False)
-    if name == "timestamp":
-        return F.timestamp_seconds(F.lit(0))
-    return F.lit("")
-
 
 def rule_inputs(features: DataFrame) -> DataFrame:
     """Feature rows with every null replaced by its type's zero, for rule evaluation."""

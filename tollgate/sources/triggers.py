@@ -49,15 +49,6 @@ def trigger_batch_unnest(invocations: DataFrame) -> DataFrame:
                     F.col("slot.reason").alias("reject_reason")))
 
 
-def decode_message(value: Column) -> tuple[Column, Column]:
-    """(message, decoded_from): base64 of UTF-8 JSON object first, then JSON object text."""
-    text64 = F.try_validate_utf8(F.try_to_binary(value, F.lit("base64")).cast("string"))
-    from64 = J.parse(text64)
-    plain = J.parse(value)
-    msg = F.when(J.is_object(from64), from64).when(J.is_object(plain), plain)
-    source = F.when(J.is_object(from64), F.lit("BASE64")).when(J.is_object(plain), F.lit("JSON"))
-    return msg, source
-
 
 def cdc_payload_decode(records: DataFrame) -> DataFrame:
     """Decode each trigger record into a change message.
