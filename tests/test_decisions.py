@@ -116,3 +116,12 @@ def test_alert_delivery_records_failures(spark, decided):
 
     got = {r.invocation_id: (r.delivered, r.error) for r in AL.alert_delivery(outbox, flaky).collect()}
     assert got[2] == (True, None) and got[7][0] is False and "webhook down" in got[7][1]
+
+
+def test_summary_counts_every_request(decided):
+    results = DC.decision_output(decided)
+    summary = DC.decision_summary(results).collect()
+    assert sum(r.requests for r in summary) == results.count()
+    assert sum(r.alerts for r in summary) == DC.alertable_filter(results).count()
+    by = {(r.decision_source, r.decision): r.requests for r in summary}
+    assert by[("NO_DATA", "HOLD")] == 1 and by[("RULE_ENGINE_DEFAULT_PASS", "PASS")] == 3

@@ -99,3 +99,17 @@ def test_unmapped_chain_fails_before_call(spark):
          "requested_at": at(hours=-1), "body": '{"data": {}}'}])
     got = {r.address: (r.status, r.error_code) for r in EN.due_age_results(k, age, responses, AS_OF).collect()}
     assert got == {"s": ("ERROR", "UNMAPPED_CHAIN_SOL")}
+
+
+def test_coverage_counts(spark):
+    from tests.helpers import image_frame
+    images = image_frame(spark, [
+        {"chain": "BTC", "address": "a"}, {"chain": "BTC", "address": "b"}, {"chain": "btc", "address": "a"},
+        {"chain": "BTC", "address": None}, {"chain": "BTC", "address": "a", "op": "DELETE"}])
+    sanc = frame(spark, "sanctions_cache", [
+        {"chain": "BTC", "destination_address": "a", "sanctions_status": "CHECKED", "last_checked_at": at(hours=-1)},
+        {"chain": "BTC", "destination_address": "b", "sanctions_status": "CHECKED", "last_checked_at": at(hours=-25)}])
+    age = frame(spark, "age_cache", [
+        {"chain": "BTC", "destination_address": "a", "age_status": "ERROR", "last_checked_at": at(hours=-1)}])
+    got = {r.chain: tuple(r)[1:] for r in EN.enrichment_coverage(images, sanc, age, AS_OF).collect()}
+    assert got == {"BTC": (2, 1, 0, 0), "btc": (1, 0, 0, 1)}

@@ -257,3 +257,15 @@ def rescore_output(decided: DataFrame) -> DataFrame:
                           f["decision"].alias("decision"), f["risk_score"].alias("risk_score"),
                           f["primary_threat"].alias("primary_threat"), f["decision_source"].alias("decision_source"),
                           f["narrative"].alias("reason"))
+
+
+def decision_summary(results: DataFrame) -> DataFrame:
+    """Final decisions counted by source, decision and threat, with alerts and distinct users.
+
+    An algebraic aggregation over few groups: partial counts per task, one
+    small shuffle, whatever the number of requests.
+    """
+    alerting = F.col("decision").isin("HOLD", "REJECT")
+    return (results.groupBy("decision_source", "decision", "primary_threat")
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(alerting).alias("alerts"),
+                 F.count_distinct("user_code").alias("users")))

@@ -319,3 +319,30 @@ def provider_fetch(keys: DataFrame, sanctions_client: Client | None, age_client:
     schema = ("service string, chain string, address string, attempt int, requested_at timestamp, "
               "http_status int, body string, error string")
     return keys.select("chain", "address", chain_name(F.col("chain")).alias("chain_name")).mapInPandas(fetch, schema)
+
+
+def enrichment_coverage(images: DataFrame, sanctions_cache: DataFrame, age_cache: DataFrame, as_of=None) -> DataFrame:
+    """Per chain, how many withdrawal destinations have fresh cache results at ``as_of``.
+
+    ``images`` are typed row images; INSERT and UPDATE images with an
+    address count. A result is fresh when its status is CHECKED and it was
+    checked within the last 24 hours. Lookups are exact on (chain, address),
+    as in the feature job, so a lower-case chain counts as uncovered.
+    """
+    since = ts(as_of, timedelta(hours=RECHECK_INTERVAL_HOURS))
+
+    def fresh(cache: DataFrame, status: str, name: str) -> DataFrame:
+        ok = (F.col(status) == CHECKED) & (F.col("last_checked_at") >= since)
+        return cache.select(F.col("chain").alias(f"_{name}c"), F.col("destination_address").alias(f"_{name}a"),
+                            F.coalesce(ok, F.lit(False)).alias(f"{name}_fresh"))
+
+    w = images.where(F.col("op").isin("INSERT", "UPDATE") & F.col("address").isNotNull()).select("chain", "address")
+    s = fresh(sanctions_cache, "sanctions_status", "s")
+    a = fresh(age_cache, "age_status", "a")
+    j = (w.join(s, (w["chain"] == s["_sc"]) & (w["address"] == s["_sa"]), "left")
+         .join(a, (w["chain"] == a["_ac"]) & (w["address"] == a["_aa"]), "left"))
+    return j.groupBy("chain").agg(
+        F.count(F.lit(1)).alias("withdrawals"),
+        F.count_if(F.coalesce(F.col("s_fresh"), F.lit(False))).alias("sanctions_fresh"),
+        F.count_if(F.coalesce(F.col("a_fresh"), F.lit(False))).alias("age_fresh"),
+        F.count_if(F.col("_sc").isNull() & F.col("_ac").isNull()).alias("not_cached"))

@@ -207,3 +207,8 @@ def rescore_features_job(spark: SparkSession, tables_dir: str, reviewer_configur
     decided = DC.decide_rows(spark, DC.rescore_rows(t.feature_store), valid, t.service_responses,
                              reviewer_configured)
     return DC.rescore_output(decided)
+
+
+def decision_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final decisions of all requests by source, decision and threat, with alert counts."""
+    return DC.decision_summary(decision_output_job(spark, tables_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollgate.operators import enrichment as EN
 from tollgate.operators import requests as RQ
 from tollgate.session import run_all, run_dir, use_utc, work_dir
+from tollgate.sources import cdc
 from tollgate.sources.tables import Tables
 
 
@@ -87,3 +88,10 @@ def provider_fetch_job(spark: SparkSession, tables_dir: str, sanctions_client: E
     path = f"{run_dir(spark, 'provider_fetch')}/responses"
     EN.provider_fetch(due.repartition(concurrency), sanctions_client, age_client).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def enrichment_coverage_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Per chain, the withdrawal destinations of the feed with fresh sanctions and age results."""
+    t = _tables(spark, tables_dir)
+    images = cdc.decoded_images(t.withdraw_messages)
+    return EN.enrichment_coverage(images, t.sanctions_cache, t.age_cache, as_of)
