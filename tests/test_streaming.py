@@ -59,3 +59,11 @@ def test_source_lands_each_message_once(spark, sf001, tmp_path):
     landed = S.cdc_stream_source(spark, sf001, state_dir=str(tmp_path / "c"))
     raw = spark.read.parquet(os.path.join(sf001, "withdraw_messages.parquet"))
     assert landed.count() == raw.dropDuplicates(["topic_partition", "msg_offset"]).count()
+
+
+def test_stream_features_with_published_lookups(spark, sf001, tmp_path):
+    published = str(tmp_path / "lookups")
+    tables.dimension_refresh_job(spark, sf001, publish_dir=published)
+    streamed = S.stream_features(spark, sf001, state_dir=str(tmp_path / "f"), lookups_dir=published)
+    batch = tables.feature_upsert_job(spark, sf001)
+    assert sorted_rows(streamed) == sorted_rows(batch)

@@ -46,6 +46,13 @@ class FeatureSources:
     band_high: float = STRUCTURING_BAND[1]
     new_days: int = NEW_ACCOUNT_DAYS
     normalize_chain: bool = False
+    # Published lookup tables by name (see ``plans.tables.lookup_tables``).
+    # When given, the feature job reads them instead of deriving the lookups
+    # from the activity ledger, which is what a streaming job should do.
+    lookups: dict[str, DataFrame] | None = None
+
+    def lookup(self, name: str) -> DataFrame | None:
+        return None if self.lookups is None else self.lookups.get(name)
 
 
 def _fold(frames: list[DataFrame], key: list[str]) -> DataFrame:
@@ -68,27 +75,45 @@ def user_frame(src: FeatureSources) -> DataFrame:
     device = src.device.select("user_code", "last_ip", "last_device_id", "session_risk_score",
                                "is_new_device", "is_new_ip", F.lit(True).alias("has_device"))
     travel = src.travel.select("user_code", "is_impossible_travel")
-    summary = D.user_activity_summary(src.activity, src.as_of, src.band_low, src.band_high)
     flags = lists.user_flags(src.watchlist, src.as_of)
-    return _fold([profiles, device, travel, summary, flags], ["user_code"])
+    if src.lookups is None:
+        activity = [D.user_activity_summary(src.activity, src.as_of, src.band_low, src.band_high)]
+    else:
+        activity = [src.lookup("dim_structuring_24h"), src.lookup("dim_trade_volume_24h"),
+                    src.lookup("dim_withdrawal_stats_90d"), src.lookup("dim_last_deposit"),
+                    src.lookup("dim_streaming_last_deposit")
+                    .withColumnRenamed("last_deposit_ts", "streaming_last_deposit_ts"),
+                    src.lookup("dim_last_login")]
+        activity = [a.drop("as_of") for a in activity]
+    return _fold([profiles, device, travel, *activity, flags], ["user_code"])
 
 
 def address_frame(src: FeatureSources) -> DataFrame:
     """Everything keyed by address text: fan-in, fan-out and address lists."""
-    fans = D.address_activity_summary(src.activity, src.as_of)
+    if src.lookups is None:
+        fans = [D.address_activity_summary(src.activity, src.as_of)]
+    else:
+        fans = [src.lookup("dim_fan_in_24h").select(F.col("destination_address").alias("address"), "fan_in_count"),
+                src.lookup("dim_deposit_fan_out_24h").select(F.col("source_address").alias("address"),
+                                                              "fan_out_count")]
     flags = lists.address_flags(src.watchlist, src.as_of)
-    return _fold([fans, flags], ["address"]).withColumnRenamed("address", "_addr")
+    return _fold([*fans, flags], ["address"]).withColumnRenamed("address", "_addr")
 
 
 def ip_frame(src: FeatureSources) -> DataFrame:
     """Everything keyed by IP text: user count, newness and IP lists."""
-    stats = D.ip_activity_summary(src.activity, src.profiles, src.as_of, src.new_days)
+    if src.lookups is None:
+        stats = [D.ip_activity_summary(src.activity, src.profiles, src.as_of, src.new_days)]
+    else:
+        stats = [src.lookup("dim_ip_stats_24h").drop("as_of"), src.lookup("dim_ip_newness_24h").drop("as_of")]
     flags = lists.ip_flags(src.watchlist, src.as_of)
-    return _fold([stats, flags], ["ip"]).withColumnRenamed("ip", "_ip")
+    return _fold([*stats, flags], ["ip"]).withColumnRenamed("ip", "_ip")
 
 
 def device_frame(src: FeatureSources) -> DataFrame:
-    return D.device_density_24h(src.activity, src.as_of).withColumnRenamed("device_id", "_dev")
+    table = src.lookup("dim_device_density_24h")
+    table = D.device_density_24h(src.activity, src.as_of) if table is None else table.drop("as_of")
+    return table.withColumnRenamed("device_id", "_dev")
 
 
 def cache_frame(src: FeatureSources) -> DataFrame:
@@ -100,7 +125,9 @@ def cache_frame(src: FeatureSources) -> DataFrame:
 
 
 def price_frame(src: FeatureSources) -> DataFrame:
-    return D.market_prices(src.activity, src.as_of).withColumnRenamed("symbol", "_sym")
+    table = src.lookup("dim_market_prices")
+    table = D.market_prices(src.activity, src.as_of) if table is None else table.drop("as_of")
+    return table.withColumnRenamed("symbol", "_sym")
 
 
 def lookup_profile_inner(images: DataFrame, profiles: DataFrame) -> DataFrame:

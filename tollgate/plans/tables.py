@@ -54,18 +54,19 @@ def lookup_tables(activity: DataFrame, profiles: DataFrame, as_of=None) -> dict[
     }
 
 
-def dimension_refresh_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def dimension_refresh_job(spark: SparkSession, tables_dir: str, as_of=None, publish_dir: str | None = None) -> DataFrame:
     """Rebuild every activity-derived lookup table at ``as_of`` and publish it.
 
-    Each table is written with its ``as_of`` into a folder named by that
-    time, so a reader sees a table only once its write has committed, and
-    an older snapshot stays readable until then. Returns the row count of
-    every published table.
+    Each table is written with its ``as_of`` into ``<publish_dir>/<name>/
+    as_of=<time>``, so a reader sees a table only once its write has
+    committed, and an older snapshot stays readable until then
+    (``read_lookups`` picks the latest complete one). Returns the row count
+    of every published table.
     """
     use_utc(spark)
     t = Tables(spark, tables_dir)
     stamp = as_datetime(as_of).strftime("%Y-%m-%dT%H-%M-%SZ")
-    base = run_dir(spark, "lookup_tables")
+    base = publish_dir or run_dir(spark, "lookup_tables")
     built = lookup_tables(t.account_activity, t.user_profiles, as_of)
     paths = {name: f"{base}/{name}/as_of={stamp}" for name in built}
 
@@ -94,3 +95,26 @@ def dimension_key_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     parts = [TB.duplicate_keys(getattr(t, name).select(*key), key, name) for name, key in KEYED_INPUTS.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def read_lookups(spark: SparkSession, publish_dir: str) -> dict[str, DataFrame]:
+    """The latest committed snapshot of every published lookup table."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = {}
+    for name in LOOKUP_NAMES:
+        folder = jvm.org.apache.hadoop.fs.Path(f"{publish_dir.rstrip('/')}/{name}")
+        fs = folder.getFileSystem(conf)
+        snaps = sorted(st.getPath().getName() for st in fs.listStatus(folder)
+                       if st.getPath().getName().startswith("as_of=")
+                       and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+        if not snaps:
+            raise FileNotFoundError(f"no committed snapshot of {name} in {publish_dir}")
+        out[name] = spark.read.parquet(f"{publish_dir.rstrip('/')}/{name}/{snaps[-1]}")
+    return out
+
+
+LOOKUP_NAMES = ["dim_fan_in_24h", "dim_deposit_fan_out_24h", "dim_ip_stats_24h", "dim_device_density_24h",
+                "dim_ip_newness_24h", "dim_structuring_24h", "dim_trade_volume_24h", "dim_withdrawal_stats_90d",
+                "dim_last_deposit", "dim_streaming_last_deposit", "dim_last_trade", "dim_last_login",
+                "dim_market_prices"]

@@ -12,6 +12,7 @@ from tollgate.operators import rules as RU
 from tollgate.operators import tables as TB
 from tollgate.operators import upserts as UP
 from tollgate.plans.features import feature_sources
+from tollgate.plans.tables import read_lookups
 from tollgate.session import run_all, run_dir, use_utc
 from tollgate.sources import cdc
 from tollgate.sources.tables import FEATURE_COLUMNS, SCHEMAS, Tables, read_stream
@@ -56,7 +57,7 @@ def cdc_stream_source(spark: SparkSession, tables_dir: str, state_dir: str | Non
 # Features.
 
 def stream_features(spark: SparkSession, tables_dir: str, as_of=None, apply_deletes: bool = False,
-                    state_dir: str | None = None) -> DataFrame:
+                    state_dir: str | None = None, lookups_dir: str | None = None) -> DataFrame:
     """Continuously upsert feature rows of the change feed into the feature table.
 
     Each micro-batch decodes its messages (unparsable ones yield nothing),
@@ -65,6 +66,11 @@ def stream_features(spark: SparkSession, tables_dir: str, as_of=None, apply_dele
     batch's change set. The table is the stored feature rows merged with
     all change sets, the latest message winning per key; the 10 s
     watermark is informational and drops no late row.
+
+    With ``lookups_dir`` each batch reads the latest published lookup
+    tables (see ``dimension_refresh_job``) instead of deriving them from
+    the activity ledger, so a batch costs work in proportion to its
+    messages and the keyed tables it joins, not to the ledger.
     """
     use_utc(spark)
     state = state_dir or run_dir(spark, "stream_features")
@@ -73,7 +79,10 @@ def stream_features(spark: SparkSession, tables_dir: str, as_of=None, apply_dele
     def upsert(batch: DataFrame, batch_id: int) -> None:
         t = Tables(spark, tables_dir)
         images = cdc.decoded_images(batch)
-        changes.write(batch_id, UP.feature_changes(images, feature_sources(t, as_of), apply_deletes))
+        src = feature_sources(t, as_of)
+        if lookups_dir:
+            src.lookups = read_lookups(spark, lookups_dir)
+        changes.write(batch_id, UP.feature_changes(images, src, apply_deletes))
 
     run(message_stream(spark, tables_dir), upsert, f"{state}/checkpoint")
     base = Tables(spark, tables_dir).feature_store
