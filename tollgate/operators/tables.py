@@ -93,3 +93,64 @@ def assert_unique(table: DataFrame, key: list[str], name: str) -> None:
     dup = duplicate_keys(table, key, name).limit(1).collect()
     if dup:
         raise ValueError(f"{name}: key {key} is not unique, e.g. {dup[0].key_text}")
+
+
+class KeyedTable:
+    """A keyed table kept as a base, an optional compacted snapshot, and change sets.
+
+    ``current(before)`` merges the newest snapshot taken before that batch
+    with the change sets written after it, so reading the table costs the
+    snapshot plus the changes since the last compaction, not every change
+    since the start. ``compact(batch_id)`` writes such a snapshot; the
+    snapshot folder is named by the last batch it contains, and a batch
+    replayed after a failure rewrites the same folder.
+    """
+
+    def __init__(self, spark: SparkSession, base: DataFrame, folder: str, key: list[str], order: list[str],
+                 compact_every: int = 50):
+        self.spark = spark
+        self.base = base
+        self.folder = folder.rstrip("/")
+        self.key = key
+        self.order = order
+        self.compact_every = compact_every
+        self.changes = ChangeLog(spark, f"{self.folder}/changes")
+
+    def _snapshots(self) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/snapshots")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        done = []
+        for st in fs.listStatus(path):
+            name = st.getPath().getName()
+            if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                done.append(int(name[len("upto="):]))
+        return sorted(done)
+
+    def current(self, before: int | None = None) -> DataFrame:
+        snaps = [b for b in self._snapshots() if before is None or b < before]
+        changes = self.changes.read(before)
+        if snaps:
+            upto = snaps[-1]
+            start = self.spark.read.parquet(f"{self.folder}/snapshots/upto={upto}")
+            if changes is not None:
+                changes = self.spark.read.parquet(self.changes.folder)
+                changes = changes.where(F.col("batch") > upto)
+                if before is not None:
+                    changes = changes.where(F.col("batch") < before)
+                changes = changes.drop("batch")
+        else:
+            start = self.base
+        return merge_on_read(start, changes, self.key, self.order)
+
+    def write(self, batch_id: int, changes: DataFrame) -> None:
+        self.changes.write(batch_id, changes)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def compact(self, batch_id: int) -> None:
+        """Write the table as of the end of ``batch_id`` as a snapshot."""
+        (self.current(before=batch_id + 1).write.mode("overwrite")
+         .parquet(f"{self.folder}/snapshots/upto={batch_id}"))

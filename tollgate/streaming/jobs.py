@@ -92,21 +92,18 @@ def stream_features(spark: SparkSession, tables_dir: str, as_of=None, apply_dele
 # Enrichment.
 
 class CacheTables:
-    """The two enrichment caches as base tables plus change sets."""
+    """The two enrichment caches as keyed tables: base, snapshots and change sets."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, state: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, state: str, compact_every: int = 50):
         self.spark = spark
-        self.tables_dir = tables_dir
-        self.sanctions_log = TB.ChangeLog(spark, f"{state}/sanctions_changes")
-        self.age_log = TB.ChangeLog(spark, f"{state}/age_changes")
+        t = Tables(spark, tables_dir)
+        self.sanctions = TB.KeyedTable(spark, t.sanctions_cache.select(*EN.SANCTIONS_COLUMNS),
+                                       f"{state}/sanctions_cache", CACHE_KEY, CACHE_ORDER, compact_every)
+        self.age = TB.KeyedTable(spark, t.age_cache.select(*EN.AGE_COLUMNS), f"{state}/age_cache", CACHE_KEY,
+                                 CACHE_ORDER, compact_every)
 
     def current(self, before: int | None = None) -> tuple[DataFrame, DataFrame]:
-        t = Tables(self.spark, self.tables_dir)
-        sanc = TB.merge_on_read(t.sanctions_cache.select(*EN.SANCTIONS_COLUMNS), self.sanctions_log.read(before),
-                                CACHE_KEY, CACHE_ORDER)
-        age = TB.merge_on_read(t.age_cache.select(*EN.AGE_COLUMNS), self.age_log.read(before), CACHE_KEY,
-                               CACHE_ORDER)
-        return sanc, age
+        return self.sanctions.current(before), self.age.current(before)
 
     def refresh(self, keys: DataFrame, responses: DataFrame, as_of, batch_id: int) -> None:
         """Refresh the due keys of one batch against the caches the earlier batches left."""
@@ -114,11 +111,12 @@ class CacheTables:
         s_res = EN.due_sanctions_results(keys, sanc, responses, as_of)
         a_res = EN.due_age_results(keys, age, responses, as_of)
         tag = [F.lit(batch_id).cast("bigint").alias("_batch"), F.lit(False).alias(TB.DELETED)]
-        self.sanctions_log.write(batch_id, EN.sanctions_upsert(sanc, s_res, as_of, changed_only=True).select("*", *tag))
-        self.age_log.write(batch_id, EN.address_age_upsert(age, a_res, as_of, changed_only=True).select("*", *tag))
+        self.sanctions.write(batch_id, EN.sanctions_upsert(sanc, s_res, as_of, changed_only=True).select("*", *tag))
+        self.age.write(batch_id, EN.address_age_upsert(age, a_res, as_of, changed_only=True).select("*", *tag))
 
 
-def stream_enrichment(spark: SparkSession, tables_dir: str, as_of=None, state_dir: str | None = None) -> DataFrame:
+def stream_enrichment(spark: SparkSession, tables_dir: str, as_of=None, state_dir: str | None = None,
+                      compact_every: int = 50) -> DataFrame:
     """Continuously refresh both caches for the destinations the enrichment handler receives.
 
     Per micro-batch: decode the trigger payloads, send rejects to a
@@ -128,7 +126,7 @@ def stream_enrichment(spark: SparkSession, tables_dir: str, as_of=None, state_di
     """
     use_utc(spark)
     state = state_dir or run_dir(spark, "stream_enrichment")
-    caches = CacheTables(spark, tables_dir, state)
+    caches = CacheTables(spark, tables_dir, state, compact_every)
     dead = TB.ChangeLog(spark, f"{state}/dead_letter")
     counts = TB.ChangeLog(spark, f"{state}/handled_rows")
 
@@ -207,7 +205,8 @@ def withdrawal_risk_stream(spark: SparkSession, tables_dir: str, as_of=None, rev
     use_utc(spark)
     state = state_dir or run_dir(spark, "withdrawal_risk_stream")
     caches = CacheTables(spark, tables_dir, state)
-    feature_log = TB.ChangeLog(spark, f"{state}/feature_changes")
+    feature_table = TB.KeyedTable(spark, Tables(spark, tables_dir).feature_store.select(*FEATURE_COLUMNS),
+                                  f"{state}/feature_store", UP.FEATURE_KEY, UP.ORDER)
     book = RuleBook(lambda: Tables(spark, tables_dir).risk_rules)
     out = {n: TB.ChangeLog(spark, f"{state}/{n}") for n in ("results", "decision_log", "alert_outbox")}
 
@@ -223,9 +222,8 @@ def withdrawal_risk_stream(spark: SparkSession, tables_dir: str, as_of=None, rev
         sanc, age = caches.current(before=batch_id + 1)
         src = feature_sources(t, as_of)
         src.sanctions, src.age = sanc, age
-        feature_log.write(batch_id, UP.feature_changes(images, src))
-        features = TB.merge_on_read(t.feature_store.select(*FEATURE_COLUMNS), feature_log.read(before=batch_id + 1),
-                                    UP.FEATURE_KEY, UP.ORDER)
+        feature_table.write(batch_id, UP.feature_changes(images, src))
+        features = feature_table.current(before=batch_id + 1)
         # Requests are keyed by message position: (msg_offset, topic_partition, pos)
         # stand in the request key columns and are renamed back on output.
         inserts = images.where((F.col("op") == "INSERT") & F.col("user_code").isNotNull()).select(
