@@ -67,3 +67,19 @@ def test_stream_features_with_published_lookups(spark, sf001, tmp_path):
     streamed = S.stream_features(spark, sf001, state_dir=str(tmp_path / "f"), lookups_dir=published)
     batch = tables.feature_upsert_job(spark, sf001)
     assert sorted_rows(streamed) == sorted_rows(batch)
+
+
+def test_one_stream_pipeline_decides_every_insert(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tollgate.sources import cdc
+    from tollgate.sources.tables import read_table
+    results = S.withdrawal_risk_stream(spark, sf001, state_dir=str(tmp_path / "w"))
+    images = cdc.decoded_images(read_table(spark, sf001, "withdraw_messages"))
+    inserts = images.where((F.col("op") == "INSERT") & F.col("user_code").isNotNull())
+    assert results.count() == inserts.count()
+    assert results.select("topic_partition", "msg_offset", "pos").distinct().count() == results.count()
+    decided = {r.decision for r in results.select("decision").distinct().collect()}
+    assert decided <= {"PASS", "HOLD", "REJECT"}
+    exact = results.where(F.col("match_kind") == "EXACT").count()
+    assert exact > 0
