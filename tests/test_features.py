@@ -187,3 +187,11 @@ def test_account_maturity_bounds(spark, gap, days):
                                "create_at bigint, profile_create_at bigint, last_deposit_ts bigint, "
                                "streaming_last_deposit_ts bigint, last_login_ts bigint")
     assert df.select(*FT.named(FT.time_features())).first().account_maturity == days
+
+
+@pytest.mark.parametrize("text, value", [("1000", 1000.0), ("0.5", 0.5), (" 7 ", 7.0), ("1e3", 1000.0),
+                                         ("", None), ("N/A", None), ("1,200.00", None), ("-", None),
+                                         ("12d", None), ("0x10", None), ("NaN", None)])
+def test_amount_text(spark, text, value):
+    df = spark.createDataFrame([(text,)], "withdraw_amount string")
+    assert df.select(FT.amount().alias("a")).first().a == value

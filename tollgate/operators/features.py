@@ -170,9 +170,19 @@ def named(cols: dict[str, Column]) -> list[Column]:
     return [c.alias(n) for n, c in cols.items()]
 
 
+# Decimal number text: optional sign, digits with an optional fraction, optional exponent;
+# surrounding spaces allowed. Forms a Java parser would also accept (12d, hex, NaN) are not numbers here.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def decimal_number(text: Column) -> Column:
+    """A decimal number read from text as DOUBLE; null when the text is not one."""
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+
+
 def amount() -> Column:
     """The withdrawal amount as a number; null when the text is not numeric."""
-    return F.col("withdraw_amount").try_cast("double")
+    return decimal_number(F.col("withdraw_amount"))
 
 
 def feature_keys() -> dict[str, Column]:
@@ -200,7 +210,7 @@ def amount_features() -> dict[str, Column]:
     bal = F.col("total_balance_sum")
     sd = F.col("stddev_amount")
     price = F.col("avg_price")
-    rate = F.col("exchange_rate").try_cast("double")
+    rate = decimal_number(F.col("exchange_rate"))
     return {
         "withdrawal_amount": amt,
         "withdrawal_ratio": F.when(bal.isNull() | (bal <= 0), F.lit(1.0)).otherwise(F.try_divide(amt, bal)),
