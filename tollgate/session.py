@@ -15,6 +15,9 @@ def build_session(master: str | None = None, app_name: str = "tollgate",
     AQE coalesces small shuffle partitions, splits skewed join partitions
     (one account can own a large share of all rows) and turns joins into
     broadcasts only when the measured size of a side is below the threshold.
+    The planning-time broadcast threshold is off: it relies on estimated
+    sizes (compressed file sizes), which can understate a side, while AQE
+    decides on the bytes a finished shuffle stage actually produced.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,7 +29,9 @@ def build_session(master: str | None = None, app_name: str = "tollgate",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.autoBroadcastJoinThreshold", "-1")
                .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "32m")
+               .config("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "4")
                .config("spark.sql.parquet.filterPushdown", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
