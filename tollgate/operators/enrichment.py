@@ -287,7 +287,8 @@ def provider_fetch(keys: DataFrame, sanctions_client: Client | None, age_client:
     ``API_KEY_MISSING`` without a client, ``NO_ADDRESS``,
     ``UNMAPPED_CHAIN_<chain>`` (wallet age, before any call), ``HTTP_<n>``
     for another status, ``EXC_<type>`` for an exception or a call slower
-    than the timeout. Rows have the shape of recorded responses.
+    than the timeout. Rows have the columns of the recorded service
+    responses, so the readers above take them as they are once stored.
     """
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -318,7 +319,10 @@ def provider_fetch(keys: DataFrame, sanctions_client: Client | None, age_client:
                                              "http_status", "body", "error"])
     schema = ("service string, chain string, address string, attempt int, requested_at timestamp, "
               "http_status int, body string, error string")
-    return keys.select("chain", "address", chain_name(F.col("chain")).alias("chain_name")).mapInPandas(fetch, schema)
+    rows = keys.select("chain", "address", chain_name(F.col("chain")).alias("chain_name")).mapInPandas(fetch, schema)
+    return rows.select(F.xxhash64("service", "chain", "address", "requested_at").alias("response_id"), "service",
+                       "chain", "address", F.lit(None).cast("string").alias("txn_id"), "attempt", "requested_at",
+                       "http_status", "body", "error")
 
 
 def enrichment_coverage(images: DataFrame, sanctions_cache: DataFrame, age_cache: DataFrame, as_of=None) -> DataFrame:

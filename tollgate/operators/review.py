@@ -210,9 +210,11 @@ def ai_review_live(cases: DataFrame, reviewer: Reviewer | None, max_attempts: in
 
     Runs in ``mapInPandas`` on the executors; bound the number of concurrent
     calls by repartitioning ``cases`` before calling. The rows have the
-    shape of recorded REVIEW responses, so ``review_call`` reads them the
-    same way once they are stored. Without a reviewer nothing is called and
-    each case gets one attempt with the error ``API_KEY_MISSING``.
+    columns of the recorded service responses (plus ``user_code``), so
+    ``review_call`` reads them the same way once they are stored. A
+    reviewer raises on failure; a body that is not JSON is tried again.
+    Without a reviewer nothing is called and each case gets one attempt
+    with the error ``API_KEY_MISSING``.
     """
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -237,7 +239,11 @@ def ai_review_live(cases: DataFrame, reviewer: Reviewer | None, max_attempts: in
                                              "body", "error"])
     schema = ("user_code string, txn_id string, attempt int, requested_at timestamp, http_status int, "
               "body string, error string")
-    return cases.select("user_code", "txn_id", "prompt").mapInPandas(call, schema)
+    rows = cases.select("user_code", "txn_id", "prompt").mapInPandas(call, schema)
+    return rows.select(F.xxhash64("txn_id", "attempt", "requested_at").alias("response_id"),
+                       F.lit("REVIEW").alias("service"), F.lit(None).cast("string").alias("chain"),
+                       F.lit(None).cast("string").alias("address"), "txn_id", "attempt", "requested_at",
+                       "http_status", "body", "error", "user_code")
 
 
 def _usable_body(body: str | None) -> bool:
