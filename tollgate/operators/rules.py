@@ -15,6 +15,7 @@ off, so such a predicate yields null for that row, which counts as no hit.
 
 from __future__ import annotations
 
+import logging
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -54,6 +55,24 @@ def lenient_arithmetic(spark: SparkSession):
             spark.conf.set(key, old)
 
 
+@contextmanager
+def quiet_analysis_errors():
+    """Silence PySpark's query-context loggers while a predicate is probed.
+
+    A rule that fails analysis is an expected, reported outcome; without
+    this every such rule would print a full JVM stack trace at ERROR level.
+    """
+    loggers = [logging.getLogger(n) for n in ("SQLQueryContextLogger", "DataFrameQueryContextLogger")]
+    before = [lg.disabled for lg in loggers]
+    for lg in loggers:
+        lg.disabled = True
+    try:
+        yield
+    finally:
+        for lg, was in zip(loggers, before):
+            lg.disabled = was
+
+
 def active_rules_scan(rules: DataFrame) -> DataFrame:
     """Rules in force (status exactly ACTIVE) with their 1-based evaluation order.
 
@@ -85,7 +104,7 @@ def is_valid(spark: SparkSession, rule: Rule, probe: DataFrame) -> bool:
     if not rule.logic_expression or not rule.logic_expression.strip():
         return False
     try:
-        with lenient_arithmetic(spark):
+        with lenient_arithmetic(spark), quiet_analysis_errors():
             field = probe.select(F.expr(rule.logic_expression).alias("p")).schema["p"]
     except Exception:
         return False
