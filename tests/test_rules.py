@@ -45,6 +45,34 @@ def test_invalid_rules(spark):
     assert sorted(r.rule_id for r in bad) == [2, 3, 8]
 
 
+def test_probing_invalid_rules_logs_nothing_and_restores_loggers(spark):
+    import logging
+
+    import pytest
+    from pyspark.errors import AnalysisException
+    from pyspark.logger import PySparkLogger
+    from pyspark.sql import functions as F
+
+    seen = []
+
+    class Catch(logging.Handler):
+        def emit(self, record):
+            seen.append(record)
+
+    logger = PySparkLogger.getLogger("SQLQueryContextLogger")
+    handler = Catch()
+    logger.addHandler(handler)
+    try:
+        _, bad = RU.split_rules(spark, RU.load_active_rules(frame(spark, "risk_rules", RULES)))
+        assert sorted(r.rule_id for r in bad) == [2, 3, 8]
+        assert seen == [] and not logger.disabled
+        with pytest.raises(AnalysisException):
+            RU.zero_frame(spark).select(F.expr("no_such_column > 1")).schema
+        assert seen
+    finally:
+        logger.removeHandler(handler)
+
+
 def test_first_match_with_zero_fill_and_row_errors(spark):
     rules = frame(spark, "risk_rules", RULES)
     f = features(spark, [

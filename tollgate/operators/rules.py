@@ -15,10 +15,10 @@ off, so such a predicate yields null for that row, which counts as no hit.
 
 from __future__ import annotations
 
-import logging
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.logger import PySparkLogger
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -62,7 +62,7 @@ def quiet_analysis_errors():
     A rule that fails analysis is an expected, reported outcome; without
     this every such rule would print a full JVM stack trace at ERROR level.
     """
-    loggers = [logging.getLogger(n) for n in ("SQLQueryContextLogger", "DataFrameQueryContextLogger")]
+    loggers = [PySparkLogger.getLogger(n) for n in ("SQLQueryContextLogger", "DataFrameQueryContextLogger")]
     before = [lg.disabled for lg in loggers]
     for lg in loggers:
         lg.disabled = True
