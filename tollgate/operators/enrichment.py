@@ -66,20 +66,26 @@ def stale_age_keys(keys: DataFrame, age_cache: DataFrame, as_of=None) -> DataFra
     return _stale(usable_keys(keys), age_cache, "age_status", as_of)
 
 
-def error_code() -> Column:
-    """Error code of a recorded provider response; null when usable."""
-    body = J.parse("body")
+def error_code(body: Column) -> Column:
+    """Error code of a recorded provider response (``body`` parsed); null when usable."""
     return (F.when(F.col("error").isNotNull(), F.col("error"))
             .when(~F.coalesce(F.col("http_status") == 200, F.lit(False)),
                   F.concat(F.lit("HTTP_"), F.coalesce(F.col("http_status").cast("string"), F.lit("None"))))
             .when(~J.is_object(body), F.lit("EXC_JSONDecodeError")))
 
 
+def _parsed(responses: DataFrame, service: str) -> DataFrame:
+    """Responses of one service with the body parsed once, in its own projection."""
+    return responses.where(F.col("service") == service).select(
+        "response_id", "chain", "address", "error", "http_status", J.parse("body").alias("_b"))
+
+
 def sanctions_screen(responses: DataFrame) -> DataFrame:
     """Sanctioned when ``identifications`` is a non-empty list; any error gives false and ERROR."""
-    ids = J.as_array(J.member(J.parse("body"), "identifications"))
-    staged = responses.where(F.col("service") == SANCTIONS).select(
-        "response_id", "chain", "address", error_code().alias("error_code"),
+    body = F.col("_b")
+    ids = J.as_array(J.member(body, "identifications"))
+    staged = _parsed(responses, SANCTIONS).select(
+        "response_id", "chain", "address", error_code(body).alias("error_code"),
         F.coalesce(F.size(ids) > 0, F.lit(False)).alias("_hit"))
     failed = F.col("error_code").isNotNull()
     return staged.select("response_id", "chain", "address",
@@ -88,12 +94,23 @@ def sanctions_screen(responses: DataFrame) -> DataFrame:
                          "error_code")
 
 
-def first_seen_time(body: Column, address: Column) -> Column:
-    """The first-seen time text of ``data[address]`` in a wallet-age response."""
-    entry = F.try_element_at(J.as_object_map(J.member(body, "data")), address)
-    meta = F.coalesce(F.when(J.truthy(J.member(entry, "address")), J.member(entry, "address")),
-                      F.when(J.truthy(J.member(entry, "address_data")), J.member(entry, "address_data")))
-    return J.first_truthy_text(meta, ["first_seen_receiving", "first_seen"])
+def first_seen_text(parsed: DataFrame) -> DataFrame:
+    """Adds ``_seen_text``: the first-seen time text of ``data[address]`` in each parsed body.
+
+    Each level (the address's entry, its metadata object, the time members)
+    is extracted once in its own projection, so the map lookup and the
+    member reads are not repeated inside every branch of the truthiness
+    tests that pick among them.
+    """
+    keep = [c for c in parsed.columns if c != "_b"]
+    entry = F.try_element_at(J.as_object_map(J.member(F.col("_b"), "data")), F.col("address"))
+    staged = parsed.select(*keep, entry.alias("_entry"))
+    staged, e = J.Fields.add(staged, F.col("_entry"), ["address", "address_data"], "_e_")
+    meta = F.coalesce(F.when(e.truthy("address"), e.v("address")),
+                      F.when(e.truthy("address_data"), e.v("address_data")))
+    staged = staged.select(*keep, meta.alias("_meta"))
+    staged, m = J.Fields.add(staged, F.col("_meta"), ["first_seen_receiving", "first_seen"], "_m_")
+    return staged.select(*keep, m.first_truthy_text(["first_seen_receiving", "first_seen"]).alias("_seen_text"))
 
 
 def address_age(responses: DataFrame, as_of=None) -> DataFrame:
@@ -103,9 +120,10 @@ def address_age(responses: DataFrame, as_of=None) -> DataFrame:
     unparsable time, gives 0.0 and CHECKED. Times are read with their zone
     or offset, and as UTC without one (the session runs in UTC).
     """
-    staged = responses.where(F.col("service") == ADDRESS_AGE).select(
-        "response_id", "chain", "address", error_code().alias("error_code"),
-        F.try_to_timestamp(first_seen_time(J.parse("body"), F.col("address"))).alias("_seen"))
+    parsed = _parsed(responses, ADDRESS_AGE)
+    parsed = parsed.select("response_id", "chain", "address", error_code(F.col("_b")).alias("error_code"), "_b")
+    staged = first_seen_text(parsed).select("response_id", "chain", "address", "error_code",
+                                            F.try_to_timestamp(F.col("_seen_text")).alias("_seen"))
     failed = F.col("error_code").isNotNull()
     hours = (F.unix_micros(ts(as_of)) - F.unix_micros(F.col("_seen"))).cast("double") / 3.6e9
     return staged.select("response_id", "chain", "address",
