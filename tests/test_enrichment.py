@@ -63,6 +63,23 @@ def test_address_age_reading(spark):
     assert got[4] == (0.0, "CHECKED") and got[5] == (0.0, "CHECKED") and got[6] == (None, "ERROR")
 
 
+def test_address_age_falls_back_on_falsy_members(spark):
+    def body(entry):
+        return json.dumps({"data": entry})
+    rows = frame(spark, "service_responses", [
+        {"response_id": 1, "service": "ADDRESS_AGE", "address": "a", "http_status": 200,
+         "body": body({"a": {"address": {}, "address_data": {"first_seen": "2026-02-28T00:00:00Z"}}})},
+        {"response_id": 2, "service": "ADDRESS_AGE", "address": "a", "http_status": 200,
+         "body": body({"a": {"address": {"first_seen_receiving": "", "first_seen": "2026-02-28T12:00:00Z"}}})},
+        {"response_id": 3, "service": "ADDRESS_AGE", "address": "a", "http_status": 200,
+         "body": body({"b": {"address": {"first_seen": "2026-02-28T00:00:00Z"}}})},
+        {"response_id": 4, "service": "ADDRESS_AGE", "address": "a", "http_status": 200,
+         "body": body({"a": {"address": None, "address_data": None}})},
+    ])
+    got = {r.response_id: (r.age_hours, r.status) for r in EN.address_age(rows, AS_OF).collect()}
+    assert got == {1: (24.0, "CHECKED"), 2: (12.0, "CHECKED"), 3: (0.0, "CHECKED"), 4: (0.0, "CHECKED")}
+
+
 @pytest.mark.parametrize("keep", [False, True])
 def test_sanctions_merge_idempotent(spark, keep):
     cache = frame(spark, "sanctions_cache", [

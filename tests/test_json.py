@@ -17,6 +17,11 @@ def test_truthy_follows_python(spark):
     assert evaluate(spark, texts, J.truthy) == [False, True, False, False, False, False, False, True, True, True]
 
 
+def test_truthy_treats_empty_objects_and_lists_as_false(spark):
+    texts = ['{"a": {}}', '{"a": []}', '{"a": {"b": null}}', '{"a": [null]}', '{"a": [0]}', '{"a": {"b": 1}}']
+    assert evaluate(spark, texts, J.truthy) == [False, False, True, True, True, True]
+
+
 def test_integer_accepts_numbers_and_digit_strings(spark):
     texts = ['{"a": 12}', '{"a": "-12"}', '{"a": "+3"}', '{"a": "1.5"}', '{"a": 1.5}', '{"a": true}',
              '{"a": " 7"}', '{"a": null}', '{"a": "12345678901234567890"}']

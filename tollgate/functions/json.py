@@ -86,13 +86,15 @@ def _numeric_type(t: Column) -> Column:
 
 
 def truthy(v: Column, t: Column | None = None) -> Column:
-    """Python truthiness of a scalar: not null, not '', not numeric 0, not false."""
+    """Python truthiness: not null, not '', not numeric 0, not false, not {} and not []."""
     t = vtype(v) if t is None else t
+    empty_array = t.startswith("ARRAY") & (F.size(F.try_variant_get(v, "$", "array<variant>")) == 0)
     return F.coalesce(
         v.isNotNull() & (t != "VOID")
         & ~((t == "STRING") & (as_string(v) == F.lit("")))
         & ~(_numeric_type(t) & (as_double(v) == F.lit(0.0)))
-        & ~((t == "BOOLEAN") & ~F.try_variant_get(v, "$", "boolean")),
+        & ~((t == "BOOLEAN") & ~F.try_variant_get(v, "$", "boolean"))
+        & (t != "OBJECT<>") & ~empty_array,
         F.lit(False))
 
 
