@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import host_rules, line_dedup, packing, sharding, simhash, token_files
+from tollgate.llm import host_rules, line_dedup, mixing, packing, quality_model, repeats, sharding, simhash, token_files, vectors
 from tollgate.llm.pieces import read_definition
 from tollgate.llm.shared import read_documents
 from tollgate.session import run_dir
@@ -32,6 +32,12 @@ def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("row.doc_id", "n_lines", "n_dropped", text_sha256(F.col("kept_text")).alias("kept_sha256"))
 
 
+def mixing_job(spark: SparkSession, tables_dir: str, max_repeats: float = 2.0) -> DataFrame:
+    """The order and repeats in which all documents are read so that small sources gain weight."""
+    mixed = mixing.mix_sources(read_documents(spark, tables_dir), max_repeats=max_repeats, carry=["doc_id"])
+    return mixed.select("row.doc_id", "source", "weight", "tokens", "pass", "position")
+
+
 def sharding_job(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
     """Each document's shard and place in it, and its shard after one more is added."""
     tree = sharding.balanced_tree(shards)
@@ -44,12 +50,25 @@ def host_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_rules.judge_documents(read_documents(spark, tables_dir))
 
 
+def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document; a fifth of all ids is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out)
+    scores = quality_model.score_quality(read_documents(spark, tables_dir), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint and near-duplicate group."""
     groups = simhash.near_duplicates(read_documents(spark, tables_dir), shingle_words=3, distance=3)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def near_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of each embedding vector at a cosine of 0.95."""
+    return vectors.near_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), cosine=0.95)
+
+
 def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     pieces = packing.pack_documents(
@@ -57,6 +76,14 @@ def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a checksum of what stays."""
+    found = repeats.remove_repeats(read_documents(spark, tables_dir), window=100)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return found.select("doc_id", (F.octet_length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the corpus as compressed token files, read them back and report each document's tokens."""
     path = f"{run_dir(spark, 'corpus')}/tokens"
