@@ -345,8 +345,8 @@ def remove_repeats(docs: DataFrame, window: int = 100, id_col: str = "doc_id", t
 
     places = texts.select("text").mapInArrow(_find_anchors(window), "anchor long")
     again = saved(places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
-    wanted = (runs.join(again, "anchor").groupBy(*document)
-              .agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("runs")))
+    wanted = saved(runs.join(again, "anchor").groupBy(*document)
+                   .agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("runs")), "repeated-runs")
     segments = saved(texts.join(wanted, document).select(*document, "text", "runs").mapInArrow(
         _cut_segments(window), "id long, version long, start long, anchor long, h1 long, h2 long, segment binary"), "segments")
 
@@ -358,6 +358,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, id_col: str = "doc_id", t
     different = segments.join(firsts.select(F.col("first.*")), [*document, "start"], "left_semi")
     sorted_ = (different.select(*document, "start", "anchor", "segment").repartition("anchor").sortWithinPartitions("anchor")
                .mapInArrow(_sorted_spans(window), "id long, version long, start long, stop long"))
-    spans = copies.union(sorted_).groupBy(*document).agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
+    spans = saved(copies.union(sorted_).groupBy(*document)
+                  .agg(F.collect_list(F.struct("start", "stop")).alias("runs")), "repeated-spans")
     return texts.join(spans, document, "left").select("doc_id", "text", "runs").mapInArrow(
         _remove, "doc_id long, kept binary, removed array<struct<start: long, stop: long>>")

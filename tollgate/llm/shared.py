@@ -12,6 +12,8 @@ from tollgate.session import run_dir
 #: ASCII white space, the only kind that separates words or pads lines here.
 WHITE_SPACE = "\t\n\x0b\x0c\r "
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
@@ -22,11 +24,17 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
 
     Later steps start from the written files: nothing is computed twice, a lost
     executor costs only its running tasks, and joins see plain scans, which
-    adaptive execution can split when a key is hot.
+    adaptive execution can split when a key is hot. Shuffle files of the write are
+    deleted when it ends, as nothing reads them again.
     """
     spark = frame.sparkSession
     path = f"{run_dir(spark, 'corpus')}/{name}-{uuid.uuid4().hex[:8]}"
-    frame.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
