@@ -17,7 +17,7 @@ from tollgate.llm.shared import saved
 GRAM = 24
 
 #: Bytes of text that are hashed, and bytes of segments that are sorted, in one step.
-HASH_STEP, SORT_STEP = 1 << 18, 2 << 20
+HASH_STEP, SORT_STEP = 1 << 18, 1 << 18
 
 #: Longer segments are cut, so that a text of one repeated word does not make one huge row.
 LONGEST_RUN = 1 << 16
@@ -281,7 +281,7 @@ def _sorted_spans(window: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for batch in batches:
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, len(b), 1000)):
             held = pa.concat_tables([*([held] if held is not None else []), pa.Table.from_batches([batch])])
             if held.nbytes < SORT_STEP:
                 continue
@@ -335,7 +335,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, id_col: str = "doc_id", t
     Windows with the same anchor form short segments, and equal windows always
     meet under one anchor. Anchors seen once are dropped before any text moves. Equal
     segments are reduced to the earliest before the shuffle, so copies are settled by
-    their hash; only different segments are sorted as suffixes, a few megabytes at a time.
+    their hash; only different segments are sorted as suffixes, a few at a time.
     """
     document = ["id", "version"]
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
@@ -350,13 +350,14 @@ def remove_repeats(docs: DataFrame, window: int = 100, id_col: str = "doc_id", t
     segments = saved(texts.join(wanted, document).select(*document, "text", "runs").mapInArrow(
         _cut_segments(window), "id long, version long, start long, anchor long, h1 long, h2 long, segment binary"), "segments")
 
-    place = F.struct(*document, "start")
-    firsts = saved(segments.groupBy("h1", "h2").agg(F.min(place).alias("first")), "first-segments")
+    place = F.struct(*[F.col("first")[c].alias(c) for c in (*document, "start")])
+    # The earliest of equal segments, with its text; copies meet in the map-side part of the aggregate.
+    firsts = saved(segments.groupBy("h1", "h2").agg(F.min(F.struct(*document, "start", "anchor", "segment")).alias("first"))
+                   .select("h1", "h2", place.alias("place"), F.col("first.anchor"), F.col("first.segment")), "first-segments")
     copies = (segments.select(*document, "start", F.octet_length("segment").alias("size"), "h1", "h2")
-              .join(firsts, ["h1", "h2"]).where(place != F.col("first"))
+              .join(firsts.select("h1", "h2", "place"), ["h1", "h2"]).where(F.struct(*document, "start") != F.col("place"))
               .select(*document, "start", (F.col("start") + F.col("size")).alias("stop")))
-    different = segments.join(firsts.select(F.col("first.*")), [*document, "start"], "left_semi")
-    sorted_ = (different.select(*document, "start", "anchor", "segment").repartition("anchor").sortWithinPartitions("anchor")
+    sorted_ = (firsts.select("place.*", "anchor", "segment").repartition("anchor").sortWithinPartitions("anchor")
                .mapInArrow(_sorted_spans(window), "id long, version long, start long, stop long"))
     spans = saved(copies.union(sorted_).groupBy(*document)
                   .agg(F.collect_list(F.struct("start", "stop")).alias("runs")), "repeated-spans")
