@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tollgate.llm.pieces import encoder
+from tollgate.llm.pieces import encoder, smaller_batches
 
 #: A piece stays whole if a bin filled with pieces of its length wastes at most one part in so many.
 WASTE_PARTS = 32
@@ -87,7 +87,7 @@ def _pack(definition: str, capacity: int, end_id: int):
         bins = _Bins(capacity, TaskContext.get().partitionId() << 40)
         end = end_id.to_bytes(4, "little")
         rows, held = [], 0
-        for batch in batches:
+        for batch in smaller_batches(batches):
             ids, counts = encoder(definition).encode(batch["text"])
             at = 0
             for doc, count in zip(batch["id"].to_pylist(), counts.tolist()):

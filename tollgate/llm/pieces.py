@@ -10,16 +10,17 @@ encoding the whole text.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Pieces whose ids a worker process keeps between batches.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 600_000
 
 #: Bytes of text that are cut and encoded in one step.
-STEP_BYTES = 16 << 20
+STEP_BYTES = 12 << 20
 
 _LETTER, _SPACE, _OTHER = 1, 2, 3
 
@@ -185,6 +186,13 @@ class PieceEncoder:
         return at
 
 
+def smaller_batches(batches: Iterator[pa.RecordBatch], rows: int = 4000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ids fit a worker's memory beside its pieces."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 _ENCODERS: dict[int, PieceEncoder] = {}
 
 

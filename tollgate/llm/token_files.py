@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tollgate.llm.pieces import encoder
+from tollgate.llm.pieces import encoder, smaller_batches
 
 #: Tokens after which a shard is closed; a longer document has a shard of its own.
 SHARD_TOKENS = 1 << 20
@@ -133,7 +133,7 @@ def _write_shards(definition: str, end_id: int):
         docs, counts, held = [], [], []
         tokens = 0
         codec = encoder(definition)
-        for batch in batches:
+        for batch in smaller_batches(batches):
             ids, lengths = codec.encode(batch["text"])
             # Each document's end id goes in after its last id.
             ids = np.insert(ids, np.cumsum(lengths), np.uint32(end_id))
