@@ -92,7 +92,8 @@ def linked_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     left = variants.select("variant", F.col("print").alias("a"))
     right = variants.select("variant", F.col("print").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    return left.join(right, "variant").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    # Spark takes exploded rows to be as few as their source and might broadcast them.
+    return left.join(right.hint("merge"), "variant").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3,
