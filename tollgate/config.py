@@ -11,10 +11,6 @@ DEFAULT_AS_OF = datetime(2026, 3, 1, 0, 0, 0, tzinfo=timezone.utc)
 # Enrichment results older than this are checked again.
 RECHECK_INTERVAL_HOURS = 24
 
-# Rule tables are small configuration tables; refuse to compile more rules
-# than this into one expression tree.
-MAX_RULES = 2000
-
 # Rule table re-read interval for streaming jobs.
 RULE_REFRESH_SECONDS = 300
 

@@ -12,12 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+END_MARKER = "end of the parsed text"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def parse(text: Column | str) -> Column:
-    """Parse JSON text to a VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """Parse JSON text to a VARIANT; null when the text is not one valid JSON value.
+
+    Spark's parser stops after the first value. Here the text is followed by a
+    marker in a list, so that anything between the value and its end is an error.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
+    ends = F.try_variant_get(listed, "$[1]", "string") == END_MARKER
+    return F.when(ends, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def member(v: Column, name: str) -> Column:

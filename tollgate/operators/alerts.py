@@ -40,7 +40,7 @@ def alert_delivery(outbox: DataFrame, sender: Sender) -> DataFrame:
                     errors.append(None)
                 except Exception as exc:
                     delivered.append(False)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             out = pdf[REQUEST_KEY].copy()
             out["delivered"] = delivered
             out["error"] = errors

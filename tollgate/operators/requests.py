@@ -49,8 +49,9 @@ class TriggerInput:
 
     def __init__(self, invocations: DataFrame):
         work_dir(invocations.sparkSession)
-        self.invocations = invocations
-        self.records = T.trigger_batch_unnest(invocations)
+        # A delivery that is repeated has the same id and counts once.
+        self.invocations = invocations.dropDuplicates(["invocation_id"])
+        self.records = T.trigger_batch_unnest(self.invocations)
         self.decoded = T.cdc_payload_decode(self.records).checkpoint()
         self.rows = T.cdc_rows_explode(self.decoded)
         self._http: DataFrame | None = None

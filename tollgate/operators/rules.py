@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tollgate.config import MAX_RULES
 from tollgate.sources.tables import FEATURE_SCHEMA
 
 RULE_HIT = "RULE_HIT"
@@ -87,9 +86,7 @@ def active_rules_scan(rules: DataFrame) -> DataFrame:
 
 def load_active_rules(rules: DataFrame) -> list[Rule]:
     """Collect the active rules in evaluation order; the table must stay small."""
-    rows = active_rules_scan(rules).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} active rules")
+    rows = active_rules_scan(rules).collect()
     return [Rule(r.eval_order, r.rule_id, r.rule_name, r.logic_expression, r.action, r.narrative)
             for r in sorted(rows, key=lambda r: r.eval_order)]
 
@@ -168,8 +165,12 @@ def hit_struct(rules: list[Rule]) -> Column:
 
 
 def with_first_hit(spark: SparkSession, inputs: DataFrame, rules: list[Rule], name: str = "hit") -> DataFrame:
-    """Add the first-matching rule of each row as struct column ``name``."""
-    with lenient_arithmetic(spark):
+    """Add the first-matching rule of each row as struct column ``name``.
+
+    A micro-batch belongs to a session of its own, so the arithmetic mode is set
+    on the session of the rows.
+    """
+    with lenient_arithmetic(inputs.sparkSession):
         return inputs.withColumn(name, hit_struct(rules))
 
 

@@ -70,9 +70,10 @@ def event_time_watermark(images: DataFrame, delay: str = "10 seconds") -> DataFr
     """Attach ``event_time`` (create_at as epoch ms, UTC) and a watermark.
 
     No stateful operator reads the watermark, so late rows pass through; it
-    only bounds the state of a downstream operator that might.
+    only bounds the state of a downstream operator that might. A time outside
+    the years 1 to 9999 gives a null ``event_time``.
     """
-    out = images.withColumn("event_time", F.timestamp_millis("create_at"))
+    out = images.withColumn("event_time", F.when(F.col("create_at").between(-62135596800000, 253402300799999), F.timestamp_millis("create_at")))
     if images.isStreaming:
         out = out.withWatermark("event_time", delay)
     return out

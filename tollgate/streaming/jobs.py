@@ -155,7 +155,7 @@ def stream_decisions(spark: SparkSession, tables_dir: str, reviewer_configured:
     """
     use_utc(spark)
     state = state_dir or run_dir(spark, "stream_decisions")
-    book = rulebook or RuleBook(lambda: Tables(spark, tables_dir).risk_rules)
+    book = rulebook or RuleBook(lambda: Tables(spark, tables_dir).risk_rules, ttl_seconds=0)
     out = {n: TB.ChangeLog(spark, f"{state}/{n}") for n in ("results", "decision_log", "alert_outbox", "dead_letter")}
 
     def decide(batch: DataFrame, batch_id: int) -> None:
