@@ -22,6 +22,7 @@ from tollgate.config import RECHECK_INTERVAL_HOURS
 from tollgate.functions import json as J
 from tollgate.functions.time import ts
 from tollgate.operators.requests import chain_name
+from tollgate.session import written
 
 SANCTIONS = "SANCTIONS"
 ADDRESS_AGE = "ADDRESS_AGE"
@@ -197,7 +198,7 @@ def sanctions_upsert(cache: DataFrame, results: DataFrame, as_of=None, keep_on_e
     merging the same results again gives the same table. ``changed_only``
     returns just the rows of the result keys, as a change set.
     """
-    new = results.select(F.col("chain").alias("_nc"), F.col("address").alias("_na"),
+    new = written(results, "results").select(F.col("chain").alias("_nc"), F.col("address").alias("_na"),
                          F.col("is_sanctioned").alias("_ns"), F.col("status").alias("_nst"),
                          F.col("error_code").alias("_ne"))
 
@@ -225,7 +226,7 @@ def address_age_upsert(cache: DataFrame, results: DataFrame, as_of=None, keep_on
     value when there is one. ``changed_only`` returns just the rows of the
     result keys, as a change set.
     """
-    new = results.select(F.col("chain").alias("_nc"), F.col("address").alias("_na"),
+    new = written(results, "results").select(F.col("chain").alias("_nc"), F.col("address").alias("_na"),
                          F.col("age_hours").alias("_nh"), F.col("status").alias("_nst"),
                          F.col("first_seen_at").alias("_nf"), F.col("error_code").alias("_ne"))
 

@@ -5,8 +5,8 @@ one frame with a union and a single ``groupBy("user_code")`` (profile,
 device, travel, activity summary, user lists), so the withdrawals are
 shuffled once for all of them; the same is done for addresses and IPs.
 Every lookup table is unique on its key, so left joins keep one row per
-image, and a hot account or address only skews the withdrawal side, which
-AQE's skew-join handling splits. No side is forced into a broadcast: AQE
+image. The tables are written before they are joined: AQE splits the
+partitions of a hot key only if both sides of a join come straight from a shuffle. No side is forced into a broadcast: AQE
 broadcasts a side only when its measured size is below the threshold.
 """
 
@@ -22,6 +22,7 @@ from tollgate.config import NEW_ACCOUNT_DAYS, STRUCTURING_BAND
 from tollgate.functions import lists
 from tollgate.functions.time import MS_PER_DAY, MS_PER_HOUR, ts
 from tollgate.operators import dimensions as D
+from tollgate.session import run_all, run_dir, written
 from tollgate.sources.cdc import IMAGE_KEY
 from tollgate.sources.tables import FEATURE_COLUMNS
 
@@ -29,6 +30,10 @@ NO_DEPOSIT_HOURS = 99999.0
 NO_LOGIN_MINUTES = 999999
 RAPID_CYCLING_MS = 300_000
 
+# What a feature row can be joined to, see ``attach_all``.
+ALL_PARTS = {"device_row", "travel", "user_activity", "user_lists", "address_activity", "address_lists", "cache",
+             "ip_activity", "ip_lists", "device_activity", "price"}
+
 
 @dataclass
 class FeatureSources:
@@ -50,6 +55,9 @@ class FeatureSources:
     # When given, the feature job reads them instead of deriving the lookups
     # from the activity ledger, which is what a streaming job should do.
     lookups: dict[str, DataFrame] | None = None
+    # Where the wide lookup tables are written; a new run folder by default. A
+    # stream names one folder, which each micro-batch writes anew.
+    lookup_folder: str | None = None
 
     def lookup(self, name: str) -> DataFrame | None:
         return None if self.lookups is None else self.lookups.get(name)
@@ -68,46 +76,53 @@ def _fold(frames: list[DataFrame], key: list[str]) -> DataFrame:
     return merged.groupBy(*key).agg(*[F.max(c).alias(c) for c in values])
 
 
-def user_frame(src: FeatureSources) -> DataFrame:
-    """Everything keyed by account: profile, device, travel, activity and user lists."""
-    profiles = src.profiles.select("user_code", F.col("create_at").alias("profile_create_at"),
-                                   "total_balance_sum", F.lit(True).alias("has_profile"))
-    device = src.device.select("user_code", "last_ip", "last_device_id", "session_risk_score",
-                               "is_new_device", "is_new_ip", F.lit(True).alias("has_device"))
-    travel = src.travel.select("user_code", "is_impossible_travel")
-    flags = lists.user_flags(src.watchlist, src.as_of)
-    if src.lookups is None:
-        activity = [D.user_activity_summary(src.activity, src.as_of, src.band_low, src.band_high)]
-    else:
-        activity = [src.lookup("dim_structuring_24h"), src.lookup("dim_trade_volume_24h"),
-                    src.lookup("dim_withdrawal_stats_90d"), src.lookup("dim_last_deposit"),
-                    src.lookup("dim_streaming_last_deposit")
-                    .withColumnRenamed("last_deposit_ts", "streaming_last_deposit_ts"),
-                    src.lookup("dim_last_login")]
-        activity = [a.drop("as_of") for a in activity]
-    return _fold([profiles, device, travel, *activity, flags], ["user_code"])
-
-
-def address_frame(src: FeatureSources) -> DataFrame:
-    """Everything keyed by address text: fan-in, fan-out and address lists."""
-    if src.lookups is None:
-        fans = [D.address_activity_summary(src.activity, src.as_of)]
-    else:
-        fans = [src.lookup("dim_fan_in_24h").select(F.col("destination_address").alias("address"), "fan_in_count"),
-                src.lookup("dim_deposit_fan_out_24h").select(F.col("source_address").alias("address"),
-                                                              "fan_out_count")]
-    flags = lists.address_flags(src.watchlist, src.as_of)
-    return _fold([*fans, flags], ["address"]).withColumnRenamed("address", "_addr")
-
-
-def ip_frame(src: FeatureSources) -> DataFrame:
-    """Everything keyed by IP text: user count, newness and IP lists."""
-    if src.lookups is None:
-        stats = [D.ip_activity_summary(src.activity, src.profiles, src.as_of, src.new_days)]
-    else:
-        stats = [src.lookup("dim_ip_stats_24h").drop("as_of"), src.lookup("dim_ip_newness_24h").drop("as_of")]
-    flags = lists.ip_flags(src.watchlist, src.as_of)
-    return _fold([*stats, flags], ["ip"]).withColumnRenamed("ip", "_ip")
+def user_frame(src: FeatureSources, parts: set[str]) -> DataFrame:
+    """Accounts with a profile and what else is keyed by account: device, travel, activity and user lists."""
+    frames = [src.profiles.select("user_code", F.col("create_at").alias("profile_create_at"),
+                                  "total_balance_sum", F.lit(True).alias("has_profile"))]
+    if "device_row" in parts:
+        frames.append(src.device.select("user_code", "last_ip", "last_device_id", "session_risk_score",
+                                        "is_new_device", "is_new_ip"))
+    if "travel" in parts:
+        frames.append(src.travel.select("user_code", "is_impossible_travel"))
+    if "user_activity" in parts and src.lookups is None:
+        frames.append(D.user_activity_summary(src.activity, src.as_of, src.band_low, src.band_high))
+    elif "user_activity" in parts:
+        published = [src.lookup("dim_structuring_24h"), src.lookup("dim_trade_volume_24h"),
+                     src.lookup("dim_withdrawal_stats_90d"), src.lookup("dim_last_deposit"),
+                     src.lookup("dim_streaming_last_deposit")
+                     .withColumnRenamed("last_deposit_ts", "streaming_last_deposit_ts"),
+                     src.lookup("dim_last_login")]
+        frames += [p.drop("as_of") for p in published]
+    if "user_lists" in parts:
+        frames.append(lists.user_flags(src.watchlist, src.as_of))
+    return _fold(frames, ["user_code"]).where("has_profile")
+
+
+def address_frame(src: FeatureSources, parts: set[str]) -> DataFrame:
+    """What is keyed by address text: fan-in, fan-out and address lists."""
+    frames = []
+    if "address_activity" in parts and src.lookups is None:
+        frames.append(D.address_activity_summary(src.activity, src.as_of))
+    elif "address_activity" in parts:
+        frames += [src.lookup("dim_fan_in_24h").select(F.col("destination_address").alias("address"), "fan_in_count"),
+                   src.lookup("dim_deposit_fan_out_24h").select(F.col("source_address").alias("address"),
+                                                                 "fan_out_count")]
+    if "address_lists" in parts:
+        frames.append(lists.address_flags(src.watchlist, src.as_of))
+    return _fold(frames, ["address"]).withColumnRenamed("address", "_addr")
+
+
+def ip_frame(src: FeatureSources, parts: set[str]) -> DataFrame:
+    """What is keyed by IP text: user count, newness and IP lists."""
+    frames = []
+    if "ip_activity" in parts and src.lookups is None:
+        frames.append(D.ip_activity_summary(src.activity, src.profiles, src.as_of, src.new_days))
+    elif "ip_activity" in parts:
+        frames += [src.lookup("dim_ip_stats_24h").drop("as_of"), src.lookup("dim_ip_newness_24h").drop("as_of")]
+    if "ip_lists" in parts:
+        frames.append(lists.ip_flags(src.watchlist, src.as_of))
+    return _fold(frames, ["ip"]).withColumnRenamed("ip", "_ip")
 
 
 def device_frame(src: FeatureSources) -> DataFrame:
@@ -130,6 +145,29 @@ def price_frame(src: FeatureSources) -> DataFrame:
     return table.withColumnRenamed("symbol", "_sym")
 
 
+def lookup_frames(src: FeatureSources, parts: set[str]) -> dict[str, DataFrame]:
+    """One wide lookup table per key, written side by side and read back."""
+    frames = {"user": user_frame(src, parts)}
+    if parts & {"address_activity", "address_lists"}:
+        frames["address"] = address_frame(src, parts)
+    if "cache" in parts:
+        frames["cache"] = cache_frame(src)
+    if parts & {"ip_activity", "ip_lists"}:
+        frames["ip"] = ip_frame(src, parts)
+    if "device_activity" in parts:
+        frames["device"] = device_frame(src)
+    if "price" in parts:
+        frames["price"] = price_frame(src)
+    folder = src.lookup_folder or run_dir(src.profiles.sparkSession, "feature_lookups")
+    tables = {}
+
+    def write(name: str):
+        return lambda: tables.update({name: written(frames[name], name, folder)})
+
+    run_all([write(name) for name in frames], max_workers=len(frames))
+    return tables
+
+
 def lookup_profile_inner(images: DataFrame, profiles: DataFrame) -> DataFrame:
     """Images of users with a profile, with the profile's creation time and balance."""
     p = profiles.select("user_code", F.col("create_at").alias("profile_create_at"), "total_balance_sum")
@@ -139,27 +177,21 @@ def lookup_profile_inner(images: DataFrame, profiles: DataFrame) -> DataFrame:
 def attach_all(images: DataFrame, src: FeatureSources, parts: set[str] | None = None) -> DataFrame:
     """Images joined to every lookup they need; users without a profile drop.
 
-    ``parts`` limits the joins to some of ``address``, ``cache``, ``ip``,
-    ``device`` and ``price`` for jobs that need only a few features.
+    ``parts`` (some of ``ALL_PARTS``) limits the tables read for jobs that
+    need only a few features. What is keyed by IP or device also needs ``device_row``.
     """
-    parts = parts if parts is not None else {"address", "cache", "ip", "device", "price"}
-    users = user_frame(src).where(F.col("has_profile"))
-    w = images.join(users, "user_code", "inner")
-    if "address" in parts:
-        a = address_frame(src)
+    tables = lookup_frames(src, ALL_PARTS if parts is None else parts)
+    w = images.join(tables["user"], "user_code", "inner")
+    if a := tables.get("address"):
         w = w.join(a, w["address"] == a["_addr"], "left").drop("_addr")
-    if "cache" in parts:
-        c = cache_frame(src)
+    if c := tables.get("cache"):
         chain = F.upper(w["chain"]) if src.normalize_chain else w["chain"]
         w = w.join(c, (chain == c["_cchain"]) & (w["address"] == c["_caddr"]), "left").drop("_cchain", "_caddr")
-    if "ip" in parts:
-        i = ip_frame(src)
+    if i := tables.get("ip"):
         w = w.join(i, w["last_ip"] == i["_ip"], "left").drop("_ip")
-    if "device" in parts:
-        d = device_frame(src)
+    if d := tables.get("device"):
         w = w.join(d, w["last_device_id"] == d["_dev"], "left").drop("_dev")
-    if "price" in parts:
-        p = price_frame(src)
+    if p := tables.get("price"):
         w = w.join(p, w["withdraw_currency"] == p["_sym"], "left").drop("_sym")
     return w
 

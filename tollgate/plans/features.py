@@ -58,22 +58,22 @@ def feature_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def network_features_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Fan-in, fan-out, IP and device density and IP newness with their defaults."""
-    return _feature_part(spark, tables_dir, FT.network_features(), {"address", "ip", "device"}, as_of)
+    return _feature_part(spark, tables_dir, FT.network_features(), {"device_row", "address_activity", "ip_activity", "device_activity"}, as_of)
 
 
 def device_signals_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """New device, new IP, session score and impossible travel with defaults."""
-    return _feature_part(spark, tables_dir, FT.device_signals(), set(), as_of)
+    return _feature_part(spark, tables_dir, FT.device_signals(), {"device_row", "travel"}, as_of)
 
 
 def amount_features_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Amount ratio, turnover, roundness, deviation and arbitrage spread."""
-    return _feature_part(spark, tables_dir, FT.amount_features(), {"price"}, as_of)
+    return _feature_part(spark, tables_dir, FT.amount_features(), {"user_activity", "price"}, as_of)
 
 
 def time_features_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Account age, time since fiat deposit, rapid cycling and time since login."""
-    return _feature_part(spark, tables_dir, FT.time_features(), set(), as_of)
+    return _feature_part(spark, tables_dir, FT.time_features(), {"user_activity"}, as_of)
 
 
 def address_risk_features_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -83,7 +83,7 @@ def address_risk_features_job(spark: SparkSession, tables_dir: str, as_of=None)
 
 def lookup_device_chain_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """IP and device lookups through the user's device row, without defaults."""
-    return _feature_part(spark, tables_dir, FT.device_chain_lookup(), {"ip", "device"}, as_of)
+    return _feature_part(spark, tables_dir, FT.device_chain_lookup(), {"device_row", "ip_activity", "device_activity"}, as_of)
 
 
 def lookup_composite_job(spark: SparkSession, tables_dir: str, as_of=None,
@@ -94,17 +94,17 @@ def lookup_composite_job(spark: SparkSession, tables_dir: str, as_of=None,
 
 def whitelist_flags_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Active allow-list flags of the user and the destination address."""
-    return _feature_part(spark, tables_dir, FT.whitelist_flags(), {"address"}, as_of)
+    return _feature_part(spark, tables_dir, FT.whitelist_flags(), {"user_lists", "address_lists"}, as_of)
 
 
 def blacklist_flags_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Active block-list flags of the user, the destination and the last IP."""
-    return _feature_part(spark, tables_dir, FT.blacklist_flags(), {"address", "ip"}, as_of)
+    return _feature_part(spark, tables_dir, FT.blacklist_flags(), {"device_row", "user_lists", "address_lists", "ip_lists"}, as_of)
 
 
 def greylist_flags_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Active grey-list flags of the user, the destination and the last IP."""
-    return _feature_part(spark, tables_dir, FT.greylist_flags(), {"address", "ip"}, as_of)
+    return _feature_part(spark, tables_dir, FT.greylist_flags(), {"device_row", "user_lists", "address_lists", "ip_lists"}, as_of)
 
 
 def risk_features_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

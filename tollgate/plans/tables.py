@@ -12,7 +12,7 @@ from tollgate.operators import dimensions as D
 from tollgate.operators import tables as TB
 from tollgate.operators import upserts as UP
 from tollgate.plans.features import feature_sources
-from tollgate.session import run_all, run_dir, use_utc
+from tollgate.session import run_all, run_dir, use_utc, written
 from tollgate.sources import cdc
 from tollgate.sources.tables import Tables
 
@@ -26,9 +26,10 @@ def feature_upsert_job(spark: SparkSession, tables_dir: str, as_of=None, apply_d
     use_utc(spark)
     t = Tables(spark, tables_dir)
     images = cdc.decoded_images(t.withdraw_messages)
-    changes = UP.feature_changes(images, feature_sources(t, as_of), apply_deletes)
+    folder = run_dir(spark, "feature_upsert")
+    changes = written(UP.feature_changes(images, feature_sources(t, as_of), apply_deletes), "changes", folder)
     merged = UP.feature_upsert(t.feature_store, changes)
-    path = f"{run_dir(spark, 'feature_upsert')}/feature_store"
+    path = f"{folder}/feature_store"
     merged.write.mode("overwrite").parquet(path)
     out = spark.read.parquet(path)
     TB.assert_unique(out, UP.FEATURE_KEY, "feature_store")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tollgate",
@@ -32,7 +32,8 @@ def build_session(master: str | None = None, app_name: str = "tollgate",
                .config("spark.sql.autoBroadcastJoinThreshold", "-1")
                .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "32m")
                .config("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "4")
-               .config("spark.sql.parquet.filterPushdown", "true"))
+               .config("spark.sql.parquet.filterPushdown", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
@@ -71,6 +72,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """``df`` as a table written under ``folder`` (a new run folder by default) and read back.
+
+    Later steps read the table instead of computing ``df`` again. A join with it
+    shuffles both sides directly, which lets AQE split the partitions of hot keys.
+    """
+    spark = df.sparkSession
+    path = f"{folder or run_dir(spark, 'intermediate')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def run_all(actions, max_workers: int = 4) -> None:
     """Run independent Spark actions (callables) as concurrent jobs and wait for all.
 

@@ -80,6 +80,7 @@ def stream_features(spark: SparkSession, tables_dir: str, as_of=None, apply_dele
         t = Tables(spark, tables_dir)
         images = cdc.decoded_images(batch)
         src = feature_sources(t, as_of)
+        src.lookup_folder = f"{state}/lookups"
         if lookups_dir:
             src.lookups = read_lookups(spark, lookups_dir)
         changes.write(batch_id, UP.feature_changes(images, src, apply_deletes))
@@ -221,6 +222,7 @@ def withdrawal_risk_stream(spark: SparkSession, tables_dir: str, as_of=None, rev
         caches.refresh(keys, t.service_responses, as_of, batch_id)
         sanc, age = caches.current(before=batch_id + 1)
         src = feature_sources(t, as_of)
+        src.lookup_folder = f"{state}/lookups"
         src.sanctions, src.age = sanc, age
         feature_table.write(batch_id, UP.feature_changes(images, src))
         features = feature_table.current(before=batch_id + 1)
