@@ -1,6 +1,7 @@
 """Calls to outside services through injected clients, and the rule refresher."""
 
 import json
+from urllib.error import HTTPError
 
 import pytest
 
@@ -39,6 +40,18 @@ def test_provider_fetch_codes_and_readback(spark):
     assert ages["ok"] == "CHECKED" and ages["s"] == "ERROR"
 
 
+def test_provider_fetch_asks_only_for_due_keys(spark):
+    def refusing(chain, address, timeout):
+        # A provider stand-in made up for the test.
+        raise HTTPError("http://provider.test", 503, "busy", None, None)
+
+    keys = spark.createDataFrame([("BTC", "a", True, None), ("BTC", "b", None, True), ("BTC", "c", True, True)],
+                                 "chain string, address string, sanctions_due boolean, age_due boolean")
+    got = {(r.service, r.address, r.error) for r in EN.provider_fetch(keys, refusing, age_client).collect()}
+    assert got == {("SANCTIONS", "a", "HTTPError_503"), ("SANCTIONS", "c", "HTTPError_503"),
+                   ("ADDRESS_AGE", "b", None), ("ADDRESS_AGE", "c", None)}
+
+
 def test_provider_fetch_without_credentials(spark):
     keys = spark.createDataFrame([("BTC", "a")], "chain string, address string")
     assert {r.error for r in EN.provider_fetch(keys, None, None).collect()} == {"API_KEY_MISSING"}
@@ -47,11 +60,12 @@ def test_provider_fetch_without_credentials(spark):
 def test_live_review_retries_and_replays(spark):
     calls = []
 
-    def reviewer(prompt):
-        # A reviewer stand-in made up for the test: garbage first, then a verdict.
+    def reviewer(prompt, timeout):
+        # A reviewer stand-in made up for the test: a score in words first, then a verdict.
+        assert timeout == RV.REVIEW_TIMEOUT_SECONDS
         calls.append(prompt)
         if len([c for c in calls if c == prompt]) == 1:
-            return "not json"
+            return json.dumps({"candidates": [{"content": {"parts": [{"text": '{"risk_score": "high"}'}]}}]})
         return json.dumps({"candidates": [{"content": {"parts": [{"text": json.dumps(
             {"final_decision": "PASS", "risk_score": 12, "confidence": 0.9, "narrative": "fine"})}]}}]})
 

@@ -299,21 +299,25 @@ Client = Callable[[str | None, str | None, float], tuple[int, str]]
 
 def provider_fetch(keys: DataFrame, sanctions_client: Client | None, age_client: Client | None,
                    timeout_seconds: float = PROVIDER_TIMEOUT_SECONDS) -> DataFrame:
-    """Call both providers once per key; failures become error codes, never exceptions.
+    """Call each provider once per key that is due with it; failures become error codes, never exceptions.
+
+    ``keys`` has ``chain`` and ``address``, and may have the flags ``sanctions_due`` and
+    ``age_due``. Without a flag every key is due.
 
     Runs in ``mapInPandas`` on the executors, so calls spread over the
     cluster; repartition ``keys`` first to bound concurrency. Codes:
     ``API_KEY_MISSING`` without a client, ``NO_ADDRESS``,
     ``UNMAPPED_CHAIN_<chain>`` (wallet age, before any call), ``HTTP_<n>``
-    for another status, ``EXC_<type>`` for an exception or a call slower
-    than the timeout. Rows have the columns of the recorded service
+    for another status, ``HTTPError_<n>`` for an exception with the HTTP status
+    as its ``code``, ``EXC_<type>`` for any other and for a call slower than the timeout. Rows have the columns of the recorded service
     responses, so the readers above take them as they are once stored.
     """
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for chain, address, name in zip(pdf["chain"], pdf["address"], pdf["chain_name"]):
-                for service, client in ((SANCTIONS, sanctions_client), (ADDRESS_AGE, age_client)):
+            for chain, address, name, *due in pdf.itertuples(index=False, name=None):
+                calls = ((SANCTIONS, sanctions_client), (ADDRESS_AGE, age_client))
+                for service, client in [call for call, wanted in zip(calls, due) if wanted]:
                     started = pd.Timestamp.now(tz="UTC")
                     status, body, error = None, None, None
                     if client is None:
@@ -332,13 +336,16 @@ def provider_fetch(keys: DataFrame, sanctions_client: Client | None, age_client:
                             elif status != 200:
                                 error = f"HTTP_{status}"
                         except Exception as exc:
-                            error = f"EXC_{type(exc).__name__}"
+                            code = getattr(exc, "code", None)
+                            error = f"HTTPError_{code}" if isinstance(code, int) else f"EXC_{type(exc).__name__}"
                     out.append((service, chain, address, 1, started, status, body, error))
             yield pd.DataFrame(out, columns=["service", "chain", "address", "attempt", "requested_at",
                                              "http_status", "body", "error"])
     schema = ("service string, chain string, address string, attempt int, requested_at timestamp, "
               "http_status int, body string, error string")
-    rows = keys.select("chain", "address", chain_name(F.col("chain")).alias("chain_name")).mapInPandas(fetch, schema)
+    due = [(F.coalesce(F.col(c), F.lit(False)) if c in keys.columns else F.lit(True)).alias(c)
+           for c in ("sanctions_due", "age_due")]
+    rows = keys.select("chain", "address", chain_name(F.col("chain")).alias("chain_name"), *due).mapInPandas(fetch, schema)
     return rows.select(F.xxhash64("service", "chain", "address", "requested_at").alias("response_id"), "service",
                        "chain", "address", F.lit(None).cast("string").alias("txn_id"), "attempt", "requested_at",
                        "http_status", "body", "error")

@@ -200,19 +200,20 @@ def verdicts(calls: DataFrame, reviewer_configured: bool = True) -> DataFrame:
                                                     for n, fb in zip(VERDICT_COLUMNS, fallback_columns(True))])
 
 
-# A live reviewer: a callable from prompt text to the response body text.
-Reviewer = Callable[[str], str]
+# A live reviewer: takes the prompt text and a timeout in seconds, returns the response body text.
+Reviewer = Callable[[str, float], str]
 
 
 def ai_review_live(cases: DataFrame, reviewer: Reviewer | None, max_attempts: int = MAX_ATTEMPTS,
-                   pause_seconds: float = 1.0) -> DataFrame:
+                   pause_seconds: float = 1.0, timeout_seconds: float = REVIEW_TIMEOUT_SECONDS) -> DataFrame:
     """Ask a reviewer for each case with up to three attempts; one row per attempt.
 
     Runs in ``mapInPandas`` on the executors; bound the number of concurrent
     calls by repartitioning ``cases`` before calling. The rows have the
     columns of the recorded service responses (plus ``user_code``), so
     ``review_call`` reads them the same way once they are stored. A
-    reviewer raises on failure; a body that is not JSON is tried again.
+    reviewer raises on failure or after its timeout. A body without a usable verdict is
+    tried again, by the same conditions as in ``classify_attempts``.
     Without a reviewer nothing is called and each case gets one attempt
     with the error ``API_KEY_MISSING``.
     """
@@ -227,7 +228,7 @@ def ai_review_live(cases: DataFrame, reviewer: Reviewer | None, max_attempts: in
                         error = "API_KEY_MISSING"
                     else:
                         try:
-                            body = reviewer(prompt)
+                            body = reviewer(prompt, timeout_seconds)
                             status = 200
                         except Exception as exc:
                             error = f"EXC_{type(exc).__name__}"
@@ -247,11 +248,16 @@ def ai_review_live(cases: DataFrame, reviewer: Reviewer | None, max_attempts: in
 
 
 def _usable_body(body: str | None) -> bool:
-    """Whether a live answer ends the attempts (an answer, or an empty candidate list)."""
-    if body is None:
-        return False
+    """Whether a live answer ends the attempts: a readable verdict, or no candidates at all."""
     try:
-        parsed = json.loads(body)
-    except ValueError:
+        answer = json.loads(body or "")
+        if not isinstance(answer, dict):
+            return False
+        if not answer.get("candidates"):
+            return True
+        text = answer["candidates"][0]["content"]["parts"][0]["text"]
+        verdict = json.loads(text.replace("```json", "").replace("```", ""))
+        int(verdict.get("risk_score") or 0), float(verdict.get("confidence") or 0)
+    except (ValueError, TypeError, LookupError, AttributeError, OverflowError):
         return False
-    return isinstance(parsed, dict)
+    return True

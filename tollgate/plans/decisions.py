@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tollgate.operators import alerts as AL
 from tollgate.operators import decisions as DC
+from tollgate.operators import enrichment as EN
 from tollgate.operators import requests as RQ
 from tollgate.operators import review as RV
 from tollgate.operators import rules as RU
-from tollgate.session import run_all, run_dir, use_utc, work_dir
+from tollgate.session import run_all, run_dir, use_utc, work_dir, written
 from tollgate.sources.tables import FEATURE_COLUMNS, Tables
 
 
@@ -209,6 +210,28 @@ def rescore_features_job(spark: SparkSession, tables_dir: str, reviewer_configur
     return DC.rescore_output(decided)
 
 
+def sanctions_lookback_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Withdrawals scored before their destination was known to be sanctioned, decided with that knowledge.
+
+    The chain is ignored, as the provider screens an address alone. A failed
+    recheck keeps the stored flag and so hides nothing.
+    """
+    t = _tables(spark, tables_dir)
+    screened = EN.sanctions_upsert(t.sanctions_cache, EN.sanctions_results(t.service_responses, as_of), as_of,
+                                   keep_on_error=True)
+    known = written(screened.where("is_sanctioned").select("destination_address").distinct(), "sanctioned")
+    affected = t.feature_store.where(~F.col("is_sanctioned")).join(known, "destination_address", "left_semi")
+    valid, _ = RU.split_rules(spark, RU.load_active_rules(t.risk_rules))
+    old = DC.decide_rows(spark, DC.rescore_rows(affected), valid, t.service_responses)
+    knowing = {"is_sanctioned": F.lit(True), "sanctions_status": F.lit("CHECKED")}
+    again = old.select(*RQ.REQUEST_KEY, "requested_txn_id", "match_kind", F.col("sanctions_status").alias("scored_status"),
+                       F.col("final.decision").alias("old_decision"),
+                       *[knowing.get(c, F.col(c)).alias(c) for c in FEATURE_COLUMNS])
+    new = DC.decide_rows(spark, again, valid, t.service_responses)
+    return new.select("user_code", "txn_id", "destination_address", "withdrawal_amount", "withdraw_currency",
+                      "scored_status", "old_decision", F.col("final.decision").alias("new_decision"))
+
+
 def decision_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final decisions of all requests by source, decision and threat, with alert counts."""
     return DC.decision_summary(decision_output_job(spark, tables_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollgate.operators import enrichment as EN
 from tollgate.operators import requests as RQ
@@ -75,16 +76,17 @@ def enrich_addresses_job(spark: SparkSession, tables_dir: str, as_of=None) -> Da
 
 def provider_fetch_job(spark: SparkSession, tables_dir: str, sanctions_client: EN.Client | None = None,
                        age_client: EN.Client | None = None, as_of=None, concurrency: int = 8) -> DataFrame:
-    """Call the providers once per due key and store the answers.
+    """Call each provider once per key due in its own cache and store the answers.
 
-    Due keys are those of either cache. Without configured clients nothing
-    is called and every key records ``API_KEY_MISSING``, which is what the
-    handler does without credentials.
+    Without configured clients nothing is called and every key records
+    ``API_KEY_MISSING``, which is what the handler does without credentials.
     """
     t = _tables(spark, tables_dir)
     keys = _keys(t)
-    due = (EN.stale_sanctions_keys(keys, t.sanctions_cache, as_of)
-           .unionByName(EN.stale_age_keys(keys, t.age_cache, as_of)).distinct())
+    due = (EN.stale_sanctions_keys(keys, t.sanctions_cache, as_of).withColumn("sanctions_due", F.lit(True))
+           .unionByName(EN.stale_age_keys(keys, t.age_cache, as_of).withColumn("age_due", F.lit(True)),
+                        allowMissingColumns=True)
+           .groupBy("chain", "address").agg(F.max("sanctions_due").alias("sanctions_due"), F.max("age_due").alias("age_due")))
     path = f"{run_dir(spark, 'provider_fetch')}/responses"
     EN.provider_fetch(due.repartition(concurrency), sanctions_client, age_client).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

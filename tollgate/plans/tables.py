@@ -98,6 +98,51 @@ def dimension_key_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+LIST_NAMES = ["WHITELIST_USER", "WHITELIST_ADDRESS", "BLACKLIST_USER", "BLACKLIST_ADDRESS", "BLACKLIST_IP", "GREYLIST"]
+
+SCAN_COLUMNS = (
+    "create_at BIGINT, total_balance_sum DOUBLE, last_ip STRING, last_device_id STRING, session_risk_score INT, "
+    "is_new_device BOOLEAN, is_new_ip BOOLEAN, structuring_count INT, fan_in_count INT, fan_out_count INT, "
+    "avg_price DOUBLE, trade_vol_24h DOUBLE, distinct_users_24h INT, user_count INT, last_deposit_ts BIGINT, "
+    "cluster_newness_ratio DOUBLE, avg_amount DOUBLE, stddev_amount DOUBLE, last_trade_ts BIGINT, "
+    "last_login_ts BIGINT, is_impossible_travel BOOLEAN, is_sanctioned BOOLEAN, sanctions_status STRING, "
+    "destination_age_hours DOUBLE, age_status STRING, status STRING, expires_at TIMESTAMP"
+)
+
+
+def dimension_scan_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Every row of every keyed lookup table, with the number of rows that share its key.
+
+    Shows what the feature job can find, and which keys are not unique. Rows
+    with a null key cannot be found and are left out; inactive list entries stay.
+    """
+    use_utc(spark)
+    t = Tables(spark, tables_dir)
+    tables = [(F.lit(name), table, key) for name, (table, key) in
+              lookup_tables(t.account_activity, t.user_profiles, as_of).items()]
+    tables += [(F.lit(name), getattr(t, name), KEYED_INPUTS[name])
+               for name in ("user_profiles", "device_cache", "travel_flags", "sanctions_cache", "age_cache")]
+    listed = t.watchlist.where(F.col("list_name").isin(LIST_NAMES))
+    grey = F.col("list_name") == "GREYLIST"
+    tables += [(F.col("list_name"), listed.where(~grey), ["entity_value"]),
+               (F.col("list_name"), listed.where(grey), ["entity_value", "entity_type"])]
+
+    def scan(name, table: DataFrame, key: list[str]) -> DataFrame:
+        second = F.col(key[1]) if len(key) > 1 else F.lit(None)
+        values = [(F.col(c) if c in table.columns else F.lit(None)).cast(kind).alias(c)
+                  for c, kind in (item.split() for item in SCAN_COLUMNS.split(", "))]
+        return table.dropna(subset=key).select(name.alias("table_name"), F.col(key[0]).cast("string").alias("key_1"),
+                                               second.cast("string").alias("key_2"), *values)
+
+    rows = written(reduce(DataFrame.unionByName, [scan(*table) for table in tables]), "scanned")
+    key = ["table_name", "key_1", "key_2"]
+    repeated = written(rows.groupBy(*key).agg(F.count(F.lit(1)).alias("key_rows")).where("key_rows > 1"), "repeated_keys")
+    same = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(repeated[k]) for k in key])
+    return rows.join(repeated, same, "left").select(*[rows[k] for k in key],
+                                                    F.coalesce("key_rows", F.lit(1)).cast("long").alias("key_rows"),
+                                                    *rows.columns[len(key):])
+
+
 def read_lookups(spark: SparkSession, publish_dir: str) -> dict[str, DataFrame]:
     """The latest committed snapshot of every published lookup table."""
     jvm = spark.sparkContext._jvm
