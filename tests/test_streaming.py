@@ -1,6 +1,8 @@
 """Streaming jobs equal their batch forms, also across a restart with new input."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 
@@ -15,14 +17,20 @@ def sorted_rows(df):
     return rows(pdf, list(pdf.columns))
 
 
-def split_feed(src: str, dst: str) -> str:
-    """A copy of the table folder whose message table is two files, the second added later."""
+def wait_for(happened, seconds: float = 60) -> None:
+    end = time.monotonic() + seconds
+    while not happened() and time.monotonic() < end:
+        time.sleep(0.2)
+
+
+def split_feed(src: str, dst: str, table: str = "withdraw_messages"):
+    """A copy of the table folder with half of one table; returns the other half and that table's folder."""
     os.makedirs(dst, exist_ok=True)
     for name in SCHEMAS:
-        if name != "withdraw_messages":
+        if name != table:
             os.symlink(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
-    msgs = pq.read_table(os.path.join(src, "withdraw_messages.parquet")).to_pandas()
-    folder = os.path.join(dst, "withdraw_messages.parquet")
+    msgs = pq.read_table(os.path.join(src, f"{table}.parquet")).to_pandas()
+    folder = os.path.join(dst, f"{table}.parquet")
     os.makedirs(folder)
     half = len(msgs) // 2
     msgs.iloc[:half].to_parquet(os.path.join(folder, "part-0.parquet"), index=False)
@@ -83,3 +91,37 @@ def test_one_stream_pipeline_decides_every_insert(spark, sf001, tmp_path):
     assert decided <= {"PASS", "HOLD", "REJECT"}
     exact = results.where(F.col("match_kind") == "EXACT").count()
     assert exact > 0
+
+
+def test_invocations_delivered_again_are_decided_once(spark, sf001, tmp_path):
+    folder, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    _, added = split_feed(sf001, folder, "handler_invocations")
+    first = S.stream_decisions(spark, folder, state_dir=state).count()
+    pq.write_table(pq.read_table(os.path.join(sf001, "handler_invocations.parquet")), os.path.join(added, "part-1.parquet"))
+    resumed = S.stream_decisions(spark, folder, state_dir=state)
+    assert 0 < first < resumed.count()
+    assert sorted_rows(resumed) == sorted_rows(decisions.decision_output_job(spark, sf001))
+    assert spark.read.parquet(f"{state}/decision_log").count() == decisions.decision_log_job(spark, sf001).count()
+
+
+def test_decisions_without_input_are_an_empty_table(spark, sf001, tmp_path):
+    folder = str(tmp_path / "tables")
+    _, invocations = split_feed(sf001, folder, "handler_invocations")
+    none = pq.read_table(os.path.join(invocations, "part-0.parquet")).slice(0, 0)
+    pq.write_table(none, os.path.join(invocations, "part-0.parquet"))
+    assert S.stream_decisions(spark, folder, state_dir=str(tmp_path / "state")).count() == 0
+
+
+def test_a_running_source_takes_up_new_files(spark, sf001, tmp_path):
+    folder, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    rest, added = split_feed(sf001, folder)
+    rest.to_parquet(os.path.join(str(tmp_path), "late.parquet"), index=False)
+    with ThreadPoolExecutor(1) as pool:
+        landed = pool.submit(S.cdc_stream_source, spark, folder, state, every="1 second")
+        wait_for(lambda: os.path.exists(f"{state}/messages/batch=0/_SUCCESS"))
+        os.replace(os.path.join(str(tmp_path), "late.parquet"), os.path.join(added, "part-1.parquet"))
+        wait_for(lambda: os.path.exists(f"{state}/checkpoint/commits/1"))
+        for query in spark.streams.active:
+            query.stop()
+        raw = spark.read.parquet(os.path.join(sf001, "withdraw_messages.parquet"))
+        assert landed.result(60).count() == raw.dropDuplicates(["topic_partition", "msg_offset"]).count()

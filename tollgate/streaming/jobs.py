@@ -1,4 +1,9 @@
-"""The streaming jobs: change feed, features, enrichment and decisions."""
+"""The streaming jobs: change feed, features, enrichment and decisions.
+
+Each job processes the input that is there, then returns its table. With ``every``, a
+trigger interval, it keeps running until its query is stopped. Jobs on the change feed
+read ``messages`` when given, such as ``kafka_message_stream``, else the message table.
+"""
 
 from __future__ import annotations
 
@@ -33,7 +38,8 @@ def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # The change feed itself.
 
-def cdc_stream_source(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def cdc_stream_source(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                      messages: DataFrame | None = None, every: str | None = None) -> DataFrame:
     """Land the withdrawal topic, from the earliest offset, as a table of raw messages.
 
     Each micro-batch drops redeliveries of the same (partition, offset) and
@@ -47,7 +53,7 @@ def cdc_stream_source(spark: SparkSession, tables_dir: str, state_dir: str | Non
     def land(batch: DataFrame, batch_id: int) -> None:
         landed.write(batch_id, cdc.distinct_messages(batch))
 
-    run(message_stream(spark, tables_dir), land, f"{state}/checkpoint")
+    run(messages if messages is not None else message_stream(spark, tables_dir), land, f"{state}/checkpoint", every)
     rows = landed.read()
     if rows is None:
         return spark.createDataFrame([], SCHEMAS["withdraw_messages"])
@@ -57,7 +63,8 @@ def cdc_stream_source(spark: SparkSession, tables_dir: str, state_dir: str | Non
 # Features.
 
 def stream_features(spark: SparkSession, tables_dir: str, as_of=None, apply_deletes: bool = False,
-                    state_dir: str | None = None, lookups_dir: str | None = None) -> DataFrame:
+                    state_dir: str | None = None, lookups_dir: str | None = None,
+                    messages: DataFrame | None = None, every: str | None = None) -> DataFrame:
     """Continuously upsert feature rows of the change feed into the feature table.
 
     Each micro-batch decodes its messages (unparsable ones yield nothing),
@@ -85,7 +92,7 @@ def stream_features(spark: SparkSession, tables_dir: str, as_of=None, apply_dele
             src.lookups = read_lookups(spark, lookups_dir)
         changes.write(batch_id, UP.feature_changes(images, src, apply_deletes))
 
-    run(message_stream(spark, tables_dir), upsert, f"{state}/checkpoint")
+    run(messages if messages is not None else message_stream(spark, tables_dir), upsert, f"{state}/checkpoint", every)
     base = Tables(spark, tables_dir).feature_store
     return TB.merge_on_read(base.select(*FEATURE_COLUMNS), changes.read(), UP.FEATURE_KEY, UP.ORDER)
 
@@ -117,7 +124,7 @@ class CacheTables:
 
 
 def stream_enrichment(spark: SparkSession, tables_dir: str, as_of=None, state_dir: str | None = None,
-                      compact_every: int = 50) -> DataFrame:
+                      compact_every: int = 50, every: str | None = None) -> DataFrame:
     """Continuously refresh both caches for the destinations the enrichment handler receives.
 
     Per micro-batch: decode the trigger payloads, send rejects to a
@@ -138,7 +145,7 @@ def stream_enrichment(spark: SparkSession, tables_dir: str, as_of=None, state_di
         keys = RQ.enrichment_keys(batch, trig).checkpoint()
         caches.refresh(keys, Tables(spark, tables_dir).service_responses, as_of, batch_id)
 
-    run(invocation_stream(spark, tables_dir, ("enrichment",)), enrich, f"{state}/checkpoint")
+    run(invocation_stream(spark, tables_dir, ("enrichment",)), enrich, f"{state}/checkpoint", every)
     sanc, age = caches.current()
     return EN.caches_as_rows(sanc, age)
 
@@ -146,21 +153,27 @@ def stream_enrichment(spark: SparkSession, tables_dir: str, as_of=None, state_di
 # Decisions.
 
 def stream_decisions(spark: SparkSession, tables_dir: str, reviewer_configured: bool = True,
-                     state_dir: str | None = None, rulebook: RuleBook | None = None) -> DataFrame:
+                     state_dir: str | None = None, rulebook: RuleBook | None = None,
+                     every: str | None = None) -> DataFrame:
     """Continuously decide decision handler invocations.
 
     Features, rules and recorded reviews are read again for every
     micro-batch. Each batch writes its results, log rows, alert outbox and
     dead letters into its own folders, so a request is decided once even
-    when a batch is replayed after a restart.
+    when a batch is replayed after a restart. The ids of handled invocations are
+    kept too: one that is delivered again in a later batch is left out.
     """
     use_utc(spark)
     state = state_dir or run_dir(spark, "stream_decisions")
     book = rulebook or RuleBook(lambda: Tables(spark, tables_dir).risk_rules, ttl_seconds=0)
     out = {n: TB.ChangeLog(spark, f"{state}/{n}") for n in ("results", "decision_log", "alert_outbox", "dead_letter")}
+    handled = TB.ChangeLog(spark, f"{state}/handled")
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         t = Tables(spark, tables_dir)
+        earlier = handled.read(before=batch_id)
+        if earlier is not None:
+            batch = batch.join(earlier, "invocation_id", "left_anti").checkpoint()
         trig = RQ.TriggerInput(batch)
         requests = RQ.accepted_requests(batch, trig).checkpoint()
         rows = DC.requests_with_features(requests, t.feature_store)
@@ -170,12 +183,14 @@ def stream_decisions(spark: SparkSession, tables_dir: str, reviewer_configured:
         run_all([lambda: out["results"].write(batch_id, results),
                  lambda: out["decision_log"].write(batch_id, DC.decision_log(decided)),
                  lambda: out["alert_outbox"].write(batch_id, DC.alert_outbox(results)),
+                 lambda: handled.write(batch_id, batch.select("invocation_id").distinct()),
                  lambda: out["dead_letter"].write(batch_id,
                                                   RQ.reject_routing(batch, trig).where(F.col("reason").isNotNull()))])
 
-    run(invocation_stream(spark, tables_dir, ("decision_trigger", "decision_http")), decide, f"{state}/checkpoint")
-    results = out["results"].read()
-    return results.select(*DC.OUTPUT_COLUMNS) if results is not None else None
+    run(invocation_stream(spark, tables_dir, ("decision_trigger", "decision_http")), decide, f"{state}/checkpoint", every)
+    if out["results"].read() is None:
+        decide(spark.createDataFrame([], SCHEMAS["handler_invocations"]), 0)  # no input yet: empty tables
+    return out["results"].read().select(*DC.OUTPUT_COLUMNS)
 
 
 def rule_refresh(spark: SparkSession, tables_dir: str, ttl_seconds: float = 300.0) -> DataFrame:
@@ -193,7 +208,8 @@ def rule_refresh(spark: SparkSession, tables_dir: str, ttl_seconds: float = 300.
 # Everything in one stream.
 
 def withdrawal_risk_stream(spark: SparkSession, tables_dir: str, as_of=None, reviewer_configured: bool = True,
-                           state_dir: str | None = None) -> DataFrame:
+                           state_dir: str | None = None, messages: DataFrame | None = None,
+                           every: str | None = None) -> DataFrame:
     """One micro-batch pipeline: enrich destinations, upsert features, decide inserts.
 
     Per batch of change messages: (1) refresh the sanctions and age caches
@@ -215,7 +231,7 @@ def withdrawal_risk_stream(spark: SparkSession, tables_dir: str, as_of=None, rev
         t = Tables(spark, tables_dir)
         images = cdc.decoded_images(batch).checkpoint()
         keys = images.where(F.col("op").isin("INSERT", "UPDATE")).select(
-            F.upper(F.coalesce(F.col("chain"), F.col("withdraw_currency"), F.lit("UNKNOWN"))).alias("chain"),
+            F.upper(F.coalesce(F.nullif("chain", F.lit("")), F.nullif("withdraw_currency", F.lit("")), F.lit("UNKNOWN"))).alias("chain"),
             F.col("address"),
             F.when(F.col("address").isNull() | (F.col("address") == ""), F.lit("SKIP_NO_ADDRESS"))
             .otherwise(F.lit("OK")).alias("status"))
@@ -239,9 +255,8 @@ def withdrawal_risk_stream(spark: SparkSession, tables_dir: str, as_of=None, rev
                  lambda: out["decision_log"].write(batch_id, DC.decision_log(decided)),
                  lambda: out["alert_outbox"].write(batch_id, DC.alert_outbox(results))])
 
-    run(message_stream(spark, tables_dir), step, f"{state}/checkpoint")
-    results = out["results"].read()
-    if results is None:
-        return None
-    return results.select(F.col("rec_pos").alias("topic_partition"), F.col("invocation_id").alias("msg_offset"),
+    run(messages if messages is not None else message_stream(spark, tables_dir), step, f"{state}/checkpoint", every)
+    if out["results"].read() is None:
+        step(spark.createDataFrame([], SCHEMAS["withdraw_messages"]), 0)  # no input yet: empty tables
+    return out["results"].read().select(F.col("rec_pos").alias("topic_partition"), F.col("invocation_id").alias("msg_offset"),
                           F.col("row_pos").alias("pos"), *DC.OUTPUT_COLUMNS[3:])

@@ -1,4 +1,4 @@
-"""Running a foreachBatch stream to completion or continuously."""
+"""Running a foreachBatch stream over what is there, or for as long as input arrives."""
 
 from __future__ import annotations
 
@@ -9,21 +9,13 @@ from pyspark.sql import DataFrame
 BatchFn = Callable[[DataFrame, int], None]
 
 
-def run(stream: DataFrame, fn: BatchFn, checkpoint: str, available_now: bool = True,
-        processing_time: str | None = None, name: str | None = None):
-    """Start ``stream.writeStream.foreachBatch(fn)`` with a checkpoint.
+def run(stream: DataFrame, fn: BatchFn, checkpoint: str, every: str | None = None) -> None:
+    """Pass each micro-batch of ``stream`` to ``fn``; return when the query ends.
 
-    With ``available_now`` it processes what is there and stops (the
-    backfill and test mode); otherwise it runs with the given trigger
-    interval and returns the running query.
+    By default it processes the input that is there and ends. With ``every``, a trigger
+    interval such as ``"10 seconds"``, it waits for more input until the query is
+    stopped. Either way the next run resumes from the checkpoint.
     """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    writer.trigger(**trigger).start().awaitTermination()
