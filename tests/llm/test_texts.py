@@ -108,7 +108,7 @@ def test_variants_meet_at_every_distance(spark, distance):
     assert {(r.a, r.b) for r in found.collect()} == near
 
 
-def test_repeated_passages_go_except_where_they_come_first(docs, texts):
+def check_repeats(docs, texts):
     rows = {r.doc_id: r for r in repeats.remove_repeats(docs, window=100).collect()}
     seen = set()
     for doc in sorted(texts):
@@ -120,6 +120,30 @@ def test_repeated_passages_go_except_where_they_come_first(docs, texts):
         assert bytes(rows[doc].kept) == np.frombuffer(text, np.uint8)[~gone].tobytes()
 
 
+def test_repeated_passages_go_except_where_they_come_first(docs, texts):
+    check_repeats(docs, texts)
+
+
+def test_a_passage_in_unlike_surroundings_makes_no_large_group(spark, monkeypatch):
+    """Made-up texts: one passage between random letters, and runs of one word of many lengths."""
+    random, limit, sort = np.random.default_rng(3), 4000, repeats._sorted_spans
+    letters = lambda n: "".join(random.choice(list("abcd "), n))
+    texts = {i: letters(150) + PASSAGE * (1 + i % 2) + letters(150) if i % 4 else "ab " * (40 + i) for i in range(200)}
+
+    def bounded(window):
+        def run(batches):
+            batches, sizes = list(batches), {}
+            for batch in batches:
+                for anchor, segment in zip(batch["anchor"].to_pylist(), batch["segment"].to_pylist()):
+                    sizes[anchor] = sizes.get(anchor, 0) + len(segment)
+            assert max(sizes.values(), default=0) <= limit
+            return sort(window)(iter(batches))
+        return run
+    monkeypatch.setattr(repeats, "GROUP_BYTES", limit, raising=False)
+    monkeypatch.setattr(repeats, "_sorted_spans", bounded)
+    check_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), texts)
+
+
 def test_mixed_sources_have_their_weights_and_lose_nothing(spark):
     docs = spark.range(4000).selectExpr(
         "id as doc_id", "repeat('a ', 10) as text", "case when id < 3000 then 'big' when id < 3900 then 'mid' else 'small' end as source")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,18 +24,21 @@ HASH_STEP, SORT_STEP = 1 << 18, 1 << 18
 #: Longer segments are cut, so that a text of one repeated word does not make one huge row.
 LONGEST_RUN = 1 << 16
 
+#: Bytes of different segments that may meet under one anchor; larger groups are parted by longer anchors.
+GROUP_BYTES = 1 << 20
+
 _END = 0xFF  # occurs in no UTF-8 text
 
 
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the GRAM bytes from each position on, by doubling the hashed length."""
+def _gram_hashes(data: np.ndarray, gram: int = GRAM) -> np.ndarray:
+    """A hash of the ``gram`` bytes from each position on, by doubling the hashed length."""
     hashes = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)[data]
     factor, length = 0x9E3779B97F4A7C15, 1
-    while 2 * length <= GRAM:
+    while 2 * length <= gram:
         hashes = hashes[:-length] * np.uint64(factor) + hashes[length:]
         factor, length = factor * factor % (1 << 64), 2 * length
-    if length < GRAM:
-        hashes = hashes[:length - GRAM] * np.uint64(0x9E3779B97F4A7C15) + hashes[GRAM - length:]
+    if length < gram:
+        hashes = hashes[:length - gram] * np.uint64(0x9E3779B97F4A7C15) + hashes[gram - length:]
     return (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -45,6 +50,14 @@ def _slide(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return pick(values[:length - width], values[width - length:]) if length < width else values
 
 
+def gram_lengths(window: int) -> list[int]:
+    """Lengths of the short strings that serve as anchors, from GRAM up to the whole window."""
+    widths = [window - GRAM + 1]
+    while widths[-1] > 1:
+        widths.append(max(1, widths[-1] // 4))
+    return [window - width + 1 for width in widths]
+
+
 def anchor_places(data: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
     """The anchors of all windows, once for each place where such a short string stands.
 
@@ -63,7 +76,7 @@ def anchor_places(data: np.ndarray, offsets: np.ndarray, window: int) -> np.ndar
     return grams[highest == grams].view(np.int64)
 
 
-def window_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+def window_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int = GRAM) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring windows with one anchor: text index, start in the text, windows, anchor.
 
     A window's anchor is the smallest hash of the short strings in it. Equal
@@ -72,7 +85,7 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.
     empty = np.zeros(0, np.int64)
     if len(data) < window:
         return empty, empty, empty, empty
-    anchors = _slide(np.minimum, _gram_hashes(data), window - GRAM + 1).view(np.int64)
+    anchors = _slide(np.minimum, _gram_hashes(data, gram), window - gram + 1).view(np.int64)
     edge = np.zeros(len(anchors) + 1, bool)
     edge[1:-1] = anchors[1:] != anchors[:-1]
     stops = np.maximum(offsets[1:] - window + 1, offsets[:-1])
@@ -128,6 +141,11 @@ def _find_runs(window: int):
     return run
 
 
+def _hashed(part: bytes) -> tuple[int, int]:
+    digest = xxhash.xxh3_128_digest(part)
+    return int.from_bytes(digest[:8], "little", signed=True), int.from_bytes(digest[8:], "little", signed=True)
+
+
 def _cut_segments(window: int):
     """Cut the listed runs out of their texts, with a 128-bit hash of each segment."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,9 +157,7 @@ def _cut_segments(window: int):
                     text = text.encode()
                     for r in runs:
                         part = text[r["start"]:r["start"] + r["windows"] + window - 1]
-                        digest = xxhash.xxh3_128_digest(part)
-                        rows.append((doc, version, r["start"], r["anchor"], int.from_bytes(digest[:8], "little", signed=True),
-                                     int.from_bytes(digest[8:], "little", signed=True), part))
+                        rows.append((doc, version, r["start"], r["anchor"], *_hashed(part), part))
                 if rows:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 6 + [pa.binary()])],
@@ -257,31 +273,55 @@ def repeated_windows(data: np.ndarray, ids: np.ndarray, places: np.ndarray, wind
     return np.sort(found[1:][group[1:] == group[:-1]])
 
 
+def _stretches(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of each run of consecutive positions."""
+    new = np.ones(len(positions), bool)
+    new[1:] = np.diff(positions) > 1
+    first = np.flatnonzero(new)
+    return positions[first], positions[np.append(first[1:], len(positions))[:len(first)] - 1]
+
+
+def _compare(rows: pa.Table | pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
+    """Join segments, each with an end byte, and find the windows that also start earlier in one of them.
+
+    Returns the bytes, the row and the place in its document of each byte, and the positions of those windows.
+    """
+    segments = rows["segment"].to_pylist()
+    sizes = np.fromiter(map(len, segments), np.int64, len(segments)) + 1
+    data = np.frombuffer(b"\xff".join(segments) + b"\xff", np.uint8)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    ids, versions = rows["id"].to_numpy(), rows["version"].to_numpy()
+    places = gather(rows["start"].to_numpy(), sizes)
+    documents = np.lexsort((versions, ids))
+    rank = np.empty(len(ids), np.int64)
+    rank[documents] = np.cumsum(np.concatenate(
+        ([0], (np.diff(ids[documents]) != 0) | (np.diff(versions[documents]) != 0))))
+    return data, row, places, repeated_windows(data, rank[row], places, window)
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with at most SORT_STEP bytes of segments together, or a single row."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["segment"]).to_numpy(), dtype=np.int64)
+        at = 0
+        while at < len(batch):
+            upto = max(at + 1, int(np.searchsorted(ends, SORT_STEP + (ends[at - 1] if at else 0), "right")))
+            yield batch.slice(at, upto - at)
+            at = upto
+
+
 def _sorted_spans(window: int):
     def spans(rows: pa.Table) -> pa.RecordBatch:
-        segments = rows["segment"].to_pylist()
-        sizes = np.fromiter(map(len, segments), np.int64, len(segments)) + 1
-        data = np.frombuffer(b"\xff".join(segments) + b"\xff", np.uint8)
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        ids, versions = rows["id"].to_numpy(), rows["version"].to_numpy()
-        places = gather(rows["start"].to_numpy(), sizes)
-        documents = np.lexsort((versions, ids))
-        rank = np.empty(len(ids), np.int64)
-        rank[documents] = np.cumsum(np.concatenate(
-            ([0], (np.diff(ids[documents]) != 0) | (np.diff(versions[documents]) != 0))))
-        found = repeated_windows(data, rank[row], places, window)
-        new = np.ones(len(found), bool)
-        new[1:] = np.diff(found) > 1
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(found))[:len(first)] - 1
+        _, row, places, found = _compare(rows, window)
+        first, last = _stretches(found)
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids[row[found[first]]]), pa.array(versions[row[found[first]]]),
-             pa.array(places[found[first]]), pa.array(places[found[last]] + window)],
+            [pa.array(rows["id"].to_numpy()[row[first]]), pa.array(rows["version"].to_numpy()[row[first]]),
+             pa.array(places[first]), pa.array(places[last] + window)],
             names=["id", "version", "start", "stop"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for batch in (b.slice(at, 1000) for b in batches for at in range(0, len(b), 1000)):
+        for batch in _portions(batches):
             held = pa.concat_tables([*([held] if held is not None else []), pa.Table.from_batches([batch])])
             if held.nbytes < SORT_STEP:
                 continue
@@ -296,6 +336,39 @@ def _sorted_spans(window: int):
     return run
 
 
+def _cut_again(window: int, gram: int):
+    """Cut segments into shorter ones by anchors of ``gram`` bytes.
+
+    Windows that start earlier in the same few segments are settled at once: their spans
+    have no segment. So a long run of one repeated word leaves only a few windows.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _portions(batches):
+            data, row, places, found = _compare(rows, window)
+            ids, versions = rows["id"].to_numpy(), rows["version"].to_numpy()
+            open_ = np.zeros(len(data), bool)
+            open_[:len(data) - window] = True
+            ends = np.flatnonzero(data == _END)
+            open_[ends[row] - np.arange(len(data)) < window] = False
+            open_[found] = False
+            first, last = _stretches(np.flatnonzero(open_))
+            sizes = last - first + window
+            offsets = np.concatenate(([0], np.cumsum(sizes)))
+            text, start, windows, anchors = window_runs(data[gather(first, sizes)], offsets, window, gram)
+            start = first[text] + start
+            parts = [data[a:b].tobytes() for a, b in zip(start.tolist(), (start + windows + window - 1).tolist())]
+            hashes = np.array([_hashed(part) for part in parts], np.int64).reshape(-1, 2)
+            first, last = _stretches(found)
+            for at, stop, rest in (
+                    (start, places[start] + windows + window - 1, [anchors, *hashes.T, parts]),
+                    (first, places[last] + window, [[None] * len(first)] * 4)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip([ids[row[at]], versions[row[at]], places[at], stop, *rest],
+                                                    [pa.int64()] * 7 + [pa.binary()])],
+                    names=["id", "version", "start", "stop", "anchor", "h1", "h2", "segment"])
+    return run
+
+
 def _merge(runs: list[dict]) -> list[list[int]]:
     merged: list[list[int]] = []
     for start, stop in sorted((r["start"], r["stop"]) for r in runs):
@@ -336,6 +409,10 @@ def remove_repeats(docs: DataFrame, window: int = 100, id_col: str = "doc_id", t
     meet under one anchor. Anchors seen once are dropped before any text moves. Equal
     segments are reduced to the earliest before the shuffle, so copies are settled by
     their hash; only different segments are sorted as suffixes, a few at a time.
+
+    Around a passage that many documents share, segments differ in the text beside it, so
+    very many may have one anchor. Such groups are cut again by longer anchors, at last by
+    whole windows. Equal windows still meet, and no group outgrows GROUP_BYTES.
     """
     document = ["id", "version"]
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
@@ -351,15 +428,32 @@ def remove_repeats(docs: DataFrame, window: int = 100, id_col: str = "doc_id", t
         _cut_segments(window), "id long, version long, start long, anchor long, h1 long, h2 long, segment binary"), "segments")
 
     place = F.struct(*[F.col("first")[c].alias(c) for c in (*document, "start")])
-    # The earliest of equal segments, with its text; copies meet in the map-side part of the aggregate.
-    firsts = saved(segments.groupBy("h1", "h2").agg(F.min(F.struct(*document, "start", "anchor", "segment")).alias("first"))
-                   .select("h1", "h2", place.alias("place"), F.col("first.anchor"), F.col("first.segment")), "first-segments")
-    copies = (segments.select(*document, "start", F.octet_length("segment").alias("size"), "h1", "h2")
-              .join(firsts.select("h1", "h2", "place"), ["h1", "h2"]).where(F.struct(*document, "start") != F.col("place"))
-              .select(*document, "start", (F.col("start") + F.col("size")).alias("stop")))
-    sorted_ = (firsts.select("place.*", "anchor", "segment").repartition("anchor").sortWithinPartitions("anchor")
-               .mapInArrow(_sorted_spans(window), "id long, version long, start long, stop long"))
-    spans = saved(copies.union(sorted_).groupBy(*document)
+    found, grams = [], gram_lengths(window)
+    for longer in [*grams[1:], None]:
+        # The earliest of equal segments, with its text; copies meet in the map-side part of the aggregate.
+        firsts = saved(segments.groupBy("h1", "h2").agg(F.min(F.struct(*document, "start", "anchor", "segment")).alias("first"))
+                       .select("h1", "h2", place.alias("place"), F.col("first.anchor"), F.col("first.segment"),
+                               F.octet_length("first.segment").alias("size")), "first-segments")
+        found.append(segments.select(*document, "start", F.octet_length("segment").alias("size"), "h1", "h2")
+                     .join(firsts.select("h1", "h2", "place"), ["h1", "h2"]).where(F.struct(*document, "start") != F.col("place"))
+                     .select(*document, "start", (F.col("start") + F.col("size")).alias("stop")))
+        rows = firsts.select("place.*", "anchor", "segment")
+        large = None
+        if longer:
+            large = saved(firsts.groupBy("anchor").agg(F.sum("size").alias("size")).where(F.col("size") > GROUP_BYTES)
+                          .select("anchor"), "large-groups")
+            large = None if large.isEmpty() else F.broadcast(large)  # at most one row for each GROUP_BYTES of segments
+        small = rows if large is None else rows.join(large, "anchor", "left_anti").select(rows.columns)
+        found.append(small.repartition("anchor").sortWithinPartitions("anchor")
+                     .mapInArrow(_sorted_spans(window), "id long, version long, start long, stop long"))
+        if large is None:
+            break
+        cut = saved(rows.join(large, "anchor").select(rows.columns).mapInArrow(
+            _cut_again(window, longer), "id long, version long, start long, stop long, anchor long, h1 long, h2 long, segment binary"),
+            "shorter-segments")
+        found.append(cut.where("segment is null").select(*document, "start", "stop"))
+        segments = cut.where("segment is not null").drop("stop")
+    spans = saved(reduce(DataFrame.union, found).groupBy(*document)
                   .agg(F.collect_list(F.struct("start", "stop")).alias("runs")), "repeated-spans")
     return texts.join(spans, document, "left").select("doc_id", "text", "runs").mapInArrow(
         _remove, "doc_id long, kept binary, removed array<struct<start: long, stop: long>>")
