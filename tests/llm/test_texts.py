@@ -191,6 +191,14 @@ def test_token_files_round_trip(spark, docs, texts):
     assert shard.document(len(shard.doc_ids) - 1).astype("<u4").tobytes() == ids_of(definition, texts[last])
 
 
+def test_no_frequent_pair_is_left_in_a_token_file():
+    random = np.random.default_rng(4)
+    ids = np.concatenate([np.tile(random.integers(0, 50, 300), 40), random.integers(0, 9, 3000)]).astype(np.uint32)
+    symbols, rules, lengths = token_files.compress(ids, 50)
+    assert np.unique(symbols[:-1] << 32 | symbols[1:], return_counts=True)[1].max() < token_files.LEAST_COUNT
+    assert lengths.max() > 16 and (token_files.expand(symbols, rules, 50) == ids).all()
+
+
 OPERATORS = {
     "lines": line_dedup.drop_shared_lines,
     "shards": lambda d: sharding.shard_documents(d, sharding.balanced_tree(7)),

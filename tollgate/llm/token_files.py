@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tollgate.llm.pieces import encoder, smaller_batches
+from tollgate.llm.pieces import encoder, gather, smaller_batches
 
 #: Tokens after which a shard is closed; a longer document has a shard of its own.
 SHARD_TOKENS = 1 << 20
@@ -25,9 +25,6 @@ SHARD_TOKENS = 1 << 20
 #: A pair must occur this often in a shard to become a symbol.
 LEAST_COUNT = 16
 
-#: Replacement stops after so many passes, or when one removes less than one symbol in LEAST_GAIN.
-PASSES, LEAST_GAIN = 4, 50
-
 _FIELDS = ("part long, shard long, n_tokens long, doc_ids binary, doc_known binary, doc_tokens binary, "
            "vocabulary long, rules binary, expansions binary, symbols binary")
 
@@ -36,26 +33,28 @@ def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray,
     """Symbols, rules and expansion lengths of the rules' symbols.
 
     ``rules[i]`` is the pair that symbol ``vocabulary + i`` stands for. A pass counts
-    all pairs and gives each left symbol its most frequent partner; in a run of
-    overlapping pairs every other one is replaced.
+    the pairs and gives each left symbol its most frequent partner; in a run of
+    overlapping pairs every other one is replaced. Passes end when no pair occurs
+    LEAST_COUNT times. Old pairs only become rarer, so a pass looks only at places whose
+    pair was frequent or is new.
     """
     symbols = ids.astype(np.int64)
     rules = np.zeros((0, 2), np.int64)
     lengths = np.ones(vocabulary, np.int64)
-    for _ in range(PASSES):
-        if len(symbols) < 2:
-            break
-        codes = np.sort(symbols[:-1] << 32 | symbols[1:])
+    places = np.arange(len(ids) - 1)
+    while len(places) >= LEAST_COUNT:
+        found = symbols[places] << 32 | symbols[places + 1]
+        codes = np.sort(found)
         first = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1])))
         counts = np.diff(np.append(first, len(codes)))
         often = counts >= LEAST_COUNT
         pairs, counts = codes[first[often]], counts[often]
-        pairs = pairs[np.argsort(counts, kind="stable")]
-        partner = np.full(vocabulary + len(rules), -1, np.int64)
-        partner[pairs >> 32] = pairs & 0xFFFFFFFF
-        hits = np.flatnonzero(partner[symbols[:-1]] == symbols[1:])
-        if not len(hits):
+        if not len(pairs):
             break
+        partner = np.full(vocabulary + len(rules), -1, np.int64)
+        by_count = pairs[np.argsort(counts, kind="stable")]
+        partner[by_count >> 32] = by_count & 0xFFFFFFFF
+        hits = places[partner[found >> 32] == found & 0xFFFFFFFF]
         run_start = np.maximum.accumulate(np.where(np.diff(hits, prepend=-2) > 1, hits, 0))
         hits = hits[(hits - run_start) % 2 == 0]
         lefts = np.flatnonzero(partner >= 0)
@@ -63,16 +62,24 @@ def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray,
         name[lefts] = vocabulary + len(rules) + np.arange(len(lefts))
         rules = np.concatenate((rules, np.stack((lefts, partner[lefts]), axis=1)))
         lengths = np.concatenate((lengths, lengths[lefts] + lengths[partner[lefts]]))
-        before = len(symbols)
+        # Hashed marks of the frequent pairs; a rare pair with the same mark only costs time.
+        marks = np.zeros(1 << 18, bool)
+        marks[_mark(pairs)] = True
+        look, stay = np.zeros(len(symbols), bool), np.ones(len(symbols), bool)
+        look[places[marks[_mark(found)]]] = True
         symbols[hits] = name[symbols[hits]]
-        stay = np.ones(before, bool)
         stay[hits + 1] = False
-        symbols = symbols[stay]
-        if (before - len(symbols)) * LEAST_GAIN < before:
-            break
+        look[hits] = True
+        look[hits[hits > 0] - 1] = True
+        symbols, look = symbols[stay], look[stay]
+        places = np.flatnonzero(look[:-1])
     return symbols, rules, lengths[vocabulary:]
 
 
+def _mark(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).view(np.int64)
+
+
 def expand(symbols: np.ndarray, rules: np.ndarray, vocabulary: int) -> np.ndarray:
     """The ids that symbols stand for."""
     symbols = symbols.astype(np.int64)
@@ -96,10 +103,14 @@ class Shard:
         self.doc_known = np.frombuffer(row["doc_known"], np.bool_)
         self.doc_starts = np.concatenate(([0], np.cumsum(np.frombuffer(row["doc_tokens"], "<i8"))))
         lengths = np.concatenate((np.ones(self.vocabulary, np.int64), np.frombuffer(row["expansions"], "<u4")))
+        self._lengths = lengths
         self._ends = np.cumsum(lengths[self.symbols])
 
     def all_tokens(self) -> np.ndarray:
-        return expand(self.symbols, self.rules, self.vocabulary)
+        """All ids; each symbol is expanded once and then copied to its places."""
+        once = expand(np.arange(len(self._lengths)), self.rules, self.vocabulary)
+        starts = np.cumsum(self._lengths) - self._lengths
+        return once[gather(starts[self.symbols], self._lengths[self.symbols])]
 
     def tokens(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` up to ``stop``; only symbols that cover them are expanded."""
