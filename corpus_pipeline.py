@@ -18,10 +18,13 @@ from tollgate.llm.shared import read_documents, saved
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take out documents that fail the quality rules or come from a rejected host.
 
-    If any row of a repeated id is rejected, all rows with that id go. A row with a null id stays.
+    Each row goes or stays by its own verdict, also if its id is null or repeated. The verdict
+    depends on text and host alone, so rows that agree in both and in the id share a key.
     """
-    rejected = host_rules.judge_documents(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    content = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("text", "source")]
+    keyed = docs.withColumn("row_key", F.struct("doc_id", F.xxhash64(*content).alias("content")))
+    rejected = host_rules.judge_documents(keyed, id_col="row_key").where(~F.col("kept")).select(F.col("doc_id").alias("row_key"))
+    return keyed.join(rejected, "row_key", "left_anti").select(docs.columns)
 
 
 def shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,10 +35,16 @@ def shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, distance=3)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group, the one with the smallest id; null ids come last.
+
+    Rows are numbered and written first, so that rows with equal or null ids are told apart.
+    """
+    rows = saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(rows, shingle_words=3, distance=3, id_col="row_key")
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_key")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first.row_key")
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
