@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import host_rules, line_dedup, mixing, packing, quality_model, repeats, sharding, simhash, token_files, vectors
+from tollgate.llm import filter_audit, hard_negatives, host_rules, language_id, line_dedup, mixing, packing, quality_model, repeats, sharding, simhash, token_files, vectors
 from tollgate.llm.pieces import read_definition
 from tollgate.llm.shared import read_documents
 from tollgate.session import run_dir
@@ -50,9 +50,14 @@ def host_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_rules.judge_documents(read_documents(spark, tables_dir))
 
 
+def is_held_out() -> Column:
+    """A fifth of all documents, chosen by id, that nothing is learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of each document; a fifth of all ids is never learned from."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = is_held_out()
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out)
     scores = quality_model.score_quality(read_documents(spark, tables_dir), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
@@ -90,3 +95,21 @@ def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(
         read_documents(spark, tables_dir), path, tokenizer_definition("byte_bpe_50k.json"), end_id=2)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def hard_negatives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh label is shifted by one, as noise in the labels."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", label), anchors=F.col("vec_id") % 50 == 0)
+
+
+def languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document; a fifth of all ids is never learned from."""
+    told = language_id.identify_languages(read_documents(spark, tables_dir), learn=~is_held_out())
+    return told.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def filter_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove in each of their 120 orders, by language."""
+    return filter_audit.audit_filters(read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
