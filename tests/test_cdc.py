@@ -68,6 +68,19 @@ def test_typed_rows_match_python_decoder(spark):
     assert got == expected()
 
 
+def test_numbers_keep_their_text_and_junk_stays_junk(spark):
+    """Made-up messages: number text as written, numbers inside strings, repeated names, and near-JSON."""
+    image = '{"data":[{"withdraw_amount":%s,"address":"x \\" 1.0, 2.50","id":"12\\n","chain":1,"chain":2.0}]}'
+    texts = {"0.50": "0.50", "1.0": "1.0", "1e3": "1e3", "-0.0": "-0.0", "123456789012345678901234567890.10": "123456789012345678901234567890.10"}
+    bad = ["01", "+1", "1.", ".5", "- 1", "1 2", "{1:2}"]
+    values = [image % t for t in [*texts, *bad]]
+    df = spark.createDataFrame([(0, i, None, None, v) for i, v in enumerate(values)],
+                               "topic_partition int, msg_offset bigint, broker_ts timestamp, msg_key string, value string")
+    rows = {r.msg_offset: r for r in cdc.decoded_images(df).collect()}
+    assert [rows[i].withdraw_amount for i in range(len(texts))] == list(texts.values()) and len(rows) == len(texts)
+    assert all(r.address == 'x " 1.0, 2.50' and r.id is None and r.chain == "2.0" for r in rows.values())
+
+
 def test_event_time_keeps_late_rows(spark):
     df = spark.createDataFrame([(0, 1, 0, 1700000000000), (0, 2, 0, None)],
                                "topic_partition int, msg_offset bigint, pos int, create_at bigint")

@@ -125,3 +125,18 @@ def test_summary_counts_every_request(decided):
     assert sum(r.alerts for r in summary) == DC.alertable_filter(results).count()
     by = {(r.decision_source, r.decision): r.requests for r in summary}
     assert by[("NO_DATA", "HOLD")] == 1 and by[("RULE_ENGINE_DEFAULT_PASS", "PASS")] == 3
+
+
+def test_two_runs_leave_the_log_of_one(spark, sf001, tmp_path):
+    from tests.compare import rows
+    from tollgate.plans import decisions
+
+    def log_rows(df):
+        return rows(df.toPandas(), df.columns)
+
+    once = decisions.decision_log_job(spark, sf001)
+    assert log_rows(decisions.decision_log_replay_job(spark, sf001)) == log_rows(once)
+    # A run that stopped part-way left some of its rows; the next one adds the rest.
+    part = str(tmp_path / "log")
+    once.where("stage = 1 and invocation_id % 3 = 0").write.parquet(part)
+    assert log_rows(decisions.decision_log_job(spark, sf001, log_dir=part)) == log_rows(once)

@@ -100,3 +100,16 @@ def test_backtest_counts_sum_to_rows(spark):
     back = {r.rule_name: r.first_hits for r in RU.rule_backtest(spark, f, rules).collect()}
     assert back["zero pnl"] == 3 and back["NO_HIT"] == 3 and back["sanctioned"] == 0
     assert sum(back.values()) == 6
+
+
+def test_a_row_error_is_no_hit_on_that_row_only(spark):
+    """An overflow, a division by zero and a bad cast, also where the failing part occurs twice."""
+    predicates = ["ip_density * 100000 > 5 and ip_density * 100000 < 2000000000", "10 div device_density >= 1 or 10 div device_density < 0",
+                  "cast(chain as int) > 2", "withdraw_currency + 1 > 3 -- text is read as a number"]
+    rows = [{"ip_density": 100000, "device_density": 0, "chain": "x", "withdraw_currency": "y"},
+            {"ip_density": 1}, {"device_density": 2}, {"chain": "3"}, {"withdraw_currency": "5"}]
+    table = [{"rule_id": i, "rule_name": str(i), "logic_expression": p, "action": "HOLD", "priority": i, "status": "ACTIVE"}
+             for i, p in enumerate(predicates)]
+    rows = features(spark, [{"txn_id": str(i), "user_code": "1", **r} for i, r in enumerate(rows)])
+    hits = RU.rule_first_match(spark, rows, frame(spark, "risk_rules", table)).collect()
+    assert {r.txn_id: r.hit_rule_id for r in hits} == {"0": None, "1": 0, "2": 1, "3": 2, "4": 3}

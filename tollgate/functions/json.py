@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 END_MARKER = "end of the parsed text"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+
+# A JSON number that is a value, after anything that is no number and whole strings.
+NUMBER_VALUE = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+                r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?!\s*:)")
 
 
 def parse(text: Column | str) -> Column:
@@ -28,6 +32,11 @@ def parse(text: Column | str) -> Column:
     return F.when(ends, F.try_variant_get(listed, "$[0]", "variant"))
 
 
+def numbers_as_text(text: Column | str) -> Column:
+    """JSON text with every number turned into a string, as parsing would drop trailing zeros."""
+    return F.regexp_replace(text, NUMBER_VALUE, '$1"$2"')
+
+
 def member(v: Column, name: str) -> Column:
     """The named member of a JSON object as a VARIANT; null when absent."""
     return F.try_variant_get(v, f"$.{name}", "variant")

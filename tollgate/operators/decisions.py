@@ -41,6 +41,8 @@ RULE_ENGINE_DEFAULT_PASS = "RULE_ENGINE_DEFAULT_PASS"
 STAGE_TYPE = ("struct<decision:string,primary_threat:string,risk_score:int,decision_source:string,"
               "narrative:string,confidence:double,rule_alignment:string>")
 
+LOG_KEY = REQUEST_KEY + ["stage"]
+
 OUTPUT_COLUMNS = REQUEST_KEY + ["user_code", "txn_id", "requested_txn_id", "match_kind", "decision", "reasons",
                                 "risk_score", "primary_threat", "decision_source", "withdrawal_amount",
                                 "withdraw_currency"]

@@ -263,12 +263,10 @@ def time_features() -> dict[str, Column]:
     gap = F.try_subtract(t, sdep)
     return {
         "account_maturity": F.expr(f"try_subtract(create_at, profile_create_at) div {MS_PER_DAY}").try_cast("int"),
-        "hours_since_fiat_deposit": F.when(t.isNull(), F.lit(None).cast("double"))
-        .when(dep.isNull(), F.lit(NO_DEPOSIT_HOURS))
+        "hours_since_fiat_deposit": F.when(dep.isNull(), F.lit(NO_DEPOSIT_HOURS))
         .otherwise(F.try_subtract(t, dep).cast("double") / float(MS_PER_HOUR)),
         "rapid_cycling": F.coalesce((gap >= 0) & (gap <= RAPID_CYCLING_MS), F.lit(False)),
-        "time_since_user_login": F.when(t.isNull(), F.lit(None).cast("int"))
-        .when(login.isNull() | (t <= login), F.lit(NO_LOGIN_MINUTES))
+        "time_since_user_login": F.when(login.isNull() | (t <= login), F.lit(NO_LOGIN_MINUTES))
         .otherwise(F.expr("try_subtract(create_at, last_login_ts) div 60000").try_cast("int")),
     }
 

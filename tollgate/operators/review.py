@@ -10,6 +10,7 @@ branches on them.
 from __future__ import annotations
 
 import json
+import re
 import time
 from collections.abc import Callable, Iterator
 
@@ -58,19 +59,24 @@ def review_case(holds: DataFrame) -> DataFrame:
                  F.col("hit.rule_name").alias("rule_name"), F.col("hit.narrative").alias("rule_narrative"))
         .alias("rule_engine")), {"ignoreNullFields": "false"})
     return holds.select("user_code", "txn_id", case.alias("case_json"),
-                        F.concat(F.lit(REVIEW_INSTRUCTIONS + "\n\nCase JSON:\n"), case).alias("prompt"))
+                        F.concat(F.lit(REVIEW_INSTRUCTIONS + "\n\nThe withdrawal and its rule:\n"), case).alias("prompt"))
 
 
 def _strip(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def _numeric_or_absent(f: J.Fields, name: str, integral: bool) -> Column:
-    """The member is absent, null, falsy or a number the verdict parser accepts."""
+# Text that counts as a number: whole for scores, any decimal number for confidences.
+WHOLE_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+VERDICT_NUMBERS = {"risk_score": WHOLE_TEXT, "confidence": DECIMAL_TEXT}
+
+
+def _numeric_or_absent(f: J.Fields, name: str) -> Column:
+    """The member is absent, null, a JSON number or the text of one."""
     t = f.t(name)
-    s = J.as_string(f.v(name))
-    text_ok = (s == "") | (s.rlike(r"^\s*[+-]?[0-9]+\s*$") if integral else s.try_cast("double").isNotNull())
-    return (f.v(name).isNull() | (t == "VOID") | J._numeric_type(t) | (t == "BOOLEAN")
+    text_ok = J.as_string(f.v(name)).rlike(VERDICT_NUMBERS[name])
+    return (f.v(name).isNull() | (t == "VOID") | J._numeric_type(t)
             | ((t == "STRING") & F.coalesce(text_ok, F.lit(False))))
 
 
@@ -102,7 +108,7 @@ def classify_attempts(responses: DataFrame) -> DataFrame:
               .when(empty, F.lit("STOP"))
               .when(F.col("_clean").isNull() | ~F.coalesce(F.col("_vt").startswith("OBJECT"), F.lit(False)),
                     F.lit("RETRY"))
-              .when(~_numeric_or_absent(f, "risk_score", True) | ~_numeric_or_absent(f, "confidence", False),
+              .when(~_numeric_or_absent(f, "risk_score") | ~_numeric_or_absent(f, "confidence"),
                     F.lit("RETRY"))
               .otherwise(F.lit("ANSWER")))
     return staged.select("response_id", "txn_id", "attempt", "requested_at", status.alias("status"),
@@ -257,7 +263,13 @@ def _usable_body(body: str | None) -> bool:
             return True
         text = answer["candidates"][0]["content"]["parts"][0]["text"]
         verdict = json.loads(text.replace("```json", "").replace("```", ""))
-        int(verdict.get("risk_score") or 0), float(verdict.get("confidence") or 0)
-    except (ValueError, TypeError, LookupError, AttributeError, OverflowError):
+        return all(_is_number(verdict.get(name), text) for name, text in VERDICT_NUMBERS.items())
+    except (ValueError, TypeError, LookupError, AttributeError):
         return False
-    return True
+
+
+def _is_number(value: object, text: str) -> bool:
+    """Whether a verdict's member is absent, null, a number or the text of one."""
+    if isinstance(value, str):
+        return re.search(text, value) is not None
+    return value is None or (isinstance(value, (int, float)) and not isinstance(value, bool))

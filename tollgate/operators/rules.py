@@ -8,16 +8,19 @@ projection inside whole-stage codegen.
 
 Error isolation: each predicate is analysed against the feature schema
 first, and one that does not parse, names a missing column or function, or
-is not boolean is reported and skipped. Row-level errors (a division by
-zero, a bad cast) are isolated by analysing the classifier with ANSI mode
-off, so such a predicate yields null for that row, which counts as no hit.
+is not boolean is reported and skipped. A predicate that calculates or calls a
+function can fail on single rows (an overflow, a division by zero, a bad cast). It is
+analysed in ANSI mode, in which such a row is an error, and evaluated inside
+``try_to_binary``, which turns the error into null: no hit on that row.
 """
 
 from __future__ import annotations
 
+import re
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.logger import PySparkLogger
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,11 +43,11 @@ class Rule:
 
 
 @contextmanager
-def lenient_arithmetic(spark: SparkSession):
-    """Analyse expressions with ANSI mode off, restoring the setting after."""
+def arithmetic(spark: SparkSession, strict: bool):
+    """Analyse expressions with ANSI mode on (``strict``) or off, restoring the setting after."""
     key = "spark.sql.ansi.enabled"
     old = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
+    spark.conf.set(key, str(strict).lower())
     try:
         yield
     finally:
@@ -101,7 +104,7 @@ def is_valid(spark: SparkSession, rule: Rule, probe: DataFrame) -> bool:
     if not rule.logic_expression or not rule.logic_expression.strip():
         return False
     try:
-        with lenient_arithmetic(spark), quiet_analysis_errors():
+        with arithmetic(spark, strict=False), quiet_analysis_errors():
             field = probe.select(F.expr(rule.logic_expression).alias("p")).schema["p"]
     except Exception:
         return False
@@ -151,8 +154,27 @@ def rule_inputs(features: DataFrame) -> DataFrame:
                                  for f in features.schema.fields])
 
 
-def hit_struct(rules: list[Rule]) -> Column:
-    """The first-matching rule as a struct, null when none holds."""
+def can_fail(rule: Rule) -> bool:
+    """Whether a predicate may raise an error on a row: it calculates or calls something."""
+    return re.search(r"[-+*/%(]", rule.logic_expression) is not None
+
+
+def guarded(rule: Rule, columns: list[str]) -> Column:
+    """Whether a predicate holds, null on rows where it raises an error.
+
+    Spark may calculate an expression that occurs twice ahead of, and so outside, the guard. It
+    leaves the bodies of lambda functions alone, so the columns are handed to the
+    predicate as lambda variables of the same names.
+    """
+    body = f"{rule.logic_expression}\n"
+    for name in columns:
+        if re.search(rf"\b{re.escape(name)}\b", body, re.IGNORECASE):
+            body = f"exists(array(`{name}`), `{name}` -> {body})"
+    return F.try_to_binary(F.expr(body).cast("string"), F.lit("utf-8")).cast("string") == "true"
+
+
+def hit_struct(rules: list[Rule], holds: list[Column]) -> Column:
+    """The first rule that holds as a struct, null when none does."""
     if not rules:
         return F.lit(None).cast("struct<rule_id:int,rule_name:string,action:string,narrative:string>")
     table = F.array(*[F.struct(F.lit(r.rule_id).cast("int").alias("rule_id"),
@@ -160,7 +182,7 @@ def hit_struct(rules: list[Rule]) -> Column:
                                F.lit(r.action).cast("string").alias("action"),
                                F.lit(f"[Rule #{r.rule_id}] {r.narrative}").alias("narrative"))
                       for r in rules])
-    first = F.coalesce(*[F.when(F.expr(r.logic_expression), F.lit(i + 1)) for i, r in enumerate(rules)])
+    first = F.coalesce(*[F.when(held, F.lit(i + 1)) for i, held in enumerate(holds)])
     return F.when(first.isNotNull(), F.element_at(table, first))
 
 
@@ -168,10 +190,26 @@ def with_first_hit(spark: SparkSession, inputs: DataFrame, rules: list[Rule], na
     """Add the first-matching rule of each row as struct column ``name``.
 
     A micro-batch belongs to a session of its own, so the arithmetic mode is set
-    on the session of the rows.
+    on the session of the rows. A guarded predicate that is valid only with
+    ANSI mode off, such as one that adds a number to a text, is evaluated that way.
     """
-    with lenient_arithmetic(inputs.sparkSession):
-        return inputs.withColumn(name, hit_struct(rules))
+    session, columns = inputs.sparkSession, inputs.columns
+    holds, guards = [], {}
+    for place, rule in enumerate(rules):
+        holds.append(F.expr(rule.logic_expression))
+        if can_fail(rule):
+            guard = guarded(rule, columns)
+            try:
+                with arithmetic(session, strict=True), quiet_analysis_errors():
+                    inputs.select(guard)
+            except AnalysisException:
+                continue
+            guards[f"_holds_{place}"], holds[place] = guard, F.col(f"_holds_{place}")
+    if guards:
+        with arithmetic(session, strict=True):
+            inputs = inputs.withColumns(guards)
+    with arithmetic(session, strict=False):
+        return inputs.withColumn(name, hit_struct(rules, holds)).drop(*guards)
 
 
 def rule_first_match(spark: SparkSession, features: DataFrame, rules: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ changes (rows with an order key, deletions as tombstones) into its own
 folder named by batch id, so a replayed batch overwrites its own folder and
 never duplicates rows, and no batch rewrites the whole table. Reading the
 current table takes, per key, the change with the greatest order key, and
-the base row for keys without changes. ``compact`` folds the changes into a
-new base when they pile up.
+the base row for keys without changes. ``compact`` folds the changes into one
+set when they pile up.
 """
 
 from __future__ import annotations
@@ -41,6 +41,11 @@ def merge_on_read(base: DataFrame, changes: DataFrame | None, key: list[str], or
     return kept.unionByName(latest.where(~F.col(DELETED)).select(*base.columns))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _has_data(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -61,13 +66,15 @@ class ChangeLog:
         """Write the changes of one batch; rewriting a batch replaces its folder."""
         changes.write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id}")
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """All written change sets (only those of earlier batches with ``before``)."""
+    def read(self, before: int | None = None, after: int | None = None) -> DataFrame | None:
+        """All written change sets (with ``before`` or ``after`` only those of earlier or later batches)."""
         if not _has_data(self.spark, self.folder):
             return None
         rows = self.spark.read.parquet(self.folder)
         if before is not None:
             rows = rows.where(F.col("batch") < before)
+        if after is not None:
+            rows = rows.where(F.col("batch") > after)
         return rows.drop("batch")
 
 
@@ -129,21 +136,17 @@ class KeyedTable:
                 done.append(int(name[len("upto="):]))
         return sorted(done)
 
-    def current(self, before: int | None = None) -> DataFrame:
+    def all_changes(self, before: int | None = None) -> DataFrame | None:
+        """The newest snapshot and the change sets after it, with order columns and deletions."""
         snaps = [b for b in self._snapshots() if before is None or b < before]
-        changes = self.changes.read(before)
-        if snaps:
-            upto = snaps[-1]
-            start = self.spark.read.parquet(f"{self.folder}/snapshots/upto={upto}")
-            if changes is not None:
-                changes = self.spark.read.parquet(self.changes.folder)
-                changes = changes.where(F.col("batch") > upto)
-                if before is not None:
-                    changes = changes.where(F.col("batch") < before)
-                changes = changes.drop("batch")
-        else:
-            start = self.base
-        return merge_on_read(start, changes, self.key, self.order)
+        changes = self.changes.read(before, after=snaps[-1] if snaps else None)
+        if not snaps:
+            return changes
+        snapshot = self.spark.read.parquet(f"{self.folder}/snapshots/upto={snaps[-1]}")
+        return snapshot if changes is None else snapshot.unionByName(changes)
+
+    def current(self, before: int | None = None) -> DataFrame:
+        return merge_on_read(self.base, self.all_changes(before), self.key, self.order)
 
     def write(self, batch_id: int, changes: DataFrame) -> None:
         self.changes.write(batch_id, changes)
@@ -151,6 +154,25 @@ class KeyedTable:
             self.compact(batch_id)
 
     def compact(self, batch_id: int) -> None:
-        """Write the table as of the end of ``batch_id`` as a snapshot."""
-        (self.current(before=batch_id + 1).write.mode("overwrite")
-         .parquet(f"{self.folder}/snapshots/upto={batch_id}"))
+        """Write each changed key's newest change as of the end of ``batch_id`` as a snapshot.
+
+        It keeps the order columns and the deletions: an older change that arrives
+        later must neither replace a newer row nor bring a deleted one back.
+        """
+        changes = self.all_changes(before=batch_id + 1)
+        if changes is not None:
+            (latest_per_key(changes, self.key, self.order).write.mode("overwrite")
+             .parquet(f"{self.folder}/snapshots/upto={batch_id}"))
+
+
+def append_missing(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Append the rows whose key a log does not hold yet, and return the whole log.
+
+    A run that stopped part-way left whole files of rows, and the next run adds what is missing.
+    Runs on one log must not overlap.
+    """
+    spark = rows.sparkSession
+    if _exists(spark, path):
+        rows = rows.join(spark.read.schema(rows.schema).parquet(path).select(*key), key, "left_anti").select(rows.columns)
+    rows.dropDuplicates(key).write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

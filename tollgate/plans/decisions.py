@@ -11,12 +11,13 @@ from tollgate.operators import enrichment as EN
 from tollgate.operators import requests as RQ
 from tollgate.operators import review as RV
 from tollgate.operators import rules as RU
-from tollgate.session import run_all, run_dir, use_utc, work_dir, written
+from tollgate.operators import tables as TB
+from tollgate.session import run_all, run_dir, apply_session_rules, work_dir, written
 from tollgate.sources.tables import FEATURE_COLUMNS, Tables
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
-    use_utc(spark)
+    apply_session_rules(spark)
     return Tables(spark, tables_dir)
 
 
@@ -137,9 +138,20 @@ def default_pass_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DC.default_pass(_decided(spark, tables_dir))
 
 
-def decision_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log rows of every decision stage."""
-    return DC.decision_log(_decided(spark, tables_dir))
+def decision_log_job(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Append the log rows of every decision stage to the decision log and return the whole log.
+
+    Rows that the log in ``log_dir`` holds already are not added again, so a run may be repeated.
+    """
+    log = log_dir or f"{run_dir(spark, 'decision_log')}/log"
+    return TB.append_missing(DC.decision_log(_decided(spark, tables_dir)), log, DC.LOG_KEY)
+
+
+def decision_log_replay_job(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Deliver all invocations in two runs that share one log, and return the log after the second."""
+    log = log_dir or f"{run_dir(spark, 'decision_log_replay')}/log"
+    decision_log_job(spark, tables_dir, log)
+    return decision_log_job(spark, tables_dir, log)
 
 
 def decision_confidence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,9 +174,11 @@ def alert_outbox_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DC.alert_outbox(decision_output_job(spark, tables_dir))
 
 
-def decide_job(spark: SparkSession, tables_dir: str, reviewer_configured: bool = True) -> DataFrame:
+def decide_job(spark: SparkSession, tables_dir: str, reviewer_configured: bool = True, log_dir: str | None = None) -> DataFrame:
     """Decide every accepted request and write the log, the outbox and the dead letters.
 
+    Log rows go to the log in ``log_dir``, a new one by default; rows that it holds stay as they are.
+
     The decided requests are written once and every output is derived from
     that table, so the review and rule work runs once and each request's
     results are written once even when tasks are retried (every write
@@ -179,7 +193,7 @@ def decide_job(spark: SparkSession, tables_dir: str, reviewer_configured: bool =
     results = DC.decision_output(decided)
     dead = RQ.reject_routing(t.handler_invocations, trig).where(F.col("reason").isNotNull())
     run_all([
-        lambda: DC.decision_log(decided).write.mode("overwrite").parquet(f"{base}/decision_log"),
+        lambda: TB.append_missing(DC.decision_log(decided), log_dir or f"{base}/decision_log", DC.LOG_KEY),
         lambda: DC.alert_outbox(results).write.mode("overwrite").parquet(f"{base}/alert_outbox"),
         lambda: dead.write.mode("overwrite").parquet(f"{base}/dead_letter"),
     ])

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tollgate.operators import enrichment as EN
 from tollgate.operators import requests as RQ
-from tollgate.session import run_all, run_dir, use_utc, work_dir
+from tollgate.session import run_all, run_dir, apply_session_rules, work_dir
 from tollgate.sources import cdc
 from tollgate.sources.tables import Tables
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
-    use_utc(spark)
+    apply_session_rules(spark)
     return Tables(spark, tables_dir)
 
 

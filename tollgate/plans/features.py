@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollgate.operators import dimensions as D
 from tollgate.operators import features as FT
-from tollgate.session import use_utc
+from tollgate.session import apply_session_rules
 from tollgate.sources import cdc
 from tollgate.sources.cdc import IMAGE_KEY
 from tollgate.sources.tables import Tables
@@ -20,13 +20,13 @@ def feature_sources(t: Tables, as_of=None, normalize_chain: bool = False) -> FT.
 
 
 def _upsert_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    apply_session_rules(spark)
     return cdc.upsert_images(cdc.decoded_images(Tables(spark, tables_dir).withdraw_messages))
 
 
 def cdc_typed_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed row images of the withdrawal change feed."""
-    use_utc(spark)
+    apply_session_rules(spark)
     return cdc.decoded_images(Tables(spark, tables_dir).withdraw_messages)
 
 
@@ -110,7 +110,7 @@ def greylist_flags_job(spark: SparkSession, tables_dir: str, as_of=None) -> Data
 def risk_features_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The 43-column feature row of every inserted or updated withdrawal image."""
     t = Tables(spark, tables_dir)
-    use_utc(spark)
+    apply_session_rules(spark)
     images = cdc.decoded_images(t.withdraw_messages)
     return FT.risk_features(images, feature_sources(t, as_of))
 
@@ -118,7 +118,7 @@ def risk_features_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
 # Activity-derived lookup tables.
 
 def _activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    apply_session_rules(spark)
     return Tables(spark, tables_dir).account_activity
 
 

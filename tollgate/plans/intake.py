@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgate.operators import requests as R
-from tollgate.session import run_dir, use_utc
+from tollgate.session import run_dir, apply_session_rules
 from tollgate.sources import triggers as T
 from tollgate.sources.tables import Tables
 
 
 def _invocations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    apply_session_rules(spark)
     return Tables(spark, tables_dir).handler_invocations
 
 

@@ -12,7 +12,7 @@ from tollgate.operators import dimensions as D
 from tollgate.operators import tables as TB
 from tollgate.operators import upserts as UP
 from tollgate.plans.features import feature_sources
-from tollgate.session import run_all, run_dir, use_utc, written
+from tollgate.session import run_all, run_dir, apply_session_rules, written
 from tollgate.sources import cdc
 from tollgate.sources.tables import Tables
 
@@ -23,7 +23,7 @@ def feature_upsert_job(spark: SparkSession, tables_dir: str, as_of=None, apply_d
     The merged table is written to a new folder (never over the table being
     read) and its key is checked for uniqueness before it is returned.
     """
-    use_utc(spark)
+    apply_session_rules(spark)
     t = Tables(spark, tables_dir)
     images = cdc.decoded_images(t.withdraw_messages)
     folder = run_dir(spark, "feature_upsert")
@@ -64,7 +64,7 @@ def dimension_refresh_job(spark: SparkSession, tables_dir: str, as_of=None, publ
     (``read_lookups`` picks the latest complete one). Returns the row count
     of every published table.
     """
-    use_utc(spark)
+    apply_session_rules(spark)
     t = Tables(spark, tables_dir)
     stamp = as_datetime(as_of).strftime("%Y-%m-%dT%H-%M-%SZ")
     base = publish_dir or run_dir(spark, "lookup_tables")
@@ -116,7 +116,7 @@ def dimension_scan_job(spark: SparkSession, tables_dir: str, as_of=None) -> Data
     Shows what the feature job can find, and which keys are not unique. Rows
     with a null key cannot be found and are left out; inactive list entries stay.
     """
-    use_utc(spark)
+    apply_session_rules(spark)
     t = Tables(spark, tables_dir)
     tables = [(F.lit(name), table, key) for name, (table, key) in
               lookup_tables(t.account_activity, t.user_profiles, as_of).items()]

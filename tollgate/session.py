@@ -40,10 +40,11 @@ def build_session(master: str | None = None, app_name: str = "tollgate",
     return spark
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Run in UTC: zone-less times in payloads are read as UTC."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def apply_session_rules(spark: SparkSession) -> None:
+    """Settings that results depend on: zone-less times are read as UTC, and of repeated JSON names the last counts."""
+    for key, value in (("spark.sql.session.timeZone", "UTC"), ("spark.sql.variant.allowDuplicateKeys", "true")):
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def work_dir(spark: SparkSession) -> str:

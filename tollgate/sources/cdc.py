@@ -32,33 +32,40 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
-def cdc_typed_rows(messages: DataFrame) -> DataFrame:
+def cdc_typed_rows(messages: DataFrame, with_state: bool = False) -> DataFrame:
     """Typed row images, one per JSON object in each message's ``data`` list.
 
     A value that is not a JSON object, or whose ``data`` is not a list,
     yields nothing. ``op`` is the message type, unfiltered. Fields are read
     by their exact names: the four ids and times become BIGINT when they
     hold an integer or a string of decimal digits, the text fields keep the
-    JSON string or the text of a number.
+    JSON string or the text of a number as written. ``with_state`` adds the row's ``status`` and
+    ``es``, the time of the change in the source database.
     """
-    msg = J.parse("value")
+    texts = TEXT_FIELDS + ["status"] if with_state else TEXT_FIELDS
+    es = [J.integer(J.member(F.col("_msg"), "es")).alias("es")] if with_state else []
+    msg = J.parse(J.numbers_as_text("value"))
     exploded = (messages
                 .select(*MESSAGE_KEY, "broker_ts", msg.alias("_msg"))
                 .select(*MESSAGE_KEY, "broker_ts",
-                        J.as_string(J.member(F.col("_msg"), "type")).alias("op"),
+                        J.as_string(J.member(F.col("_msg"), "type")).alias("op"), *es,
                         F.posexplode(J.as_array(J.member(F.col("_msg"), "data"))).alias("pos", "_row"))
                 .where(J.is_object(F.col("_row"))))
-    staged, f = J.Fields.add(exploded, F.col("_row"), INTEGER_FIELDS + TEXT_FIELDS, "_f_")
+    staged, f = J.Fields.add(exploded, F.col("_row"), INTEGER_FIELDS + texts, "_f_")
     return staged.select(
         *MESSAGE_KEY, F.col("pos").cast("int").alias("pos"), "broker_ts", "op",
         *[f.integer(n).alias(n) for n in INTEGER_FIELDS],
-        *[f.text_or_number(n).alias(n) for n in TEXT_FIELDS],
+        *[f.text_or_number(n).alias(n) for n in texts], *(["es"] if with_state else []),
     )
 
 
-def decoded_images(messages: DataFrame) -> DataFrame:
-    """Row images of the distinct messages of a feed."""
-    return cdc_typed_rows(distinct_messages(messages))
+def decoded_images(messages: DataFrame, with_state: bool = False) -> DataFrame:
+    """Row images of the distinct messages of a feed.
+
+    Copies of a message give equal images, so they are dropped after decoding, when the
+    rows that go through the shuffle are small.
+    """
+    return cdc_typed_rows(messages, with_state).distinct()
 
 
 def upsert_images(images: DataFrame) -> DataFrame:

@@ -16,9 +16,10 @@ from tollgate.operators import requests as RQ
 from tollgate.operators import rules as RU
 from tollgate.operators import tables as TB
 from tollgate.operators import upserts as UP
+from tollgate.operators import withdrawals as WD
 from tollgate.plans.features import feature_sources
 from tollgate.plans.tables import read_lookups
-from tollgate.session import run_all, run_dir, use_utc
+from tollgate.session import run_all, run_dir, apply_session_rules
 from tollgate.sources import cdc
 from tollgate.sources.tables import FEATURE_COLUMNS, SCHEMAS, Tables, read_stream
 from tollgate.streaming.rulebook import RuleBook
@@ -46,7 +47,7 @@ def cdc_stream_source(spark: SparkSession, tables_dir: str, state_dir: str | Non
     writes its messages into its own batch folder; the offsets are
     checkpointed, so a restart resumes after the last committed batch.
     """
-    use_utc(spark)
+    apply_session_rules(spark)
     state = state_dir or run_dir(spark, "cdc_stream_source")
     landed = TB.ChangeLog(spark, f"{state}/messages")
 
@@ -60,11 +61,27 @@ def cdc_stream_source(spark: SparkSession, tables_dir: str, state_dir: str | Non
     return cdc.distinct_messages(rows.select("topic_partition", "msg_offset", "broker_ts", "msg_key", "value"))
 
 
+def withdrawals_current(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                        messages: DataFrame | None = None, every: str | None = None, compact_every: int = 50) -> DataFrame:
+    """Keep a table of all withdrawals as the source database has them now, one row per id.
+
+    Each micro-batch writes the newest change of every withdrawal it mentions. Changes are
+    ordered by their time in the source database, so neither late nor repeated messages
+    alter the result, and a deleted withdrawal stays deleted.
+    """
+    apply_session_rules(spark)
+    state = state_dir or run_dir(spark, "withdrawals_current")
+    table = TB.KeyedTable(spark, spark.createDataFrame([], WD.COLUMNS), f"{state}/withdrawals", WD.KEY, WD.ORDER, compact_every)
+    run(messages if messages is not None else message_stream(spark, tables_dir),
+        lambda batch, batch_id: table.write(batch_id, WD.withdrawal_changes(batch)), f"{state}/checkpoint", every)
+    return table.current()
+
+
 # Features.
 
 def stream_features(spark: SparkSession, tables_dir: str, as_of=None, apply_deletes: bool = False,
                     state_dir: str | None = None, lookups_dir: str | None = None,
-                    messages: DataFrame | None = None, every: str | None = None) -> DataFrame:
+                    messages: DataFrame | None = None, every: str | None = None, compact_every: int = 50) -> DataFrame:
     """Continuously upsert feature rows of the change feed into the feature table.
 
     Each micro-batch decodes its messages (unparsable ones yield nothing),
@@ -79,9 +96,10 @@ def stream_features(spark: SparkSession, tables_dir: str, as_of=None, apply_dele
     the activity ledger, so a batch costs work in proportion to its
     messages and the keyed tables it joins, not to the ledger.
     """
-    use_utc(spark)
+    apply_session_rules(spark)
     state = state_dir or run_dir(spark, "stream_features")
-    changes = TB.ChangeLog(spark, f"{state}/feature_changes")
+    base = Tables(spark, tables_dir).feature_store.select(*FEATURE_COLUMNS)
+    table = TB.KeyedTable(spark, base, f"{state}/feature_store", UP.FEATURE_KEY, UP.ORDER, compact_every)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         t = Tables(spark, tables_dir)
@@ -90,11 +108,10 @@ def stream_features(spark: SparkSession, tables_dir: str, as_of=None, apply_dele
         src.lookup_folder = f"{state}/lookups"
         if lookups_dir:
             src.lookups = read_lookups(spark, lookups_dir)
-        changes.write(batch_id, UP.feature_changes(images, src, apply_deletes))
+        table.write(batch_id, UP.feature_changes(images, src, apply_deletes))
 
     run(messages if messages is not None else message_stream(spark, tables_dir), upsert, f"{state}/checkpoint", every)
-    base = Tables(spark, tables_dir).feature_store
-    return TB.merge_on_read(base.select(*FEATURE_COLUMNS), changes.read(), UP.FEATURE_KEY, UP.ORDER)
+    return table.current()
 
 
 # Enrichment.
@@ -132,7 +149,7 @@ def stream_enrichment(spark: SparkSession, tables_dir: str, as_of=None, state_di
     distinct due key once, and write the changed cache rows. Returns both
     caches after the last batch.
     """
-    use_utc(spark)
+    apply_session_rules(spark)
     state = state_dir or run_dir(spark, "stream_enrichment")
     caches = CacheTables(spark, tables_dir, state, compact_every)
     dead = TB.ChangeLog(spark, f"{state}/dead_letter")
@@ -154,19 +171,21 @@ def stream_enrichment(spark: SparkSession, tables_dir: str, as_of=None, state_di
 
 def stream_decisions(spark: SparkSession, tables_dir: str, reviewer_configured: bool = True,
                      state_dir: str | None = None, rulebook: RuleBook | None = None,
-                     every: str | None = None) -> DataFrame:
+                     every: str | None = None, log_dir: str | None = None) -> DataFrame:
     """Continuously decide decision handler invocations.
 
     Features, rules and recorded reviews are read again for every
-    micro-batch. Each batch writes its results, log rows, alert outbox and
+    micro-batch. Each batch writes its results, alert outbox and
     dead letters into its own folders, so a request is decided once even
-    when a batch is replayed after a restart. The ids of handled invocations are
+    when a batch is replayed after a restart. Log rows are appended to the log in ``log_dir``, which
+    other jobs may have begun, unless it holds them. The ids of handled invocations are
     kept too: one that is delivered again in a later batch is left out.
     """
-    use_utc(spark)
+    apply_session_rules(spark)
     state = state_dir or run_dir(spark, "stream_decisions")
     book = rulebook or RuleBook(lambda: Tables(spark, tables_dir).risk_rules, ttl_seconds=0)
-    out = {n: TB.ChangeLog(spark, f"{state}/{n}") for n in ("results", "decision_log", "alert_outbox", "dead_letter")}
+    log = log_dir or f"{state}/decision_log"
+    out = {n: TB.ChangeLog(spark, f"{state}/{n}") for n in ("results", "alert_outbox", "dead_letter")}
     handled = TB.ChangeLog(spark, f"{state}/handled")
 
     def decide(batch: DataFrame, batch_id: int) -> None:
@@ -181,7 +200,7 @@ def stream_decisions(spark: SparkSession, tables_dir: str, reviewer_configured:
         decided = decided.checkpoint()
         results = DC.decision_output(decided)
         run_all([lambda: out["results"].write(batch_id, results),
-                 lambda: out["decision_log"].write(batch_id, DC.decision_log(decided)),
+                 lambda: TB.append_missing(DC.decision_log(decided), log, DC.LOG_KEY),
                  lambda: out["alert_outbox"].write(batch_id, DC.alert_outbox(results)),
                  lambda: handled.write(batch_id, batch.select("invocation_id").distinct()),
                  lambda: out["dead_letter"].write(batch_id,
@@ -219,7 +238,7 @@ def withdrawal_risk_stream(spark: SparkSession, tables_dir: str, as_of=None, rev
     image against the feature table as it stands after this batch, and
     write results, log rows and alerts. Returns all results.
     """
-    use_utc(spark)
+    apply_session_rules(spark)
     state = state_dir or run_dir(spark, "withdrawal_risk_stream")
     caches = CacheTables(spark, tables_dir, state)
     feature_table = TB.KeyedTable(spark, Tables(spark, tables_dir).feature_store.select(*FEATURE_COLUMNS),
@@ -248,6 +267,9 @@ def withdrawal_risk_stream(spark: SparkSession, tables_dir: str, as_of=None, rev
             F.col("msg_offset").alias("invocation_id"), F.col("topic_partition").alias("rec_pos"),
             F.col("pos").alias("row_pos"), F.col("user_code").cast("string").alias("user_code"),
             F.coalesce(F.col("code"), F.col("id")).cast("string").alias("txn_id"))
+        earlier = out["results"].read(before=batch_id)
+        if earlier is not None:  # a message delivered again in a later batch was decided before
+            inserts = inserts.join(earlier.select(*RQ.REQUEST_KEY), RQ.REQUEST_KEY, "left_anti")
         rows = DC.requests_with_features(inserts, features)
         decided = DC.decide_rows(spark, rows, book.rules(spark), t.service_responses, reviewer_configured).checkpoint()
         results = DC.decision_output(decided)
