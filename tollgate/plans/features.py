@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollgate.operators import dimensions as D
 from tollgate.operators import features as FT
+from tollgate.operators import point_in_time as PT
 from tollgate.session import apply_session_rules
 from tollgate.sources import cdc
 from tollgate.sources.cdc import IMAGE_KEY
@@ -115,6 +116,13 @@ def risk_features_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
     return FT.risk_features(images, feature_sources(t, as_of))
 
 
+def point_in_time_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity and list features of each withdrawal as they stood when it was created, for backtests."""
+    t = Tables(spark, tables_dir)
+    images = FT.lookup_profile_inner(_upsert_images(spark, tables_dir), t.user_profiles)
+    return PT.point_in_time_features(images, t.account_activity, t.watchlist)
+
+
 # Activity-derived lookup tables.
 
 def _activity(spark: SparkSession, tables_dir: str) -> DataFrame:
