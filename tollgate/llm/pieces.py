@@ -124,7 +124,11 @@ class PieceEncoder:
         if self._lowers:
             ready = pc.utf8_lower(ready)
         tokenize = self._model.tokenize
-        symbols = [w.encode().decode("latin-1").translate(_SYMBOLS) for w in ready.to_pylist()]
+        # Words in ASCII need at most their leading space written as the vocabulary has it.
+        accented = pc.invert(pc.string_is_ascii(ready))
+        symbols = np.array(pc.replace_substring(ready, " ", chr(_SYMBOLS[32])).to_pylist(), object)
+        symbols[accented.to_numpy(zero_copy_only=False)] = [
+            w.encode().decode("latin-1").translate(_SYMBOLS) for w in ready.filter(accented).to_pylist()]
         out = np.empty(len(words), object)
         out[plain] = _column([[t.id for t in tokenize(w)] for w in symbols])
         out[~plain] = _column(self._ids_of(words.filter(pa.array(~plain)).to_pylist()))

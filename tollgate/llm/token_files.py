@@ -32,52 +32,83 @@ _FIELDS = ("part long, shard long, n_tokens long, doc_ids binary, doc_known bina
 def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols, rules and expansion lengths of the rules' symbols.
 
-    ``rules[i]`` is the pair that symbol ``vocabulary + i`` stands for. A pass counts
-    the pairs and gives each left symbol its most frequent partner; in a run of
-    overlapping pairs every other one is replaced. Passes end when no pair occurs
-    LEAST_COUNT times. Old pairs only become rarer, so a pass looks only at places whose
-    pair was frequent or is new.
+    ``rules[i]`` is the pair that symbol ``vocabulary + i`` stands for. A pass counts the pairs and
+    replaces those that occur LEAST_COUNT times; where frequent pairs overlap, the more frequent one is
+    replaced, and of equal ones every other. Passes end when no pair is frequent. Old pairs only
+    become rarer, so a pass looks only at places whose pair was frequent or is new.
     """
-    symbols = ids.astype(np.int64)
-    rules = np.zeros((0, 2), np.int64)
-    lengths = np.ones(vocabulary, np.int64)
-    places = np.arange(len(ids) - 1)
+    n = len(ids)
+    symbols = np.append(ids.astype(np.int64), -1)
+    # Replaced pairs leave gaps, so each symbol knows the places of its neighbours.
+    after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
+    rules = [np.zeros((0, 2), np.int64)]
+    new_symbol, seed = vocabulary, 0
+    places, look, weight = np.arange(n - 1), np.zeros(n + 1, bool), np.zeros(n + 1, np.int32)
     while len(places) >= LEAST_COUNT:
-        found = symbols[places] << 32 | symbols[places + 1]
-        codes = np.sort(found)
-        first = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1])))
-        counts = np.diff(np.append(first, len(codes)))
-        often = counts >= LEAST_COUNT
-        pairs, counts = codes[first[often]], counts[often]
-        if not len(pairs):
-            break
-        partner = np.full(vocabulary + len(rules), -1, np.int64)
-        by_count = pairs[np.argsort(counts, kind="stable")]
-        partner[by_count >> 32] = by_count & 0xFFFFFFFF
-        hits = places[partner[found >> 32] == found & 0xFFFFFFFF]
-        run_start = np.maximum.accumulate(np.where(np.diff(hits, prepend=-2) > 1, hits, 0))
-        hits = hits[(hits - run_start) % 2 == 0]
-        lefts = np.flatnonzero(partner >= 0)
-        name = np.zeros(len(partner), np.int64)
-        name[lefts] = vocabulary + len(rules) + np.arange(len(lefts))
-        rules = np.concatenate((rules, np.stack((lefts, partner[lefts]), axis=1)))
-        lengths = np.concatenate((lengths, lengths[lefts] + lengths[partner[lefts]]))
-        # Hashed marks of the frequent pairs; a rare pair with the same mark only costs time.
-        marks = np.zeros(1 << 18, bool)
-        marks[_mark(pairs)] = True
-        look, stay = np.zeros(len(symbols), bool), np.ones(len(symbols), bool)
-        look[places[marks[_mark(found)]]] = True
-        symbols[hits] = name[symbols[hits]]
-        stay[hits + 1] = False
-        look[hits] = True
-        look[hits[hits > 0] - 1] = True
-        symbols, look = symbols[stay], look[stay]
-        places = np.flatnonzero(look[:-1])
-    return symbols, rules, lengths[vocabulary:]
-
-
-def _mark(pairs: np.ndarray) -> np.ndarray:
-    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).view(np.int64)
+        found = symbols[places] << 32 | symbols[after[places]]
+        pairs, slots, counts = _count_pairs(found, seed)
+        frequent = counts[slots] >= LEAST_COUNT
+        frequent &= pairs[slots] == found
+        if not frequent.any():
+            # Pairs that share a slot hide each other; only an exact count can end the passes.
+            if np.unique(found, return_counts=True)[1].max() < LEAST_COUNT:
+                break
+            seed += 1
+            continue
+        at, slots = places[frequent], slots[frequent]
+        own = counts[slots]
+        weight[at] = own
+        best = (own >= weight[before[at]]) & (own >= weight[after[at]])
+        weight[at] = 0
+        hits, slots = at[best], slots[best]
+        turn = np.arange(len(hits))
+        apart = np.concatenate(([True], hits[1:] != after[hits[:-1]]))
+        alternate = (turn - np.maximum.accumulate(np.where(apart, turn, 0))) % 2 == 0
+        hits, slots = hits[alternate], slots[alternate]
+        # A rule must pay for itself; the most frequent pair always goes, so that passes come to an end.
+        uses = np.bincount(slots, minlength=len(counts))
+        worth = uses >= min(LEAST_COUNT // 2, uses.max())
+        hits, slots = hits[worth[slots]], slots[worth[slots]]
+        named = np.flatnonzero(worth & (uses > 0))
+        rules.append(np.stack((pairs[named] >> 32, pairs[named] & 0xFFFFFFFF), axis=1))
+        pairs[named] = new_symbol + np.arange(len(named))
+        new_symbol += len(named)
+        gone = after[hits]
+        symbols[hits], symbols[gone] = pairs[slots], -1
+        look[at] = True
+        look[gone] = False
+        after[hits] = after[gone]
+        before[after[hits]] = hits
+        look[hits] = look[before[hits]] = True
+        # The last symbol has no partner; the first one's neighbour is the entry after all symbols.
+        look[[before[n], n]] = False
+        places = np.flatnonzero(look)
+        look[places] = False
+    table = np.concatenate(rules)
+    return symbols[symbols >= 0], table, _expansions(rules, vocabulary)
+
+
+def _count_pairs(found: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs by hash slot, the slot of each place, and how often each slot's pair occurs.
+
+    Of pairs that share a slot one is counted; the others wait for a pass with another table size or seed.
+    """
+    bits = len(found).bit_length() + 1
+    factor = np.uint64(0x9E3779B97F4A7C15 + 2 * seed)
+    slots = (found.view(np.uint64) * factor >> np.uint64(64 - bits)).view(np.int64)
+    pairs = np.zeros(1 << bits, np.int64)
+    pairs[slots] = found
+    return pairs, slots, np.bincount(slots[pairs[slots] == found], minlength=1 << bits)
+
+
+def _expansions(rules: list[np.ndarray], vocabulary: int) -> np.ndarray:
+    """How many tokens the symbol of each rule stands for; rules refer to those of earlier passes."""
+    lengths = np.ones(vocabulary + sum(map(len, rules)), np.int64)
+    at = vocabulary
+    for part in rules:
+        lengths[at:at + len(part)] = lengths[part].sum(1)
+        at += len(part)
+    return lengths[vocabulary:]
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, vocabulary: int) -> np.ndarray:
