@@ -93,7 +93,7 @@ def _count_pairs(found: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray,
 
     Of pairs that share a slot one is counted; the others wait for a pass with another table size or seed.
     """
-    bits = len(found).bit_length() + 1
+    bits = len(found).bit_length()
     factor = np.uint64(0x9E3779B97F4A7C15 + 2 * seed)
     slots = (found.view(np.uint64) * factor >> np.uint64(64 - bits)).view(np.int64)
     pairs = np.zeros(1 << bits, np.int64)
