@@ -62,9 +62,9 @@ class ChangeLog:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def write(self, batch_id: int, changes: DataFrame) -> None:
+    def write(self, batch_id: int, changes: DataFrame, partition_by: list[str] | None = None) -> None:
         """Write the changes of one batch; rewriting a batch replaces its folder."""
-        changes.write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id}")
+        changes.write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id}", partitionBy=partition_by)
 
     def read(self, before: int | None = None, after: int | None = None) -> DataFrame | None:
         """All written change sets (with ``before`` or ``after`` only those of earlier or later batches)."""

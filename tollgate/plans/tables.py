@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,47 +37,66 @@ def feature_upsert_job(spark: SparkSession, tables_dir: str, as_of=None, apply_d
     return out
 
 
-def lookup_tables(activity: DataFrame, profiles: DataFrame, as_of=None) -> dict[str, tuple[DataFrame, list[str]]]:
-    """The activity-derived lookup tables by name, with their keys."""
+# The activity-derived lookup tables and their keys.
+LOOKUP_KEYS = {
+    "dim_fan_in_24h": "destination_address", "dim_deposit_fan_out_24h": "source_address", "dim_ip_stats_24h": "ip",
+    "dim_device_density_24h": "device_id", "dim_ip_newness_24h": "ip", "dim_structuring_24h": "user_code",
+    "dim_trade_volume_24h": "user_code", "dim_withdrawal_stats_90d": "user_code", "dim_last_deposit": "user_code",
+    "dim_streaming_last_deposit": "user_code", "dim_last_trade": "user_code", "dim_last_login": "user_code",
+    "dim_market_prices": "symbol",
+}
+
+
+def lookup_tables(activity: DataFrame, profiles: DataFrame, as_of=None, quarter: DataFrame | None = None,
+                  latest: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The activity-derived lookup tables by name.
+
+    ``activity`` may be cut to the last 24 hours if ``quarter`` has the last 90 days, and ``latest`` each
+    account's latest times (``user_code``, ``kind``, ``event_time``).
+    """
+    quarter = activity if quarter is None else quarter
+    latest = activity if latest is None else latest
     return {
-        "dim_fan_in_24h": (D.fan_in_24h(activity, as_of), ["destination_address"]),
-        "dim_deposit_fan_out_24h": (D.deposit_fan_out_24h(activity, as_of), ["source_address"]),
-        "dim_ip_stats_24h": (D.ip_stats_24h(activity, as_of), ["ip"]),
-        "dim_device_density_24h": (D.device_density_24h(activity, as_of), ["device_id"]),
-        "dim_ip_newness_24h": (D.ip_newness_24h(activity, profiles, as_of), ["ip"]),
-        "dim_structuring_24h": (D.structuring_24h(activity, as_of), ["user_code"]),
-        "dim_trade_volume_24h": (D.trade_volume_24h(activity, as_of), ["user_code"]),
-        "dim_withdrawal_stats_90d": (D.withdrawal_stats_90d(activity, as_of), ["user_code"]),
-        "dim_last_deposit": (D.last_deposit(activity, as_of), ["user_code"]),
-        "dim_streaming_last_deposit": (D.streaming_last_deposit(activity, as_of), ["user_code"]),
-        "dim_last_trade": (D.last_trade(activity, as_of), ["user_code"]),
-        "dim_last_login": (D.last_login(activity, as_of), ["user_code"]),
-        "dim_market_prices": (D.market_prices(activity, as_of), ["symbol"]),
+        "dim_fan_in_24h": D.fan_in_24h(activity, as_of),
+        "dim_deposit_fan_out_24h": D.deposit_fan_out_24h(activity, as_of),
+        "dim_ip_stats_24h": D.ip_stats_24h(activity, as_of),
+        "dim_device_density_24h": D.device_density_24h(activity, as_of),
+        "dim_ip_newness_24h": D.ip_newness_24h(activity, profiles, as_of),
+        "dim_structuring_24h": D.structuring_24h(activity, as_of),
+        "dim_trade_volume_24h": D.trade_volume_24h(activity, as_of),
+        "dim_withdrawal_stats_90d": D.withdrawal_stats_90d(quarter, as_of),
+        "dim_last_deposit": D.last_deposit(latest, as_of),
+        "dim_streaming_last_deposit": D.streaming_last_deposit(latest, as_of),
+        "dim_last_trade": D.last_trade(latest, as_of),
+        "dim_last_login": D.last_login(latest, as_of),
+        "dim_market_prices": D.market_prices(activity, as_of),
     }
 
 
-def dimension_refresh_job(spark: SparkSession, tables_dir: str, as_of=None, publish_dir: str | None = None) -> DataFrame:
-    """Rebuild every activity-derived lookup table at ``as_of`` and publish it.
+def publish_lookups(tables: dict[str, DataFrame], publish_dir: str, as_of=None) -> dict[str, str]:
+    """Write each table into a new folder ``<publish_dir>/<name>/as_of=<time>.<run>``; returns the folders.
 
-    Each table is written with its ``as_of`` into ``<publish_dir>/<name>/
-    as_of=<time>``, so a reader sees a table only once its write has
-    committed, and an older snapshot stays readable until then
-    (``read_lookups`` picks the latest complete one). Returns the row count
-    of every published table.
+    A reader sees a table only once its write has committed, and what was published before, also for the
+    same time, stays readable until then (``read_lookups`` picks the latest complete one).
     """
-    apply_session_rules(spark)
-    t = Tables(spark, tables_dir)
-    stamp = as_datetime(as_of).strftime("%Y-%m-%dT%H-%M-%SZ")
-    base = publish_dir or run_dir(spark, "lookup_tables")
-    built = lookup_tables(t.account_activity, t.user_profiles, as_of)
-    paths = {name: f"{base}/{name}/as_of={stamp}" for name in built}
+    stamp = f"{as_datetime(as_of):%Y-%m-%dT%H-%M-%SZ}.{time.time_ns()}"
+    paths = {name: f"{publish_dir.rstrip('/')}/{name}/as_of={stamp}" for name in tables}
 
     def publish(name: str, table: DataFrame):
-        return lambda: table.withColumn("as_of", ts(as_of)).write.mode("overwrite").parquet(paths[name])
+        return lambda: table.withColumn("as_of", ts(as_of)).write.parquet(paths[name])
 
-    run_all([publish(name, table) for name, (table, _) in built.items()])
-    counts = [spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(name).alias("table_name"), "row_count") for name in built]
+    run_all([publish(name, table) for name, table in tables.items()])
+    return paths
+
+
+def dimension_refresh_job(spark: SparkSession, tables_dir: str, as_of=None, publish_dir: str | None = None) -> DataFrame:
+    """Rebuild every activity-derived lookup table at ``as_of``, publish it, and return the row counts."""
+    apply_session_rules(spark)
+    t = Tables(spark, tables_dir)
+    paths = publish_lookups(lookup_tables(t.account_activity, t.user_profiles, as_of),
+                            publish_dir or run_dir(spark, "lookup_tables"), as_of)
+    counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count") for name, path in paths.items()]
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -118,7 +138,7 @@ def dimension_scan_job(spark: SparkSession, tables_dir: str, as_of=None) -> Data
     """
     apply_session_rules(spark)
     t = Tables(spark, tables_dir)
-    tables = [(F.lit(name), table, key) for name, (table, key) in
+    tables = [(F.lit(name), table, [LOOKUP_KEYS[name]]) for name, table in
               lookup_tables(t.account_activity, t.user_profiles, as_of).items()]
     tables += [(F.lit(name), getattr(t, name), KEYED_INPUTS[name])
                for name in ("user_profiles", "device_cache", "travel_flags", "sanctions_cache", "age_cache")]
@@ -148,7 +168,7 @@ def read_lookups(spark: SparkSession, publish_dir: str) -> dict[str, DataFrame]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = {}
-    for name in LOOKUP_NAMES:
+    for name in LOOKUP_KEYS:
         folder = jvm.org.apache.hadoop.fs.Path(f"{publish_dir.rstrip('/')}/{name}")
         fs = folder.getFileSystem(conf)
         snaps = sorted(st.getPath().getName() for st in fs.listStatus(folder)
@@ -158,9 +178,3 @@ def read_lookups(spark: SparkSession, publish_dir: str) -> dict[str, DataFrame]:
             raise FileNotFoundError(f"no committed snapshot of {name} in {publish_dir}")
         out[name] = spark.read.parquet(f"{publish_dir.rstrip('/')}/{name}/{snaps[-1]}")
     return out
-
-
-LOOKUP_NAMES = ["dim_fan_in_24h", "dim_deposit_fan_out_24h", "dim_ip_stats_24h", "dim_device_density_24h",
-                "dim_ip_newness_24h", "dim_structuring_24h", "dim_trade_volume_24h", "dim_withdrawal_stats_90d",
-                "dim_last_deposit", "dim_streaming_last_deposit", "dim_last_trade", "dim_last_login",
-                "dim_market_prices"]
