@@ -117,3 +117,21 @@ def test_rulebook_refresh_and_last_good_set(spark):
     assert [r.rule_id for r in book.rules(spark)] == [2] and "unavailable" in book.last_error
     with pytest.raises(IOError):
         RuleBook(load, clock=clock).rules(spark)
+
+
+def test_slow_providers_are_called_side_by_side_under_a_rate_limit(spark):
+    """Made-up clients that take 0.3 s; 16 calls one after the other would take 4.8 s."""
+    import time
+
+    def slow(chain, address, timeout):
+        time.sleep(0.3)
+        return 200, f"{time.monotonic()} {address}"
+
+    keys = spark.createDataFrame([("BTC", f"a{i}") for i in range(8)], "chain string, address string").coalesce(1)
+    rows = EN.provider_fetch(keys, slow, slow, calls_at_once=8).collect()
+    ended = sorted(float(r.body.split()[0]) for r in rows)
+    assert len(rows) == 16 and all(r.body.endswith(f" {r.address}") for r in rows)
+    assert ended[-1] - ended[0] < 2
+    rows = EN.provider_fetch(keys, slow, None, calls_at_once=8, calls_per_second=10).collect()
+    ended = sorted(float(r.body.split()[0]) for r in rows if r.body)
+    assert len(ended) == 8 and ended[-1] - ended[0] >= 0.6

@@ -125,3 +125,25 @@ def test_a_running_source_takes_up_new_files(spark, sf001, tmp_path):
             query.stop()
         raw = spark.read.parquet(os.path.join(sf001, "withdraw_messages.parquet"))
         assert landed.result(60).count() == raw.dropDuplicates(["topic_partition", "msg_offset"]).count()
+
+
+def test_streamed_event_times_equal_the_batch_with_late_rows(spark, sf001, tmp_path):
+    from tollgate.plans import features
+    rest, folder = split_feed(sf001, str(tmp_path / "tables"))
+    state = str(tmp_path / "state")
+    first = S.stream_event_times(spark, str(tmp_path / "tables"), state_dir=state).count()
+    rest.to_parquet(os.path.join(folder, "part-1.parquet"), index=False)
+    streamed = S.stream_event_times(spark, str(tmp_path / "tables"), state_dir=state)
+    batch = features.event_time_watermark_job(spark, sf001)
+    assert 0 < first < batch.count() and sorted_rows(streamed) == sorted_rows(batch)
+
+
+def test_messages_delivered_again_are_decided_once(spark, sf001, tmp_path):
+    folder, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    _, added = split_feed(sf001, folder)
+    first = S.withdrawal_risk_stream(spark, folder, state_dir=state).count()
+    pq.write_table(pq.read_table(os.path.join(sf001, "withdraw_messages.parquet")), os.path.join(added, "part-1.parquet"))
+    resumed = S.withdrawal_risk_stream(spark, folder, state_dir=state)
+    keys = resumed.select("topic_partition", "msg_offset", "pos")
+    assert 0 < first < resumed.count() == keys.distinct().count()
+    assert resumed.count() == S.withdrawal_risk_stream(spark, sf001, state_dir=str(tmp_path / "whole")).count()

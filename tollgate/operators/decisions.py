@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tollgate.operators import review as RV
 from tollgate.operators import rules as RU
 from tollgate.operators.requests import REQUEST_KEY
-from tollgate.session import work_dir
+from tollgate.session import work_dir, written
 from tollgate.sources.tables import FEATURE_COLUMNS, FEATURE_SCHEMA
 
 NO_DATA_REASON = "Risk Data Not Found"
@@ -57,8 +57,12 @@ def latest_features_per_user(features: DataFrame) -> DataFrame:
 
 
 def candidate_features(requests: DataFrame, features: DataFrame) -> DataFrame:
-    """Feature rows of the users that have requests."""
-    return features.join(requests.select("user_code").distinct(), "user_code", "left_semi")
+    """Feature rows of the users that have requests, written once for all joins with them.
+
+    The users are written too: only a join of two tables lets Spark split the rows of a hot user.
+    """
+    users = written(requests.select("user_code").distinct(), "requesting_users")
+    return written(features.join(users, "user_code", "left_semi"), "candidate_features")
 
 
 def request_feature_join(requests: DataFrame, features: DataFrame) -> DataFrame:
@@ -72,11 +76,10 @@ def request_feature_join(requests: DataFrame, features: DataFrame) -> DataFrame:
                     "update_time", "withdrawal_amount", "withdraw_currency")
 
 
-def match_requests(requests: DataFrame, features: DataFrame) -> DataFrame:
-    """Resolve each request to a feature row key: EXACT, LATEST or NONE."""
-    cand = candidate_features(requests, features)
+def match_requests(requests: DataFrame, cand: DataFrame) -> DataFrame:
+    """Resolve each request to the key of one of its candidate feature rows: EXACT, LATEST or NONE."""
     exact = cand.select(F.col("user_code").alias("_eu"), F.col("txn_id").alias("_et"))
-    latest = latest_features_per_user(cand).select("user_code", F.col("txn_id").alias("_lt"))
+    latest = written(latest_features_per_user(cand).select("user_code", F.col("txn_id").alias("_lt")), "latest_per_user")
     r = requests.select(*REQUEST_KEY, "user_code", F.col("txn_id").alias("requested_txn_id"))
     r = r.join(exact, (r["user_code"] == exact["_eu"]) & (r["requested_txn_id"] == exact["_et"]), "left")
     r = r.join(latest, "user_code", "left")
@@ -88,15 +91,15 @@ def match_requests(requests: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def request_feature_fallback(requests: DataFrame, features: DataFrame) -> DataFrame:
-    return match_requests(requests, features).select(*REQUEST_KEY, "user_code", "requested_txn_id", "txn_id",
+    return match_requests(requests, candidate_features(requests, features)).select(*REQUEST_KEY, "user_code", "requested_txn_id", "txn_id",
                                                      "match_kind")
 
 
 def requests_with_features(requests: DataFrame, features: DataFrame) -> DataFrame:
     """Resolved requests with the 43 stored feature columns (null for NONE)."""
-    resolved = match_requests(requests, features)
-    cand = candidate_features(requests, features).select(
-        *[F.col(c).alias(f"_f_{c}") for c in FEATURE_COLUMNS])
+    cand = candidate_features(requests, features)
+    resolved = match_requests(requests, cand)
+    cand = cand.select(*[F.col(c).alias(f"_f_{c}") for c in FEATURE_COLUMNS])
     j = resolved.join(cand, (resolved["user_code"] == cand["_f_user_code"]) & (resolved["txn_id"] == cand["_f_txn_id"]),
                       "left")
     feature_cols = [F.col(f"_f_{c}").alias(c) for c in FEATURE_COLUMNS if c not in ("user_code", "txn_id")]

@@ -10,8 +10,10 @@ two caches as new versions of the keyed tables.
 
 from __future__ import annotations
 
+import threading
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pandas as pd
@@ -297,50 +299,78 @@ def caches_as_rows(sanctions_cache: DataFrame, age_cache: DataFrame) -> DataFram
 Client = Callable[[str | None, str | None, float], tuple[int, str]]
 
 
+class Pace:
+    """Spaces calls of several threads so that no more than ``per_second`` begin in a second."""
+
+    def __init__(self, per_second: float | None):
+        self._gap = 1 / per_second if per_second else 0.0
+        self._next = time.monotonic()
+        self._lock = threading.Lock()
+
+    def wait(self) -> None:
+        with self._lock:
+            at = max(self._next, time.monotonic())
+            self._next = at + self._gap
+        time.sleep(max(0.0, at - time.monotonic()))
+
+
+def _ask(client: Client, chain: str | None, address: str, timeout_seconds: float) -> tuple[int | None, str | None, str | None]:
+    """Status, body and error code of one call."""
+    begun = time.monotonic()
+    try:
+        status, body = client(chain, address, timeout_seconds)
+    except Exception as exc:
+        code = getattr(exc, "code", None)
+        return None, None, f"HTTPError_{code}" if isinstance(code, int) else f"EXC_{type(exc).__name__}"
+    if time.monotonic() - begun > timeout_seconds:
+        return None, None, "EXC_timed out"
+    return status, body, None if status == 200 else f"HTTP_{status}"
+
+
 def provider_fetch(keys: DataFrame, sanctions_client: Client | None, age_client: Client | None,
-                   timeout_seconds: float = PROVIDER_TIMEOUT_SECONDS) -> DataFrame:
+                   timeout_seconds: float = PROVIDER_TIMEOUT_SECONDS, calls_at_once: int = 8,
+                   calls_per_second: float | None = None) -> DataFrame:
     """Call each provider once per key that is due with it; failures become error codes, never exceptions.
 
     ``keys`` has ``chain`` and ``address``, and may have the flags ``sanctions_due`` and
     ``age_due``. Without a flag every key is due.
 
-    Runs in ``mapInPandas`` on the executors, so calls spread over the
-    cluster; repartition ``keys`` first to bound concurrency. Codes:
+    Runs in ``mapInPandas`` on the executors. Every task has up to ``calls_at_once`` calls under way and
+    begins at most ``calls_per_second``; repartition ``keys`` first to set the number of tasks. Codes:
     ``API_KEY_MISSING`` without a client, ``NO_ADDRESS``,
     ``UNMAPPED_CHAIN_<chain>`` (wallet age, before any call), ``HTTP_<n>``
     for another status, ``HTTPError_<n>`` for an exception with the HTTP status
     as its ``code``, ``EXC_<type>`` for any other and for a call slower than the timeout. Rows have the columns of the recorded service
     responses, so the readers above take them as they are once stored.
     """
+    clients = {SANCTIONS: sanctions_client, ADDRESS_AGE: age_client}
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for chain, address, name, *due in pdf.itertuples(index=False, name=None):
-                calls = ((SANCTIONS, sanctions_client), (ADDRESS_AGE, age_client))
-                for service, client in [call for call, wanted in zip(calls, due) if wanted]:
-                    started = pd.Timestamp.now(tz="UTC")
-                    status, body, error = None, None, None
-                    if client is None:
-                        error = "API_KEY_MISSING"
-                    elif not address:
-                        error = "NO_ADDRESS"
-                    elif service == ADDRESS_AGE and name is None:
-                        error = f"UNMAPPED_CHAIN_{chain}"
-                    else:
-                        t0 = time.monotonic()
-                        try:
-                            status, body = client(name if service == ADDRESS_AGE else chain, address,
-                                                  timeout_seconds)
-                            if time.monotonic() - t0 > timeout_seconds:
-                                status, body, error = None, None, "EXC_timed out"
-                            elif status != 200:
-                                error = f"HTTP_{status}"
-                        except Exception as exc:
-                            code = getattr(exc, "code", None)
-                            error = f"HTTPError_{code}" if isinstance(code, int) else f"EXC_{type(exc).__name__}"
-                    out.append((service, chain, address, 1, started, status, body, error))
-            yield pd.DataFrame(out, columns=["service", "chain", "address", "attempt", "requested_at",
-                                             "http_status", "body", "error"])
+        pace = Pace(calls_per_second)
+
+        def answer(call: tuple) -> tuple:
+            service, chain, address, name = call
+            status, body, error = None, None, None
+            if clients[service] is None:
+                error = "API_KEY_MISSING"
+            elif not address:
+                error = "NO_ADDRESS"
+            elif service == ADDRESS_AGE and name is None:
+                error = f"UNMAPPED_CHAIN_{chain}"
+            else:
+                pace.wait()
+            started = pd.Timestamp.now(tz="UTC")
+            if error is None:
+                status, body, error = _ask(clients[service], name if service == ADDRESS_AGE else chain, address, timeout_seconds)
+            return service, chain, address, 1, started, status, body, error
+
+        with ThreadPoolExecutor(calls_at_once) as pool:
+            for pdf in batches:
+                calls = [(service, chain, address, name) for chain, address, name, *due in pdf.itertuples(index=False, name=None)
+                         for service, wanted in zip(clients, due) if wanted]
+                yield pd.DataFrame(list(pool.map(answer, calls)), columns=[
+                    "service", "chain", "address", "attempt", "requested_at", "http_status", "body", "error"])
+
     schema = ("service string, chain string, address string, attempt int, requested_at timestamp, "
               "http_status int, body string, error string")
     due = [(F.coalesce(F.col(c), F.lit(False)) if c in keys.columns else F.lit(True)).alias(c)

@@ -55,6 +55,8 @@ class FeatureSources:
     # When given, the feature job reads them instead of deriving the lookups
     # from the activity ledger, which is what a streaming job should do.
     lookups: dict[str, DataFrame] | None = None
+    # Results of ``activity_summary`` by name, worked out before; see ``summarise_activity``.
+    summaries: dict[str, DataFrame] | None = None
     # Where the wide lookup tables are written; a new run folder by default. A
     # stream names one folder, which each micro-batch writes anew.
     lookup_folder: str | None = None
@@ -63,6 +65,28 @@ class FeatureSources:
         return None if self.lookups is None else self.lookups.get(name)
 
 
+def activity_summary(src: FeatureSources, name: str) -> DataFrame:
+    """What the ledger says about each ``user``, ``address``, ``ip``, ``device`` or ``price``, read from it unless it was before."""
+    if src.summaries is not None:
+        return src.summaries[name]
+    return {"user": lambda: D.user_activity_summary(src.activity, src.as_of, src.band_low, src.band_high),
+            "address": lambda: D.address_activity_summary(src.activity, src.as_of),
+            "ip": lambda: D.ip_activity_summary(src.activity, src.profiles, src.as_of, src.new_days),
+            "device": lambda: D.device_density_24h(src.activity, src.as_of),
+            "price": lambda: D.market_prices(src.activity, src.as_of)}[name]()
+
+
+def summarise_activity(src: FeatureSources) -> dict[str, DataFrame]:
+    """All activity summaries as written tables, so that the micro-batches of a stream need not read the ledger."""
+    folder, tables = run_dir(src.profiles.sparkSession, "activity_summaries"), {}
+
+    def write(name: str):
+        return lambda: tables.update({name: written(activity_summary(src, name), name, folder)})
+
+    run_all([write(name) for name in ("user", "address", "ip", "device", "price")], max_workers=5)
+    return tables
+
+
 def _fold(frames: list[DataFrame], key: list[str]) -> DataFrame:
     """Merge frames that are each unique on ``key`` into one row per key.
 
@@ -86,7 +110,7 @@ def user_frame(src: FeatureSources, parts: set[str]) -> DataFrame:
     if "travel" in parts:
         frames.append(src.travel.select("user_code", "is_impossible_travel"))
     if "user_activity" in parts and src.lookups is None:
-        frames.append(D.user_activity_summary(src.activity, src.as_of, src.band_low, src.band_high))
+        frames.append(activity_summary(src, "user"))
     elif "user_activity" in parts:
         published = [src.lookup("dim_structuring_24h"), src.lookup("dim_trade_volume_24h"),
                      src.lookup("dim_withdrawal_stats_90d"), src.lookup("dim_last_deposit"),
@@ -103,7 +127,7 @@ def address_frame(src: FeatureSources, parts: set[str]) -> DataFrame:
     """What is keyed by address text: fan-in, fan-out and address lists."""
     frames = []
     if "address_activity" in parts and src.lookups is None:
-        frames.append(D.address_activity_summary(src.activity, src.as_of))
+        frames.append(activity_summary(src, "address"))
     elif "address_activity" in parts:
         frames += [src.lookup("dim_fan_in_24h").select(F.col("destination_address").alias("address"), "fan_in_count"),
                    src.lookup("dim_deposit_fan_out_24h").select(F.col("source_address").alias("address"),
@@ -117,7 +141,7 @@ def ip_frame(src: FeatureSources, parts: set[str]) -> DataFrame:
     """What is keyed by IP text: user count, newness and IP lists."""
     frames = []
     if "ip_activity" in parts and src.lookups is None:
-        frames.append(D.ip_activity_summary(src.activity, src.profiles, src.as_of, src.new_days))
+        frames.append(activity_summary(src, "ip"))
     elif "ip_activity" in parts:
         frames += [src.lookup("dim_ip_stats_24h").drop("as_of"), src.lookup("dim_ip_newness_24h").drop("as_of")]
     if "ip_lists" in parts:
@@ -127,7 +151,7 @@ def ip_frame(src: FeatureSources, parts: set[str]) -> DataFrame:
 
 def device_frame(src: FeatureSources) -> DataFrame:
     table = src.lookup("dim_device_density_24h")
-    table = D.device_density_24h(src.activity, src.as_of) if table is None else table.drop("as_of")
+    table = activity_summary(src, "device") if table is None else table.drop("as_of")
     return table.withColumnRenamed("device_id", "_dev")
 
 
@@ -141,7 +165,7 @@ def cache_frame(src: FeatureSources) -> DataFrame:
 
 def price_frame(src: FeatureSources) -> DataFrame:
     table = src.lookup("dim_market_prices")
-    table = D.market_prices(src.activity, src.as_of) if table is None else table.drop("as_of")
+    table = activity_summary(src, "price") if table is None else table.drop("as_of")
     return table.withColumnRenamed("symbol", "_sym")
 
 

@@ -75,9 +75,13 @@ def enrich_addresses_job(spark: SparkSession, tables_dir: str, as_of=None) -> Da
 
 
 def provider_fetch_job(spark: SparkSession, tables_dir: str, sanctions_client: EN.Client | None = None,
-                       age_client: EN.Client | None = None, as_of=None, concurrency: int = 8) -> DataFrame:
+                       age_client: EN.Client | None = None, as_of=None, concurrency: int = 8, calls_at_once: int = 8,
+                       calls_per_second: float | None = None) -> DataFrame:
     """Call each provider once per key due in its own cache and store the answers.
 
+    ``concurrency`` tasks have ``calls_at_once`` calls under way each, and together begin at most
+    ``calls_per_second``.
+
     Without configured clients nothing is called and every key records
     ``API_KEY_MISSING``, which is what the handler does without credentials.
     """
@@ -88,7 +92,9 @@ def provider_fetch_job(spark: SparkSession, tables_dir: str, sanctions_client: E
                         allowMissingColumns=True)
            .groupBy("chain", "address").agg(F.max("sanctions_due").alias("sanctions_due"), F.max("age_due").alias("age_due")))
     path = f"{run_dir(spark, 'provider_fetch')}/responses"
-    EN.provider_fetch(due.repartition(concurrency), sanctions_client, age_client).write.mode("overwrite").parquet(path)
+    each = calls_per_second / concurrency if calls_per_second else None
+    EN.provider_fetch(due.repartition(concurrency), sanctions_client, age_client, calls_at_once=calls_at_once,
+                      calls_per_second=each).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tollgate.operators import decisions as DC
 from tollgate.operators import enrichment as EN
+from tollgate.operators import features as FT
 from tollgate.operators import requests as RQ
 from tollgate.operators import rules as RU
 from tollgate.operators import tables as TB
@@ -61,6 +62,23 @@ def cdc_stream_source(spark: SparkSession, tables_dir: str, state_dir: str | Non
     return cdc.distinct_messages(rows.select("topic_partition", "msg_offset", "broker_ts", "msg_key", "value"))
 
 
+def stream_event_times(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                       messages: DataFrame | None = None, every: str | None = None) -> DataFrame:
+    """Stream the row images with their event time and a declared watermark into a table.
+
+    The stream keeps no state, so images that arrive after the watermark are kept like all others. A message
+    delivered again gives equal rows, which reading the table merges.
+    """
+    apply_session_rules(spark)
+    state = state_dir or run_dir(spark, "event_times")
+    source = messages if messages is not None else message_stream(spark, tables_dir)
+    images = cdc.event_time_watermark(cdc.cdc_typed_rows(source)).select(*cdc.IMAGE_KEY, "create_at", "event_time")
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = images.writeStream.format("parquet").option("checkpointLocation", f"{state}/checkpoint")
+    writer.trigger(**trigger).start(f"{state}/images").awaitTermination()
+    return spark.read.schema(images.schema).parquet(f"{state}/images").distinct()
+
+
 def withdrawals_current(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                         messages: DataFrame | None = None, every: str | None = None, compact_every: int = 50) -> DataFrame:
     """Keep a table of all withdrawals as the source database has them now, one row per id.
@@ -91,20 +109,23 @@ def stream_features(spark: SparkSession, tables_dir: str, as_of=None, apply_dele
     all change sets, the latest message winning per key; the 10 s
     watermark is informational and drops no late row.
 
-    With ``lookups_dir`` each batch reads the latest published lookup
-    tables (see ``dimension_refresh_job``) instead of deriving them from
-    the activity ledger, so a batch costs work in proportion to its
-    messages and the keyed tables it joins, not to the ledger.
+    The activity ledger is summarised once when the job starts. With ``lookups_dir`` each batch
+    reads the latest published lookup tables instead, which ``stream_dimensions`` keeps
+    current. Either way a batch costs work in proportion to its messages and
+    the keyed tables it joins, not to the ledger.
     """
     apply_session_rules(spark)
     state = state_dir or run_dir(spark, "stream_features")
     base = Tables(spark, tables_dir).feature_store.select(*FEATURE_COLUMNS)
     table = TB.KeyedTable(spark, base, f"{state}/feature_store", UP.FEATURE_KEY, UP.ORDER, compact_every)
 
+    summaries = None if lookups_dir else FT.summarise_activity(feature_sources(Tables(spark, tables_dir), as_of))
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         t = Tables(spark, tables_dir)
         images = cdc.decoded_images(batch)
         src = feature_sources(t, as_of)
+        src.summaries = summaries
         src.lookup_folder = f"{state}/lookups"
         if lookups_dir:
             src.lookups = read_lookups(spark, lookups_dir)
@@ -244,6 +265,7 @@ def withdrawal_risk_stream(spark: SparkSession, tables_dir: str, as_of=None, rev
     feature_table = TB.KeyedTable(spark, Tables(spark, tables_dir).feature_store.select(*FEATURE_COLUMNS),
                                   f"{state}/feature_store", UP.FEATURE_KEY, UP.ORDER)
     book = RuleBook(lambda: Tables(spark, tables_dir).risk_rules)
+    summaries = FT.summarise_activity(feature_sources(Tables(spark, tables_dir), as_of))
     out = {n: TB.ChangeLog(spark, f"{state}/{n}") for n in ("results", "decision_log", "alert_outbox")}
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -257,7 +279,7 @@ def withdrawal_risk_stream(spark: SparkSession, tables_dir: str, as_of=None, rev
         caches.refresh(keys, t.service_responses, as_of, batch_id)
         sanc, age = caches.current(before=batch_id + 1)
         src = feature_sources(t, as_of)
-        src.lookup_folder = f"{state}/lookups"
+        src.lookup_folder, src.summaries = f"{state}/lookups", summaries
         src.sanctions, src.age = sanc, age
         feature_table.write(batch_id, UP.feature_changes(images, src))
         features = feature_table.current(before=batch_id + 1)
