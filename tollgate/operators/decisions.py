@@ -274,3 +274,25 @@ def decision_summary(results: DataFrame) -> DataFrame:
     return (results.groupBy("decision_source", "decision", "primary_threat")
             .agg(F.count(F.lit(1)).alias("requests"), F.count_if(alerting).alias("alerts"),
                  F.count_distinct("user_code").alias("users")))
+
+
+def screening_audit(withdrawals: DataFrame, features: DataFrame, results: DataFrame) -> DataFrame:
+    """Every withdrawal in the current table, the feature table or a request, with how it was screened.
+
+    Withdrawals are pairs of ``user_code`` and ``txn_id`` as text, and nulls are equal. ``outcome`` is NOT_REQUESTED,
+    DECIDED on the withdrawal's own features, or OTHER_DATA. One grouping of all three inputs, so no
+    side is lost and no join is needed.
+    """
+    feed = withdrawals.select(F.col("user_code").cast("string").alias("user_code"),
+                              F.coalesce("code", "id").cast("string").alias("txn_id"), F.struct("id", "status").alias("feed"))
+    stored = features.select("user_code", "txn_id", F.lit(True).alias("stored"))
+    asked = results.where(F.col("requested_txn_id").isNotNull()).select(
+        "user_code", F.col("requested_txn_id").alias("txn_id"), F.struct("match_kind", "decision").alias("request"))
+    rows = feed.unionByName(stored, allowMissingColumns=True).unionByName(asked, allowMissingColumns=True)
+    known = rows.groupBy("user_code", "txn_id").agg(
+        F.max("feed.id").isNotNull().alias("in_feed"), F.max_by("feed.status", "feed.id").alias("feed_status"),
+        F.coalesce(F.max("stored"), F.lit(False)).alias("has_features"), F.count("request").alias("requests"),
+        F.max("request").alias("request"))
+    outcome = (F.when(F.col("requests") == 0, "NOT_REQUESTED").when(F.col("request.match_kind") == "EXACT", "DECIDED").otherwise("OTHER_DATA"))
+    return known.select("user_code", "txn_id", "in_feed", "feed_status", "has_features", "requests", outcome.alias("outcome"),
+                        F.col("request.decision").alias("decision"))

@@ -17,6 +17,7 @@ analysed in ANSI mode, in which such a row is an error, and evaluated inside
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -186,8 +187,14 @@ def hit_struct(rules: list[Rule], holds: list[Column]) -> Column:
     return F.when(first.isNotNull(), F.element_at(table, first))
 
 
-def with_first_hit(spark: SparkSession, inputs: DataFrame, rules: list[Rule], name: str = "hit") -> DataFrame:
-    """Add the first-matching rule of each row as struct column ``name``.
+def all_hits(rules: list[Rule], holds: list[Column]) -> Column:
+    """The places of all rules that hold, in evaluation order."""
+    places = [F.when(held, F.lit(i)) for i, held in enumerate(holds)]
+    return F.array_compact(F.array(*places)) if rules else F.array().cast("array<int>")
+
+
+def with_hits(inputs: DataFrame, rules: list[Rule], name: str, combine: Callable[[list[Rule], list[Column]], Column]) -> DataFrame:
+    """Add what ``combine`` makes of whether each rule holds on a row.
 
     A micro-batch belongs to a session of its own, so the arithmetic mode is set
     on the session of the rows. A guarded predicate that is valid only with
@@ -209,7 +216,12 @@ def with_first_hit(spark: SparkSession, inputs: DataFrame, rules: list[Rule], na
         with arithmetic(session, strict=True):
             inputs = inputs.withColumns(guards)
     with arithmetic(session, strict=False):
-        return inputs.withColumn(name, hit_struct(rules, holds)).drop(*guards)
+        return inputs.withColumn(name, combine(rules, holds)).drop(*guards)
+
+
+def with_first_hit(spark: SparkSession, inputs: DataFrame, rules: list[Rule], name: str = "hit") -> DataFrame:
+    """Add the first-matching rule of each row as struct column ``name``."""
+    return with_hits(inputs, rules, name, hit_struct)
 
 
 def rule_first_match(spark: SparkSession, features: DataFrame, rules: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from tollgate.operators import requests as RQ
 from tollgate.operators import review as RV
 from tollgate.operators import rules as RU
 from tollgate.operators import tables as TB
+from tollgate.operators import what_if as WI
+from tollgate.operators import withdrawals as WD
 from tollgate.session import run_all, run_dir, apply_session_rules, work_dir, written
 from tollgate.sources.tables import FEATURE_COLUMNS, Tables
 
@@ -249,3 +251,16 @@ def sanctions_lookback_job(spark: SparkSession, tables_dir: str, as_of=None) ->
 def decision_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final decisions of all requests by source, decision and threat, with alert counts."""
     return DC.decision_summary(decision_output_job(spark, tables_dir))
+
+
+def rule_whatif_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each rule, how many decisions on stored rows would change if it were switched on or off."""
+    t = _tables(spark, tables_dir)
+    return WI.rule_whatif(spark, t.feature_store, t.risk_rules, t.service_responses)
+
+
+def screening_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each known withdrawal was screened on its own data, on other data or not at all."""
+    t = _tables(spark, tables_dir)
+    current = WD.withdrawal_changes(t.withdraw_messages).where(~F.col(TB.DELETED))
+    return DC.screening_audit(current, t.feature_store, decision_output_job(spark, tables_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.functions.time import as_datetime, ts
+from tollgate.operators import devices as DV
 from tollgate.operators import dimensions as D
 from tollgate.operators import tables as TB
 from tollgate.operators import upserts as UP
@@ -100,6 +101,15 @@ def dimension_refresh_job(spark: SparkSession, tables_dir: str, as_of=None, publ
     return reduce(DataFrame.unionByName, counts)
 
 
+def device_refresh_job(spark: SparkSession, tables_dir: str, as_of=None, new_hours: float = 24) -> DataFrame:
+    """Write the device table with each account's latest login IP and device, one row per account."""
+    apply_session_rules(spark)
+    t = Tables(spark, tables_dir)
+    table = written(DV.refreshed_devices(t.device_cache, t.account_activity, as_of, new_hours), "device_cache")
+    TB.assert_unique(table, ["user_code"], "device_cache")
+    return table
+
+
 KEYED_INPUTS = {
     "user_profiles": ["user_code"],
     "device_cache": ["user_code"],

@@ -60,12 +60,8 @@ def cdc_typed_rows(messages: DataFrame, with_state: bool = False) -> DataFrame:
 
 
 def decoded_images(messages: DataFrame, with_state: bool = False) -> DataFrame:
-    """Row images of the distinct messages of a feed.
-
-    Copies of a message give equal images, so they are dropped after decoding, when the
-    rows that go through the shuffle are small.
-    """
-    return cdc_typed_rows(messages, with_state).distinct()
+    """Row images of the distinct messages of a feed."""
+    return cdc_typed_rows(distinct_messages(messages), with_state)
 
 
 def upsert_images(images: DataFrame) -> DataFrame:
