@@ -49,7 +49,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     shared = (holders.groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("id").alias("keeper"))
               .where(F.col("n_docs") >= min_docs).drop("n_docs"))
     dropped = (lines.join(saved(shared, "shared-lines"), ["h1", "h2"]).where(F.col("id") < F.col("keeper"))
-               .groupBy("id", "version").agg(F.collect_list("pos").alias("dropped")))
+               .groupBy("id", "version").agg(F.collect_set("pos").alias("dropped")))
 
     joined = (source.withColumn("version", F.xxhash64("text")).join(dropped, ["id", "version"], "left")
               .select("row", "text", "dropped", text_lines(F.col("text")).alias("lines")))
