@@ -215,8 +215,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality"
     features = saved(source.mapInArrow(_pool_batches(vectors), "id long, features binary"), "features")
     known = labels.select(labels[id_col].cast("long").alias("id"), labels[label_col].alias("label")).where("label is not null")
     # Only as many candidates as are needed leave the tasks, however many rows have labels.
-    share = min(1.0, 1.5 * training_rows / max(known.count(), 1))
-    candidates = known.where(F.xxhash64("id") <= F.lit(int(share * ((1 << 64) - 1)) - (1 << 63)))
+    share = 1.5 * training_rows / max(known.count(), 1)
+    highest = min(int(share * (1 << 64)) - (1 << 63), (1 << 63) - 1)
+    candidates = known.where(F.xxhash64("id") <= F.lit(highest))
     rows = features.join(candidates, "id").orderBy(F.xxhash64("id"), "id").limit(training_rows).select("features", "label").toPandas()
     net = fit(_features(rows["features"]), rows["label"].to_numpy(np.float64))
     return features.mapInArrow(_score_batches(net), "doc_id long, score double")
