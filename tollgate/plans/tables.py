@@ -14,7 +14,7 @@ from tollgate.operators import dimensions as D
 from tollgate.operators import tables as TB
 from tollgate.operators import upserts as UP
 from tollgate.plans.features import feature_sources
-from tollgate.session import run_all, run_dir, apply_session_rules, written
+from tollgate.session import apply_session_rules, run_all, run_dir, written
 from tollgate.sources import cdc
 from tollgate.sources.tables import Tables
 
