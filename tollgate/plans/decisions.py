@@ -12,6 +12,7 @@ from tollgate.operators import requests as RQ
 from tollgate.operators import review as RV
 from tollgate.operators import rules as RU
 from tollgate.operators import tables as TB
+from tollgate.operators import triage as TR
 from tollgate.operators import what_if as WI
 from tollgate.operators import withdrawals as WD
 from tollgate.session import run_all, run_dir, apply_session_rules, work_dir, written
@@ -105,6 +106,32 @@ def review_fallback_job(spark: SparkSession, tables_dir: str, reviewer_configure
     return RV.review_fallback(review_call_job(spark, tables_dir), reviewer_configured)
 
 
+def _triage(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Scores of the open cases, and how well the same model ranks answered cases kept out of learning."""
+    t = _tables(spark, tables_dir)
+    held = written(_held_rows(spark, t).drop("hit").dropDuplicates(TR.CASE_KEY), "held_cases")
+    calls = written(RV.review_call(held, t.service_responses), "reviewer_answers")
+    answers = RV.review_normalize(calls).select(*TR.CASE_KEY, "final_decision")
+    model, quality = TR.learn_rejections(written(held.join(answers, TR.CASE_KEY), "answered_cases"))
+    unanswered = calls.where(F.col("outcome") == "NO_ANSWER").select(*TR.CASE_KEY)
+    return TR.score_open_cases(held.join(unanswered, TR.CASE_KEY), model), quality
+
+
+def review_triage_job(spark: SparkSession, tables_dir: str, quality_dir: str | None = None) -> DataFrame:
+    """Held cases without a reviewer answer, scored by how likely the reviewer would have rejected them.
+
+    The measured quality of the ranking is written to ``quality_dir``, by default a folder of this run.
+    """
+    scores, quality = _triage(spark, tables_dir)
+    quality.write.mode("append").parquet(quality_dir or f"{run_dir(spark, 'review_triage')}/quality")
+    return scores
+
+
+def triage_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the triage ranks a rejected case above another one, on answered cases that it did not learn from."""
+    return _triage(spark, tables_dir)[1]
+
+
 def ai_review_live_job(spark: SparkSession, tables_dir: str, reviewer: RV.Reviewer | None = None,
                        concurrency: int = 8) -> DataFrame:
     """Ask the live reviewer about every held case and store each answer once.
