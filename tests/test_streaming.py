@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow.parquet as pq
 
 from tests.compare import rows
-from tollgate.plans import decisions, tables
+from tollgate.plans import decisions, enrichment, tables
+from tollgate.session import work_dir
 from tollgate.sources.tables import SCHEMAS
 from tollgate.streaming import jobs as S
 
@@ -57,7 +58,6 @@ def test_stream_decisions_equal_batch(spark, sf001, tmp_path):
 
 
 def test_stream_enrichment_equals_batch(spark, sf001, tmp_path):
-    from tollgate.plans import enrichment
     streamed = S.stream_enrichment(spark, sf001, state_dir=str(tmp_path / "e"))
     batch = enrichment.enrich_addresses_job(spark, sf001)
     assert sorted_rows(streamed) == sorted_rows(batch)
@@ -147,3 +147,18 @@ def test_messages_delivered_again_are_decided_once(spark, sf001, tmp_path):
     keys = resumed.select("topic_partition", "msg_offset", "pos")
     assert 0 < first < resumed.count() == keys.distinct().count()
     assert resumed.count() == S.withdrawal_risk_stream(spark, sf001, state_dir=str(tmp_path / "whole")).count()
+
+
+def test_batches_share_one_work_folder(spark, sf001, tmp_path):
+    folder, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    rest, added = split_feed(sf001, folder, "handler_invocations")
+    common = f"{work_dir(spark)}/intermediate".removeprefix("file:")
+    before = os.listdir(common) if os.path.isdir(common) else []
+    for _ in range(2):
+        caches = S.stream_enrichment(spark, folder, state_dir=f"{state}/enrichment")
+        results = S.stream_decisions(spark, folder, state_dir=f"{state}/decisions")
+        rest.to_parquet(os.path.join(added, "part-1.parquet"), index=False)
+    assert sorted(os.listdir(common) if os.path.isdir(common) else []) == sorted(before)
+    assert sorted(os.listdir(f"{state}/enrichment/work")) == ["age_results", "sanctions_results"]
+    assert sorted_rows(results) == sorted_rows(decisions.decision_output_job(spark, sf001))
+    assert sorted_rows(caches) == sorted_rows(enrichment.enrich_addresses_job(spark, sf001))

@@ -56,13 +56,13 @@ def latest_features_per_user(features: DataFrame) -> DataFrame:
             .select("user_code", F.col("l.txn_id").alias("txn_id"), F.col("l.update_time").alias("update_time")))
 
 
-def candidate_features(requests: DataFrame, features: DataFrame) -> DataFrame:
+def candidate_features(requests: DataFrame, features: DataFrame, folder: str | None = None) -> DataFrame:
     """Feature rows of the users that have requests, written once for all joins with them.
 
     The users are written too: only a join of two tables lets Spark split the rows of a hot user.
     """
-    users = written(requests.select("user_code").distinct(), "requesting_users")
-    return written(features.join(users, "user_code", "left_semi"), "candidate_features")
+    users = written(requests.select("user_code").distinct(), "requesting_users", folder)
+    return written(features.join(users, "user_code", "left_semi"), "candidate_features", folder)
 
 
 def request_feature_join(requests: DataFrame, features: DataFrame) -> DataFrame:
@@ -76,10 +76,11 @@ def request_feature_join(requests: DataFrame, features: DataFrame) -> DataFrame:
                     "update_time", "withdrawal_amount", "withdraw_currency")
 
 
-def match_requests(requests: DataFrame, cand: DataFrame) -> DataFrame:
+def match_requests(requests: DataFrame, cand: DataFrame, folder: str | None = None) -> DataFrame:
     """Resolve each request to the key of one of its candidate feature rows: EXACT, LATEST or NONE."""
     exact = cand.select(F.col("user_code").alias("_eu"), F.col("txn_id").alias("_et"))
-    latest = written(latest_features_per_user(cand).select("user_code", F.col("txn_id").alias("_lt")), "latest_per_user")
+    latest = latest_features_per_user(cand).select("user_code", F.col("txn_id").alias("_lt"))
+    latest = written(latest, "latest_per_user", folder)
     r = requests.select(*REQUEST_KEY, "user_code", F.col("txn_id").alias("requested_txn_id"))
     r = r.join(exact, (r["user_code"] == exact["_eu"]) & (r["requested_txn_id"] == exact["_et"]), "left")
     r = r.join(latest, "user_code", "left")
@@ -95,10 +96,13 @@ def request_feature_fallback(requests: DataFrame, features: DataFrame) -> DataFr
                                                      "match_kind")
 
 
-def requests_with_features(requests: DataFrame, features: DataFrame) -> DataFrame:
-    """Resolved requests with the 43 stored feature columns (null for NONE)."""
-    cand = candidate_features(requests, features)
-    resolved = match_requests(requests, cand)
+def requests_with_features(requests: DataFrame, features: DataFrame, folder: str | None = None) -> DataFrame:
+    """Resolved requests with the 43 stored feature columns (null for NONE).
+
+    Tables for the joins are written under ``folder``, by default a new one.
+    """
+    cand = candidate_features(requests, features, folder)
+    resolved = match_requests(requests, cand, folder)
     cand = cand.select(*[F.col(c).alias(f"_f_{c}") for c in FEATURE_COLUMNS])
     j = resolved.join(cand, (resolved["user_code"] == cand["_f_user_code"]) & (resolved["txn_id"] == cand["_f_txn_id"]),
                       "left")

@@ -190,7 +190,7 @@ def _changed(cache: DataFrame, results: DataFrame, merged: Callable[[], list[Col
 
 
 def sanctions_upsert(cache: DataFrame, results: DataFrame, as_of=None, keep_on_error: bool = False,
-                     changed_only: bool = False) -> DataFrame:
+                     changed_only: bool = False, folder: str | None = None) -> DataFrame:
     """Merge screening results into the sanctions cache by exact (chain, destination_address).
 
     ``results`` has ``chain, address, is_sanctioned, status, error_code``,
@@ -198,9 +198,10 @@ def sanctions_upsert(cache: DataFrame, results: DataFrame, as_of=None, keep_on_e
     check time to ``as_of``; other rows are unchanged. With
     ``keep_on_error`` a failed check keeps the stored flag. Idempotent:
     merging the same results again gives the same table. ``changed_only``
-    returns just the rows of the result keys, as a change set.
+    returns just the rows of the result keys, as a change set. The results are
+    written under ``folder``, by default a new one.
     """
-    new = written(results, "results").select(F.col("chain").alias("_nc"), F.col("address").alias("_na"),
+    new = written(results, "sanctions_results", folder).select(F.col("chain").alias("_nc"), F.col("address").alias("_na"),
                          F.col("is_sanctioned").alias("_ns"), F.col("status").alias("_nst"),
                          F.col("error_code").alias("_ne"))
 
@@ -218,7 +219,7 @@ def sanctions_upsert(cache: DataFrame, results: DataFrame, as_of=None, keep_on_e
 
 
 def address_age_upsert(cache: DataFrame, results: DataFrame, as_of=None, keep_on_error: bool = False,
-                       changed_only: bool = False) -> DataFrame:
+                       changed_only: bool = False, folder: str | None = None) -> DataFrame:
     """Merge wallet-age results into the age cache; a stored first-seen time is kept.
 
     ``results`` has ``chain, address, age_hours, first_seen_at, status,
@@ -226,9 +227,10 @@ def address_age_upsert(cache: DataFrame, results: DataFrame, as_of=None, keep_on
     result, nulls included (unless ``keep_on_error`` and the check failed),
     the check time becomes ``as_of``, and ``first_seen_at`` keeps the stored
     value when there is one. ``changed_only`` returns just the rows of the
-    result keys, as a change set.
+    result keys, as a change set. The results are written under ``folder``, by
+    default a new one.
     """
-    new = written(results, "results").select(F.col("chain").alias("_nc"), F.col("address").alias("_na"),
+    new = written(results, "age_results", folder).select(F.col("chain").alias("_nc"), F.col("address").alias("_na"),
                          F.col("age_hours").alias("_nh"), F.col("status").alias("_nst"),
                          F.col("first_seen_at").alias("_nf"), F.col("error_code").alias("_ne"))
 

@@ -61,7 +61,7 @@ class ActivityState:
 
 
 def stream_dimensions(spark: SparkSession, tables_dir: str, as_of=None, state_dir: str | None = None,
-                      every: str | None = None, compact_every: int = 50, max_files: int | None = None) -> DataFrame:
+                      every: str | None = None, compact_every: int = 50, max_files: int = 1000) -> DataFrame:
     """Keep all activity-derived lookup tables current and return them as rows of one table.
 
     After every micro-batch the tables are published under ``<state_dir>/lookups``, where

@@ -3,6 +3,8 @@
 Each job processes the input that is there, then returns its table. With ``every``, a
 trigger interval, it keeps running until its query is stopped. Jobs on the change feed
 read ``messages`` when given, such as ``kafka_message_stream``, else the message table.
+Tables that only serve one micro-batch go to ``work`` in the job's state folder, where the
+next batch overwrites them.
 """
 
 from __future__ import annotations
@@ -142,6 +144,7 @@ class CacheTables:
 
     def __init__(self, spark: SparkSession, tables_dir: str, state: str, compact_every: int = 50):
         self.spark = spark
+        self.work = f"{state}/work"
         t = Tables(spark, tables_dir)
         self.sanctions = TB.KeyedTable(spark, t.sanctions_cache.select(*EN.SANCTIONS_COLUMNS),
                                        f"{state}/sanctions_cache", CACHE_KEY, CACHE_ORDER, compact_every)
@@ -157,8 +160,8 @@ class CacheTables:
         s_res = EN.due_sanctions_results(keys, sanc, responses, as_of)
         a_res = EN.due_age_results(keys, age, responses, as_of)
         tag = [F.lit(batch_id).cast("bigint").alias("_batch"), F.lit(False).alias(TB.DELETED)]
-        self.sanctions.write(batch_id, EN.sanctions_upsert(sanc, s_res, as_of, changed_only=True).select("*", *tag))
-        self.age.write(batch_id, EN.address_age_upsert(age, a_res, as_of, changed_only=True).select("*", *tag))
+        self.sanctions.write(batch_id, EN.sanctions_upsert(sanc, s_res, as_of, changed_only=True, folder=self.work).select("*", *tag))
+        self.age.write(batch_id, EN.address_age_upsert(age, a_res, as_of, changed_only=True, folder=self.work).select("*", *tag))
 
 
 def stream_enrichment(spark: SparkSession, tables_dir: str, as_of=None, state_dir: str | None = None,
@@ -216,7 +219,7 @@ def stream_decisions(spark: SparkSession, tables_dir: str, reviewer_configured:
             batch = batch.join(earlier, "invocation_id", "left_anti").checkpoint()
         trig = RQ.TriggerInput(batch)
         requests = RQ.accepted_requests(batch, trig).checkpoint()
-        rows = DC.requests_with_features(requests, t.feature_store)
+        rows = DC.requests_with_features(requests, t.feature_store, f"{state}/work")
         decided = DC.decide_rows(spark, rows, book.rules(spark), t.service_responses, reviewer_configured)
         decided = decided.checkpoint()
         results = DC.decision_output(decided)
@@ -292,7 +295,7 @@ def withdrawal_risk_stream(spark: SparkSession, tables_dir: str, as_of=None, rev
         earlier = out["results"].read(before=batch_id)
         if earlier is not None:  # a message delivered again in a later batch was decided before
             inserts = inserts.join(earlier.select(*RQ.REQUEST_KEY), RQ.REQUEST_KEY, "left_anti")
-        rows = DC.requests_with_features(inserts, features)
+        rows = DC.requests_with_features(inserts, features, f"{state}/work")
         decided = DC.decide_rows(spark, rows, book.rules(spark), t.service_responses, reviewer_configured).checkpoint()
         results = DC.decision_output(decided)
         run_all([lambda: out["results"].write(batch_id, results),
