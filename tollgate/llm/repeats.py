@@ -442,7 +442,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, id_col: str = "doc_id", t
         if longer:
             large = saved(firsts.groupBy("anchor").agg(F.sum("size").alias("size")).where(F.col("size") > GROUP_BYTES)
                           .select("anchor"), "large-groups")
-            large = None if large.isEmpty() else F.broadcast(large)  # at most one row for each GROUP_BYTES of segments
+            large = None if large.isEmpty() else large
         small = rows if large is None else rows.join(large, "anchor", "left_anti").select(rows.columns)
         found.append(small.repartition("anchor").sortWithinPartitions("anchor")
                      .mapInArrow(_sorted_spans(window), "id long, version long, start long, stop long"))
